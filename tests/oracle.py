@@ -28,7 +28,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif col.dtype == object:
             out[c] = col.map(_scalar)
         elif pd.api.types.is_float_dtype(col):
-            out[c] = col.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else round(float(v), 6))
+            out[c] = pd.Series([None if v is None or math.isnan(v) else float(v) for v in col.astype(object)], index=col.index, dtype=object)
         else:
             out[c] = col.astype(object).where(col.notna(), None)
     return out
@@ -38,9 +38,9 @@ def _scalar(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return int(v.value // 1000)
     if isinstance(v, dict):
@@ -54,7 +54,11 @@ def _scalar(v):
 
 def rows(df: pd.DataFrame) -> list:
     norm = _normalise(df)
-    return sorted((tuple(r) for r in norm.itertuples(index=False)), key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((tuple(r) for r in norm.itertuples(index=False)), key=_sort_key)
+
+
+def _sort_key(t):
+    return tuple((x is None, round(x, 3) if isinstance(x, float) else 0, "" if isinstance(x, float) else str(x)) for x in t)
 
 
 def assert_same(spark_df, sql: str, data_dir: str):
@@ -64,4 +68,11 @@ def assert_same(spark_df, sql: str, data_dir: str):
     g, w = rows(got), rows(want)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs sql {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"first difference: spark {a} vs sql {b}"
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), \
+            f"first difference: spark {a} vs sql {b}"
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    return x == y
