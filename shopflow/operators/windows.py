@@ -56,7 +56,11 @@ def expand_panes(df: DataFrame, size_s: float, slide_s: float, pane_col: str = "
     j_lo = -floor_div(F.lit(size) - w - p, slide)  # ceil((p + w - size) / slide)
     if first_window_offset is not None:
         j_lo = j_lo + first_window_offset
-    out = df.withColumn("_j", F.explode(F.sequence(j_lo, j_hi)))
+        # a row too late for every window gets an empty list, never a reversed range
+        j_seq = F.when(j_lo <= j_hi, F.sequence(j_lo, j_hi)).otherwise(F.array().cast("array<long>"))
+    else:
+        j_seq = F.sequence(j_lo, j_hi)
+    out = df.withColumn("_j", F.explode(j_seq))
     start_us = F.col("_j") * F.lit(slide)
     return (out.withColumn("window_start", F.timestamp_micros(start_us))
                .withColumn("window_end", F.timestamp_micros(start_us + F.lit(size)))
@@ -64,10 +68,22 @@ def expand_panes(df: DataFrame, size_s: float, slide_s: float, pane_col: str = "
 
 
 def sliding_count(df: DataFrame, ts_col: str, keys: list[str], size_s: float,
-                  slide_s: float, count_name: str = "cnt") -> DataFrame:
-    """Rows per window and key, for tumbling (slide == size) or sliding windows."""
+                  slide_s: float, count_name: str = "cnt", weight: Column | None = None,
+                  skip_col: str | None = None) -> DataFrame:
+    """Rows per window and key, for tumbling (slide == size) or sliding windows.
+
+    ``weight`` counts each row that many times.  ``skip_col`` (int) is the
+    number of a row's earliest windows it must not be counted in, for rows
+    that arrived too late for them.
+    """
+    measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    extra = [skip_col] if skip_col else []
     panes = (with_pane(df, ts_col, size_s, slide_s)
-             .groupBy("_pane", *keys).agg(F.count(F.lit(1)).alias("_c")))
+             .groupBy("_pane", *keys, *extra).agg(measure.alias("_c")))
+    if skip_col:
+        expanded = expand_panes(panes, size_s, slide_s, first_window_offset=F.col(skip_col))
+        return (expanded.groupBy(*keys, "window_start", "window_end")
+                        .agg(F.sum("_c").alias(count_name)))
     if _us(size_s) == _us(slide_s):
         w = pane_width(size_s, slide_s)
         return (panes.withColumn("window_start", F.timestamp_micros(F.col("_pane") * F.lit(w)))

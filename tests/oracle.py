@@ -14,7 +14,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    table = con.sql(sql).to_arrow_table()
+    return table.to_pandas(date_as_object=True)
 
 
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
