@@ -397,9 +397,9 @@ def keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # Plain SQL statements of the same results over the raw tables (standard SQL
 # with DuckDB's JSON functions, run by DuckDB in the tests).
 
-_MESSAGES_SQL = """
-WITH d AS (SELECT DISTINCT value FROM app_log),
-p AS (SELECT CAST(value AS JSON) AS j FROM d
+_MESSAGE_CTES = """
+ad AS (SELECT DISTINCT value FROM app_log),
+ap AS (SELECT CAST(value AS JSON) AS j FROM ad
       WHERE json_valid(value) AND json_type(value) = 'OBJECT'
         AND json_type(value, '$.common.mid') = 'VARCHAR' AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT')),
 m0 AS (SELECT j, j->>'$.common.mid' AS mid, CAST(j->>'$.ts' AS BIGINT) AS ts_ms,
@@ -411,12 +411,13 @@ m0 AS (SELECT j, j->>'$.common.mid' AS mid, CAST(j->>'$.ts' AS BIGINT) AS ts_ms,
                    THEN 'start' ELSE 'page' END AS kind,
               j->>'$.page.page_id' AS page_id, j->>'$.page.last_page_id' AS last_page_id,
               j->>'$.page.item' AS item, j->>'$.page.item_type' AS item_type,
-              CAST(j->>'$.page.during_time' AS BIGINT) AS during_time FROM p),
+              CAST(j->>'$.page.during_time' AS BIGINT) AS during_time FROM ap),
 f AS (SELECT mid, min(day) AS first_day FROM m0 WHERE raw_new = '1' GROUP BY mid),
 m AS (SELECT m0.*, CASE WHEN raw_new = '1' AND day <> first_day THEN '0' ELSE raw_new END AS is_new
       FROM m0 LEFT JOIN f USING (mid)),
 pages AS (SELECT * FROM m WHERE kind = 'page')
 """
+_MESSAGES_SQL = "WITH " + _MESSAGE_CTES
 
 BASE_LOG_SPLIT_SQL = _MESSAGES_SQL + """
 SELECT kind AS stream, mid, ts, is_new, page_id, last_page_id, item, item_type FROM m
@@ -468,8 +469,8 @@ SELECT keyword, count(*) AS ct, 'SEARCH' AS source,
 FROM w GROUP BY keyword, s
 """
 
-_CHANGES_SQL = """
-WITH d AS (SELECT DISTINCT value FROM db_binlog),
+_CHANGE_CTES = """
+d AS (SELECT DISTINCT value FROM db_binlog),
 p AS (SELECT CAST(value AS JSON) AS j FROM d
       WHERE json_valid(value) AND json_type(value) = 'OBJECT' AND (value::JSON->>'$.op') IS NOT NULL
         AND (value::JSON->>'$.source.db') IS NOT NULL AND (value::JSON->>'$.source.table') IS NOT NULL),
@@ -483,6 +484,7 @@ c1 AS (SELECT database, "table", type,
                    AS MAP(VARCHAR, VARCHAR)) AS data, ts, pos FROM c0),
 changes AS (SELECT * FROM c1 WHERE "table" <> '' AND data IS NOT NULL AND cardinality(data) > 0)
 """
+_CHANGES_SQL = "WITH " + _CHANGE_CTES
 
 CDC_NORMALIZE_SQL = _CHANGES_SQL + """
 SELECT database, "table", type, data, ts, pos FROM changes
@@ -513,7 +515,7 @@ l AS (SELECT *, row_number() OVER (PARTITION BY sink_table, pk ORDER BY pos DESC
 SELECT sink_table, pk, data, pos FROM l WHERE rn = 1 AND type <> 'delete'
 """
 
-_WIDE_SQL = _CHANGES_SQL + """,
+_WIDE_CTES = _CHANGE_CTES + """,
 cur AS (SELECT * FROM (SELECT *, TRY_CAST(data['id'] AS BIGINT) AS id,
                               row_number() OVER (PARTITION BY "table", TRY_CAST(data['id'] AS BIGINT)
                                                  ORDER BY pos DESC) AS rn
@@ -576,6 +578,7 @@ pwide AS (
   FROM pay p JOIN wide w ON w.order_id = p.order_id
        AND epoch_us(w.create_time) - epoch_us(p.callback_time) BETWEEN -1800000000 AND 0)
 """
+_WIDE_SQL = "WITH " + _WIDE_CTES
 
 ORDER_WIDE_SQL = _WIDE_SQL + "SELECT * FROM wide"
 
@@ -590,3 +593,52 @@ SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS stt,
 FROM (SELECT *, CAST(floor(epoch_us(create_time) / 10000000) AS BIGINT) * 10 AS s FROM wide)
 GROUP BY s, province_id
 """
+
+PRODUCT_STATS_SQL = "WITH " + _MESSAGE_CTES + "," + _WIDE_CTES + """,
+ins AS (SELECT *, TRY_CAST(data['create_time'] AS TIMESTAMP) AS t, TRY_CAST(data['sku_id'] AS BIGINT) AS sku
+        FROM changes WHERE type = 'insert'),
+facts AS (
+  SELECT TRY_CAST(item AS BIGINT) AS sku_id, ts AS t, 1 AS click, 0 AS disp, 0 AS fav, 0 AS cart,
+         NULL::BIGINT AS rnum, NULL::DECIMAL(16,2) AS ramt, NULL::BIGINT AS roid, 0 AS cmt, 0 AS good,
+         NULL::BIGINT AS onum, NULL::DECIMAL(16,2) AS oamt, NULL::BIGINT AS ooid,
+         NULL::DECIMAL(16,2) AS pamt, NULL::BIGINT AS poid
+  FROM pages WHERE page_id = 'good_detail'
+  UNION ALL
+  SELECT TRY_CAST(d.item AS BIGINT), ts, 0, 1, 0, 0, NULL, NULL, NULL, 0, 0, NULL, NULL, NULL, NULL, NULL
+  FROM (SELECT ts, unnest(json_transform(j->'$.displays', '[{"item":"VARCHAR","item_type":"VARCHAR"}]')) AS d
+        FROM pages) WHERE d.item_type = 'sku_id'
+  UNION ALL SELECT sku, t, 0, 0, 1, 0, NULL, NULL, NULL, 0, 0, NULL, NULL, NULL, NULL, NULL
+  FROM ins WHERE "table" = 'favor_info'
+  UNION ALL SELECT sku, t, 0, 0, 0, 1, NULL, NULL, NULL, 0, 0, NULL, NULL, NULL, NULL, NULL
+  FROM ins WHERE "table" = 'cart_info'
+  UNION ALL SELECT sku, t, 0, 0, 0, 0, NULL, TRY_CAST(data['refund_amount'] AS DECIMAL(16,2)),
+         TRY_CAST(data['order_id'] AS BIGINT), 0, 0, NULL, NULL, NULL, NULL, NULL
+  FROM ins WHERE "table" = 'order_refund_info'
+  UNION ALL SELECT sku, t, 0, 0, 0, 0, NULL, NULL, NULL, 1, CASE WHEN data['appraise'] = '1201' THEN 1 ELSE 0 END,
+         NULL, NULL, NULL, NULL, NULL
+  FROM ins WHERE "table" = 'comment_info'
+  UNION ALL SELECT sku_id, create_time, 0, 0, 0, 0, NULL, NULL, NULL, 0, 0, sku_num, split_total_amount, order_id,
+         NULL, NULL FROM wide
+  UNION ALL SELECT sku_id, callback_time, 0, 0, 0, 0, NULL, NULL, NULL, 0, 0, NULL, NULL, NULL,
+         split_total_amount, order_id FROM pwide),
+agg AS (
+  SELECT CAST(floor(epoch_us(t) / 10000000) AS BIGINT) * 10 AS s, sku_id,
+         sum(disp) AS display_ct, sum(click) AS click_ct, sum(fav) AS favor_ct, sum(cart) AS cart_ct,
+         coalesce(sum(onum), 0) AS order_sku_num, coalesce(sum(oamt), 0) AS order_amount,
+         count(DISTINCT ooid) AS order_ct, coalesce(sum(pamt), 0) AS payment_amount,
+         count(DISTINCT poid) AS paid_order_ct, count(DISTINCT roid) AS refund_order_ct,
+         coalesce(sum(ramt), 0) AS refund_amount, sum(cmt) AS comment_ct, sum(good) AS good_comment_ct
+  FROM facts WHERE sku_id IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2)
+SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS stt,
+       strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS edt,
+       a.sku_id, sku.sku_name, sku.price AS sku_price, sku.spu_id, spu.spu_name, sku.tm_id, tm.tm_name,
+       sku.category3_id, c3.name AS category3_name,
+       CAST(display_ct AS BIGINT) AS display_ct, CAST(click_ct AS BIGINT) AS click_ct,
+       CAST(favor_ct AS BIGINT) AS favor_ct, CAST(cart_ct AS BIGINT) AS cart_ct,
+       CAST(order_sku_num AS BIGINT) AS order_sku_num, CAST(order_amount AS DECIMAL(16,2)) AS order_amount,
+       order_ct, CAST(payment_amount AS DECIMAL(16,2)) AS payment_amount, paid_order_ct, refund_order_ct,
+       CAST(refund_amount AS DECIMAL(16,2)) AS refund_amount, CAST(comment_ct AS BIGINT) AS comment_ct,
+       CAST(good_comment_ct AS BIGINT) AS good_comment_ct
+FROM agg a LEFT JOIN sku ON sku.id = a.sku_id LEFT JOIN spu ON spu.id = sku.spu_id
+LEFT JOIN tm ON tm.id = sku.tm_id LEFT JOIN c3 ON c3.id = sku.category3_id
+"""

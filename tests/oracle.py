@@ -73,7 +73,13 @@ def assert_same(spark_df, sql: str, data_dir: str):
             f"first difference: spark {a} vs sql {b}"
 
 
+def _missing(v):
+    return v is None or (isinstance(v, float) and math.isnan(v))
+
+
 def _close(x, y):
+    if _missing(x) or _missing(y):
+        return _missing(x) and _missing(y)
     if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
         return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
     return x == y

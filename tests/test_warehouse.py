@@ -22,3 +22,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
+
+
+def test_product_stats_matches_sql(spark, sf_small):
+    assert_same(warehouse.product_stats(spark, sf_small), warehouse.PRODUCT_STATS_SQL, sf_small)
