@@ -38,30 +38,35 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_app_messages(raw).filter(~F.col("valid")).select("ingest_ts", "value")
 
 
-def repair_new_visitor(msgs: DataFrame) -> DataFrame:
+def first_new_days(msgs: DataFrame) -> DataFrame:
+    """Per device, the UTC day of its first message marked ``is_new = '1'``."""
+    return msgs.filter(F.col("is_new") == "1").groupBy("mid").agg(F.min("day").alias("first_new_day"))
+
+
+def repair_new_visitor(msgs: DataFrame, first_new: DataFrame | None = None) -> DataFrame:
     """Replace ``is_new`` '1' by '0' outside the day of the device's first '1'.
 
     The first day a device reported '1' is a per-device minimum (an
     aggregation, combined map-side even for a crawler device), joined back by
-    ``mid``; messages marked '0' never set it.
+    ``mid``; messages marked '0' never set it.  A stream passes the days
+    remembered from earlier micro-batches as ``first_new``.
     """
-    first_new = (msgs.filter(F.col("is_new") == "1")
-                     .groupBy("mid").agg(F.min("day").alias("_first_new_day")))
-    fixed = F.when((F.col("is_new") == "1") & (F.col("day") != F.col("_first_new_day")), F.lit("0")) \
+    if first_new is None:
+        first_new = first_new_days(msgs)
+    fixed = F.when((F.col("is_new") == "1") & (F.col("day") != F.col("first_new_day")), F.lit("0")) \
              .otherwise(F.col("is_new"))
-    return (msgs.join(first_new, "mid", "left")
-                .withColumn("is_new", fixed).drop("_first_new_day"))
+    return (msgs.join(first_new.select("mid", "first_new_day"), "mid", "left")
+                .withColumn("is_new", fixed).drop("first_new_day"))
 
 
-def clean_messages(raw: DataFrame) -> DataFrame:
-    """Valid, deduplicated, repaired messages, flattened; ``kind`` is ``start`` or ``page``.
+def flatten_messages(parsed: DataFrame) -> DataFrame:
+    """Flat columns of valid parsed messages; ``kind`` is ``start`` or ``page``.
 
-    A value delivered more than once counts once.  A message whose ``start`` is
-    a non-empty object is a start log; every other valid message is a page log.
+    A message whose ``start`` is a non-empty object is a start log; every
+    other valid message is a page log.
     """
-    parsed = parse_app_messages(raw.select("value").dropDuplicates(["value"])).filter(F.col("valid"))
     m = F.col("m")
-    flat = parsed.select(
+    return parsed.filter(F.col("valid")).select(
         m["common"]["mid"].alias("mid"), m["common"]["uid"].alias("uid"), m["common"]["vc"].alias("vc"),
         m["common"]["ch"].alias("ch"), m["common"]["ar"].alias("ar"), m["common"]["is_new"].alias("is_new"),
         m["ts"].alias("ts_ms"), event_time(m["ts"], "ms").alias("ts"),
@@ -71,7 +76,12 @@ def clean_messages(raw: DataFrame) -> DataFrame:
         m["page"]["page_id"].alias("page_id"), m["page"]["last_page_id"].alias("last_page_id"),
         m["page"]["item"].alias("item"), m["page"]["item_type"].alias("item_type"),
         m["page"]["during_time"].alias("during_time"), m["displays"].alias("displays"))
-    return repair_new_visitor(flat)
+
+
+def clean_messages(raw: DataFrame) -> DataFrame:
+    """Valid, deduplicated, repaired messages, flattened (a value delivered twice counts once)."""
+    parsed = parse_app_messages(raw.select("value").dropDuplicates(["value"]))
+    return repair_new_visitor(flatten_messages(parsed))
 
 
 def is_entry_page(last_page_col: str = "last_page_id"):

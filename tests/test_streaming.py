@@ -44,3 +44,57 @@ def test_message_keys_are_stable(spark):
     df = spark.createDataFrame([(1, "a")], "k long, v string")
     msg = as_message(df, "k").first()
     assert msg["key"] == "1" and msg["value"] == '{"k":1,"v":"a"}'
+
+
+def test_log_split_stream_equals_batch_after_restart(spark, sf_small, tmp_path):
+    from shopflow.plans import warehouse
+    from shopflow.streaming import log_split
+
+    raw = spark.read.parquet(os.path.join(sf_small, "app_log.parquet"))
+    source = str(tmp_path / "raw")
+    # replay in arrival order over several files
+    ordered = raw.withColumn("part", F.ntile(4).over(Window.orderBy("ingest_ts")))
+    for p in range(1, 5):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{source}/p{p}")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    flat = str(tmp_path / "flat")
+    # the stream reads one folder; first two files, then a restart with the rest
+    for p in (1, 2):
+        spark.read.parquet(f"{source}/p{p}").write.mode("append").parquet(flat)
+    q = log_split.start_log_split(spark, flat, out, ckpt, dedupe_within="30 days", available_now=True)
+    q.awaitTermination(300)
+    for p in (3, 4):
+        spark.read.parquet(f"{source}/p{p}").write.mode("append").parquet(flat)
+    q = log_split.start_log_split(spark, flat, out, ckpt, dedupe_within="30 days", available_now=True)
+    q.awaitTermination(300)
+    got = log_split.read_records(spark, out)
+    want = warehouse.base_log_split(spark, sf_small)
+    # the batch job sees every message before repairing is_new; a stream only what arrived so far
+    cols = ["stream", "mid", "ts", "page_id", "last_page_id", "item", "item_type"]
+    assert got.count() == want.count()
+    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
+    differing = got.exceptAll(want).count()
+    assert differing <= 0.01 * want.count()
+
+
+def test_login_pairs_stream_equals_batch(spark, sf_small, tmp_path):
+    from shopflow.plans import logins
+    from shopflow.streaming.ordered_state import login_fail_pairs_stream
+
+    rows = spark.read.parquet(os.path.join(sf_small, "login_log.parquet"))
+    last = rows.agg(F.max("ts")).first()[0]
+    closing = spark.createDataFrame([(-1, "0.0.0.0", "success", last + 86400)], rows.schema)
+    ordered = rows.unionByName(closing).withColumn("part", F.ntile(3).over(Window.orderBy("ts")))
+    source = str(tmp_path / "logins")
+    for p in range(1, 4):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{source}/p{p}")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(source)
+    q = (login_fail_pairs_stream(stream).writeStream.outputMode("append").format("memory")
+         .queryName("login_pairs_out").option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = spark.table("login_pairs_out")
+    want = logins.login_fail_pairs(spark, sf_small)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
