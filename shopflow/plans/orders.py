@@ -85,8 +85,10 @@ def tx_pay_match(spark: SparkSession, data_dir: str, before_s: int = 3, after_s:
     p = (pays(spark, data_dir).groupBy("tx_id")
          .agg(F.min_by(F.struct("pay_ts", "order_id"), F.struct("pay_ts", "order_id")).alias("p"))
          .select("tx_id", "p.order_id", "p.pay_ts"))
+    # among equally early receipts, a known channel wins over an unknown one
     r = (receipts(spark, data_dir).groupBy("tx_id")
-         .agg(F.min_by(F.struct("receipt_ts", "pay_channel"), F.struct("receipt_ts", "pay_channel")).alias("r"))
+         .agg(F.min_by(F.struct("receipt_ts", "pay_channel"),
+                       F.struct("receipt_ts", F.col("pay_channel").isNull(), "pay_channel")).alias("r"))
          .select("tx_id", "r.receipt_ts", "r.pay_channel"))
     both = p.join(r, "tx_id", "full_outer")
     gap = F.col("receipt_ts") - F.col("pay_ts")
@@ -150,8 +152,11 @@ r AS (SELECT tx_id, pay_channel, ts FROM receipt_log)
 """
 
 TX_PAY_MATCH_SQL = _PAYS_SQL + """,
-p1 AS (SELECT tx_id, arg_min(order_id, (ts, order_id)) AS order_id, min(ts) AS ts FROM p GROUP BY tx_id),
-r1 AS (SELECT tx_id, arg_min(pay_channel, (ts, pay_channel)) AS pay_channel, min(ts) AS ts FROM r GROUP BY tx_id),
+p1 AS (SELECT tx_id, order_id, ts FROM (
+         SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ts, order_id) AS rn FROM p) WHERE rn = 1),
+r1 AS (SELECT tx_id, pay_channel, ts FROM (
+         SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY ts, pay_channel NULLS LAST) AS rn FROM r)
+       WHERE rn = 1),
 j AS (SELECT coalesce(p1.tx_id, r1.tx_id) AS tx_id, p1.order_id, p1.ts AS pts, r1.ts AS rts, r1.pay_channel
       FROM p1 FULL OUTER JOIN r1 ON p1.tx_id = r1.tx_id)
 SELECT tx_id, 'matched' AS status, order_id, make_timestamp(pts * 1000000) AS pay_ts,

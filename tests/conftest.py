@@ -16,6 +16,7 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def sf_small():
-    return os.path.join(data_root(), "sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def sf_small(request):
+    """The smallest scale, and the small copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
