@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.time import MICROS_PER_SECOND
 
@@ -31,6 +32,32 @@ def time_bucket(ts_col, width_seconds: float) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_us)).cast("long")
 
 
+def _keyed(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Null-safe key columns: each key as a null flag plus its value with nulls replaced.
+
+    Windows and joins below use these instead of the raw keys, so a null key
+    is a key like any other, while the joins stay plain equi-joins on
+    primitive columns that reuse the window's hash partitioning.
+    """
+    cols = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        if isinstance(dtype, T.StringType):
+            filler = F.lit("")
+        elif isinstance(dtype, T.NumericType):
+            filler = F.lit(0).cast(dtype)
+        else:
+            df = df.withColumn(f"_ks{i}", F.col(k).cast("string"))
+            k, filler = f"_ks{i}", F.lit("")
+        df = df.withColumns({f"_kn{i}": F.col(k).isNull(), f"_kv{i}": F.coalesce(F.col(k), filler)})
+        cols += [f"_kn{i}", f"_kv{i}"]
+    return df, cols
+
+
+def _unkeyed(df: DataFrame, kc: list[str]) -> DataFrame:
+    return df.drop(*kc, *[c for c in df.columns if c.startswith("_ks")])
+
+
 def _ordering(order_cols: list[str], ascending: bool) -> list[Column]:
     return [F.col(c).asc_nulls_first() if ascending else F.col(c).desc_nulls_last()
             for c in order_cols]
@@ -48,33 +75,31 @@ def neighbours(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Co
     """
     asc = direction == "prev"
     prefix = prefix or direction
-    d = df.withColumn("_b", bucket)
-    w = Window.partitionBy(*keys, "_b").orderBy(*_ordering(order_cols, asc))
-    d = (d.withColumn("_rn", F.row_number().over(w))
-          .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*keys, "_b"))))
-    for i in range(1, n + 1):
-        for c in cols:
-            d = d.withColumn(f"_in{i}_{c}", F.lag(F.col(c), i).over(w))
+    d, kc = _keyed(df.withColumn("_b", bucket), keys)
+    w = Window.partitionBy(*kc, "_b").orderBy(*_ordering(order_cols, asc))
+    lags = {f"_in{i}_{c}": F.lag(F.col(c), i).over(w) for i in range(1, n + 1) for c in cols}
+    d = d.withColumns({"_rn": F.row_number().over(w),
+                       "_size": F.count(F.lit(1)).over(Window.partitionBy(*kc, "_b")), **lags})
 
     # The last n rows of each bucket in scan order carry context forward.
     tails = (d.filter(F.col("_size") - F.col("_rn") < n)
-              .select(*keys, "_b", "_rn", *order_cols, *cols))
+              .select(*kc, "_b", "_rn", *order_cols, *cols))
     bucket_order = F.col("_b").asc() if asc else F.col("_b").desc()
-    wt = Window.partitionBy(*keys).orderBy(bucket_order, *_ordering(order_cols, asc))
-    ctx = (tails.withColumn("_ctx", F.collect_list(F.struct(*cols)).over(wt.rowsBetween(-(n - 1), 0)))
-                .withColumn("_next_b", F.lead("_b").over(wt))
-                .withColumn("_is_last", F.lead("_b").over(wt).isNull() | (F.lead("_b").over(wt) != F.col("_b")))
-                .filter(F.col("_is_last") & F.col("_next_b").isNotNull())
-                .select(*keys, F.col("_next_b").alias("_b"), "_ctx"))
-
-    out = d.join(ctx, [*keys, "_b"], "left")
+    wt = Window.partitionBy(*kc).orderBy(bucket_order, *_ordering(order_cols, asc))
+    ctx = (tails.withColumns({"_ctx": F.collect_list(F.struct(*cols)).over(wt.rowsBetween(-(n - 1), 0)),
+                              "_next_b": F.lead("_b").over(wt)})
+                .filter(F.col("_next_b").isNotNull() & (F.col("_next_b") != F.col("_b")))
+                .select(*kc, F.col("_next_b").alias("_b"), "_ctx"))
+
+    out = d.join(ctx, [*kc, "_b"], "left")
+    values = {}
     for i in range(1, n + 1):
         for c in cols:
             from_ctx = F.try_element_at(F.col("_ctx"), F.col("_rn") - F.lit(i) - F.lit(1)).getField(c)
-            out = out.withColumn(f"{prefix}{i}_{c}",
-                                 F.when(F.col("_rn") > i, F.col(f"_in{i}_{c}")).otherwise(from_ctx))
+            values[f"{prefix}{i}_{c}"] = F.when(F.col("_rn") > i, F.col(f"_in{i}_{c}")).otherwise(from_ctx)
+    out = out.withColumns(values)
     drop = ["_b", "_rn", "_size", "_ctx"] + [f"_in{i}_{c}" for i in range(1, n + 1) for c in cols]
-    return out.drop(*drop)
+    return _unkeyed(out.drop(*drop), kc)
 
 
 _COMBINE = {
@@ -94,26 +119,24 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Col
     frame).  With ``strict=True`` a row sees only rows strictly before it.
     ``bucket`` must never decrease as ``order_col`` grows.
     """
-    d = df.withColumn("_b", bucket)
-    for name, (_, col) in measures.items():
-        d = d.withColumn(f"_v_{name}", col)
+    d, kc = _keyed(df.withColumn("_b", bucket), keys)
+    d = d.withColumns({f"_v_{name}": col for name, (_, col) in measures.items()})
 
-    totals = d.groupBy(*keys, "_b").agg(
+    totals = d.groupBy(*kc, "_b").agg(
         *[_AGG[kind](f"_v_{name}").alias(f"_t_{name}") for name, (kind, _) in measures.items()])
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_b", *[
+    before = Window.partitionBy(*kc).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*kc, "_b", *[
         _AGG[kind](f"_t_{name}").over(before).alias(f"_o_{name}") for name, (kind, _) in measures.items()])
 
     end = -1 if strict else 0
-    within = (Window.partitionBy(*keys, "_b").orderBy(F.col(order_col))
+    within = (Window.partitionBy(*kc, "_b").orderBy(F.col(order_col))
               .rangeBetween(Window.unboundedPreceding, end))
     d = d.select("*", *[_AGG[kind](f"_v_{name}").over(within).alias(f"_w_{name}")
                         for name, (kind, _) in measures.items()])
-    out = d.join(offsets, [*keys, "_b"], "left")
-    for name, (kind, _) in measures.items():
-        out = out.withColumn(name, _COMBINE[kind](F.col(f"_o_{name}"), F.col(f"_w_{name}")))
+    out = d.join(offsets, [*kc, "_b"], "left").withColumns(
+        {name: _COMBINE[kind](F.col(f"_o_{name}"), F.col(f"_w_{name}")) for name, (kind, _) in measures.items()})
     drop = ["_b"] + [f"_{p}_{name}" for name in measures for p in ("v", "o", "w")]
-    return out.drop(*drop)
+    return _unkeyed(out.drop(*drop), kc)
 
 
 def positions(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column,
@@ -124,12 +147,13 @@ def positions(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Col
     count of the key's earlier buckets.  Rows equal in every order column get
     consecutive numbers in an unspecified order.
     """
-    d = df.withColumn("_b", bucket)
-    w = Window.partitionBy(*keys, "_b").orderBy(*_ordering(order_cols, True))
+    d, kc = _keyed(df.withColumn("_b", bucket), keys)
+    w = Window.partitionBy(*kc, "_b").orderBy(*_ordering(order_cols, True))
     d = d.withColumn("_rn", F.row_number().over(w))
-    sizes = d.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (d.join(offsets, [*keys, "_b"], "left")
+    sizes = d.groupBy(*kc, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*kc).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*kc, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = (d.join(offsets, [*kc, "_b"], "left")
              .withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
              .drop("_b", "_rn", "_off"))
+    return _unkeyed(out, kc)

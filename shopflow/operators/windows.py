@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, floor_div, micros
@@ -42,12 +42,14 @@ def with_pane(df: DataFrame, ts_col: str, size_s: float, slide_s: float,
 
 def expand_panes(df: DataFrame, size_s: float, slide_s: float, pane_col: str = "_pane",
                  first_window_offset: Column | None = None) -> DataFrame:
-    """Replace the pane column by ``window_start``/``window_end``, one row per window.
+    """Replace the pane column by ``_j``, the index of each window holding the pane.
 
     A pane ``[p, p + w)`` lies in window ``[j * slide, j * slide + size)`` for
     ``j`` from ``ceil((p + w - size) / slide)`` to ``floor(p / slide)``.
     ``first_window_offset`` (an int column, default 0) skips that many of the
-    earliest windows, for rows that are too late for them.
+    earliest windows, for rows that are too late for them.  Aggregating on the
+    single long ``_j`` is cheaper than on two timestamps; ``with_bounds`` adds
+    them afterwards.
     """
     w = pane_width(size_s, slide_s)
     size, slide = _us(size_s), _us(slide_s)
@@ -60,11 +62,49 @@ def expand_panes(df: DataFrame, size_s: float, slide_s: float, pane_col: str = "
         j_seq = F.when(j_lo <= j_hi, F.sequence(j_lo, j_hi)).otherwise(F.array().cast("array<long>"))
     else:
         j_seq = F.sequence(j_lo, j_hi)
-    out = df.withColumn("_j", F.explode(j_seq))
-    start_us = F.col("_j") * F.lit(slide)
-    return (out.withColumn("window_start", F.timestamp_micros(start_us))
-               .withColumn("window_end", F.timestamp_micros(start_us + F.lit(size)))
-               .drop("_j", pane_col))
+    return df.withColumn("_j", F.explode(j_seq)).drop(pane_col)
+
+
+def with_bounds(df: DataFrame, size_s: float, slide_s: float, index_col: str = "_j") -> DataFrame:
+    """Turn a window index into ``window_start``/``window_end`` columns."""
+    size, slide = _us(size_s), _us(slide_s)
+    start_us = F.col(index_col) * F.lit(slide)
+    return (df.withColumn("window_start", F.timestamp_micros(start_us))
+              .withColumn("window_end", F.timestamp_micros(start_us + F.lit(size)))
+              .drop(index_col))
+
+
+# From this many windows per pane on, window sums are computed from range sums
+# over panes instead of copying every pane into each of its windows.
+RANGE_SUM_MIN_OVERLAP = 32
+
+
+def _range_sums(panes: DataFrame, keys: list[str], windows_per_pane: int, count_name: str) -> DataFrame:
+    """Window sums from per-pane sums when the slide equals the pane.
+
+    Window ``j`` covers panes ``j .. j + m - 1``.  Each non-empty pane ``p``
+    names the windows it opens, ``max(p - m + 1, previous pane + 1) .. p``, so
+    the non-empty windows are listed exactly once (the output size).  Each
+    window's sum is then a range-frame sum over panes, partitioned by key and
+    by blocks of ``m`` windows; a pane also joins the block before its own, so
+    every frame is complete inside one block.  Work grows with the output,
+    not with output times overlap, and a busy key is split into blocks.
+    """
+    from shopflow.operators.sequence import neighbours
+
+    m = windows_per_pane
+    prev = neighbours(panes, keys, ["_pane"], F.floor(F.col("_pane") / F.lit(m)).cast("long"), ["_pane"], n=1)
+    first = F.greatest(F.col("_pane") - F.lit(m - 1), F.coalesce(F.col("prev1__pane") + 1, F.lit(None)))
+    first = F.coalesce(first, F.col("_pane") - F.lit(m - 1))
+    opened = prev.select(*keys, F.explode(F.sequence(first, F.col("_pane"))).alias("_idx"),
+                         F.lit(0).cast("long").alias("_c"), F.lit(True).alias("_is_window"))
+    own_block = F.floor(F.col("_pane") / F.lit(m)).cast("long")
+    pane_rows = panes.select(*keys, F.col("_pane").alias("_idx"), "_c", F.lit(False).alias("_is_window"),
+                             F.explode(F.array(own_block, own_block - 1)).alias("_blk"))
+    rows = opened.withColumn("_blk", F.floor(F.col("_idx") / F.lit(m)).cast("long")).unionByName(pane_rows)
+    frame = Window.partitionBy(*keys, "_blk").orderBy("_idx").rangeBetween(0, m - 1)
+    summed = rows.withColumn(count_name, F.sum("_c").over(frame))
+    return summed.filter(F.col("_is_window")).select(*keys, F.col("_idx").alias("_j"), count_name)
 
 
 def sliding_count(df: DataFrame, ts_col: str, keys: list[str], size_s: float,
@@ -82,16 +122,19 @@ def sliding_count(df: DataFrame, ts_col: str, keys: list[str], size_s: float,
              .groupBy("_pane", *keys, *extra).agg(measure.alias("_c")))
     if skip_col:
         expanded = expand_panes(panes, size_s, slide_s, first_window_offset=F.col(skip_col))
-        return (expanded.groupBy(*keys, "window_start", "window_end")
-                        .agg(F.sum("_c").alias(count_name)))
+        summed = expanded.groupBy(*keys, "_j").agg(F.sum("_c").alias(count_name))
+        return with_bounds(summed, size_s, slide_s)
     if _us(size_s) == _us(slide_s):
         w = pane_width(size_s, slide_s)
         return (panes.withColumn("window_start", F.timestamp_micros(F.col("_pane") * F.lit(w)))
                      .withColumn("window_end", F.timestamp_micros((F.col("_pane") + 1) * F.lit(w)))
                      .select(*keys, "window_start", "window_end", F.col("_c").alias(count_name)))
+    per_pane = _us(size_s) // pane_width(size_s, slide_s)
+    if pane_width(size_s, slide_s) == _us(slide_s) and per_pane >= RANGE_SUM_MIN_OVERLAP:
+        return with_bounds(_range_sums(panes, keys, per_pane, count_name), size_s, slide_s)
     expanded = expand_panes(panes, size_s, slide_s)
-    return (expanded.groupBy(*keys, "window_start", "window_end")
-                    .agg(F.sum("_c").alias(count_name)))
+    summed = expanded.groupBy(*keys, "_j").agg(F.sum("_c").alias(count_name))
+    return with_bounds(summed, size_s, slide_s)
 
 
 def tumbling(df: DataFrame, ts_col: str, size_s: float) -> DataFrame:
@@ -114,9 +157,9 @@ def sliding_distinct(df: DataFrame, ts_col: str, value_col: str, keys: list[str]
                        .withColumn("window_end", F.timestamp_micros((F.col("_pane") + 1) * F.lit(w)))
                        .drop("_pane"))
     expanded = expand_panes(panes, size_s, slide_s)
-    return (expanded.select(*keys, "window_start", "window_end", value_col).distinct()
-                    .groupBy(*keys, "window_start", "window_end")
-                    .agg(F.count(F.lit(1)).alias(count_name)))
+    counted = (expanded.select(*keys, "_j", value_col).distinct()
+                       .groupBy(*keys, "_j").agg(F.count(F.lit(1)).alias(count_name)))
+    return with_bounds(counted, size_s, slide_s)
 
 
 def sliding_count_and_distinct(df: DataFrame, ts_col: str, value_col: str,
@@ -130,6 +173,6 @@ def sliding_count_and_distinct(df: DataFrame, ts_col: str, value_col: str,
     panes = (with_pane(df, ts_col, size_s, slide_s)
              .groupBy("_pane", value_col).agg(F.count(F.lit(1)).alias("_c")))
     expanded = expand_panes(panes, size_s, slide_s)
-    per_value = expanded.groupBy("window_start", "window_end", value_col).agg(F.sum("_c").alias("_c"))
-    return (per_value.groupBy("window_start", "window_end")
-                     .agg(F.sum("_c").alias("pv"), F.count(F.col(value_col)).alias("uv")))
+    per_value = expanded.groupBy("_j", value_col).agg(F.sum("_c").alias("_c"))
+    board = per_value.groupBy("_j").agg(F.sum("_c").alias("pv"), F.count(F.col(value_col)).alias("uv"))
+    return with_bounds(board, size_s, slide_s)

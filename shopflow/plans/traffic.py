@@ -50,16 +50,21 @@ def hot_items_top3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same ranking in Spark SQL over a registered view with an event-time
-# column and watermark.  ``window(ts, size, slide)`` takes the slide second.
+# column and watermark.  Views are first counted per five-minute pane; each
+# pane count is then added to the twelve hourly windows holding the pane, so
+# the raw rows are not copied twelve times as ``window(ts, '1 hour',
+# '5 minutes')`` would copy them.
 HOT_ITEMS_VIEW_SQL = """
 SELECT window_end, item_id, cnt, CAST(row_num AS INT) AS row_num FROM (
   SELECT window_end, item_id, cnt,
          ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
   FROM (
-    SELECT w.end AS window_end, item_id, COUNT(*) AS cnt
-    FROM (SELECT window(event_ts, '1 hour', '5 minutes') AS w, item_id
-          FROM {view} WHERE behavior = 'pv')
-    GROUP BY w.end, item_id))
+    SELECT timestamp_micros((pane - k) * {slide_us} + {size_us}) AS window_end, item_id, SUM(c) AS cnt
+    FROM (SELECT FLOOR(unix_micros(event_ts) / {slide_us}) AS pane, item_id, COUNT(*) AS c
+          FROM {view} WHERE behavior = 'pv'
+          GROUP BY FLOOR(unix_micros(event_ts) / {slide_us}), item_id)
+    LATERAL VIEW explode(sequence(0, {last_k})) panes AS k
+    GROUP BY pane - k, item_id))
 WHERE row_num <= {n}
 """
 
@@ -78,7 +83,9 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-items ranking answered as SQL over the registered behaviour view."""
     use_utc(spark)
     view = register_behavior_view(spark, data_dir)
-    return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=5))
+    size_us, slide_us = HOUR * 1_000_000, 300 * 1_000_000
+    return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=5, size_us=size_us, slide_us=slide_us,
+                                               last_k=size_us // slide_us - 1))
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
