@@ -267,7 +267,8 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
 
     Each input is aggregated per (window, SKU) on its own -- distinct order
     counts included, since each comes from exactly one input -- and the partial
-    rows are unioned and summed.  Names are looked up after aggregation, once
+    rows are unioned and summed.  Pages are read once for clicks and
+    impressions, and the change feed once for the four activity tables.  Names are looked up after aggregation, once
     per output row rather than once per event.
     """
     zero = F.lit(0).cast("long")
@@ -277,27 +278,36 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
         keyed = _labelled(df.withColumn("sku_id", sku).filter(F.col("sku_id").isNotNull()), ts_col)
         return keyed.groupBy("stt", "edt", "sku_id").agg(*[a.alias(k) for k, a in aggs.items()])
 
+    # One pass over the pages: a detail page is a click on its item, and each
+    # SKU element of its display list is an impression.
     pages = msgs.filter(F.col("kind") == "page")
-    clicks = part(pages.filter(F.col("page_id") == "good_detail"), "ts", F.col("item").try_cast("bigint"),
-                  click_ct=F.count(F.lit(1)))
-    shown = (pages.select("ts", F.explode("displays").alias("d"))
-                  .filter(F.col("d.item_type") == "sku_id"))
-    displays = part(shown, "ts", F.col("d.item").try_cast("bigint"), display_ct=F.count(F.lit(1)))
-
-    def inserted(table: str) -> DataFrame:
-        return _facts(changes, table).withColumn("t", parse_time(field("create_time")))
-
-    favors = part(inserted("favor_info"), "t", _long("sku_id"), favor_ct=F.count(F.lit(1)))
-    carts = part(inserted("cart_info"), "t", _long("sku_id"), cart_ct=F.count(F.lit(1)))
-    refunds = part(inserted("order_refund_info"), "t", _long("sku_id"),
-                   refund_amount=F.sum(_money("refund_amount")), refund_order_ct=F.count_distinct(_long("order_id")))
-    comments = part(inserted("comment_info"), "t", _long("sku_id"), comment_ct=F.count(F.lit(1)),
-                    good_comment_ct=F.count(F.when(field("appraise") == GOOD_APPRAISE, 1)))
+    clicked = F.when(F.col("page_id") == "good_detail",
+                     F.array(F.struct(F.col("item").alias("sku"), F.lit(1).alias("click"))))
+    shown = F.transform(F.filter(F.coalesce(F.col("displays"), F.array()), lambda e: e["item_type"] == "sku_id"),
+                        lambda e: F.struct(e["item"].alias("sku"), F.lit(0).alias("click")))
+    seen = pages.select("ts", F.explode(F.concat(F.coalesce(clicked, F.array()), shown)).alias("e"))
+    views = part(seen, "ts", F.col("e.sku").try_cast("bigint"),
+                 click_ct=F.sum(F.col("e.click")).cast("long"),
+                 display_ct=F.sum(1 - F.col("e.click")).cast("long"))
+
+    # One pass over the inserted favourite, cart, refund and comment rows.
+    tables = ["favor_info", "cart_info", "order_refund_info", "comment_info"]
+    acts = (changes.filter((F.col("type") == "insert") & F.col("table").isin(*tables))
+                   .withColumn("t", parse_time(field("create_time"))))
+    is_table = {t: F.col("table") == t for t in tables}
+    activity = part(
+        acts, "t", _long("sku_id"),
+        favor_ct=F.count(F.when(is_table["favor_info"], 1)),
+        cart_ct=F.count(F.when(is_table["cart_info"], 1)),
+        refund_amount=F.sum(F.when(is_table["order_refund_info"], _money("refund_amount"))),
+        refund_order_ct=F.count_distinct(F.when(is_table["order_refund_info"], _long("order_id"))),
+        comment_ct=F.count(F.when(is_table["comment_info"], 1)),
+        good_comment_ct=F.count(F.when(is_table["comment_info"] & (field("appraise") == GOOD_APPRAISE), 1)))
     ordered = part(wide, "create_time", F.col("sku_id"), order_sku_num=F.sum("sku_num"),
                    order_amount=F.sum("split_total_amount"), order_ct=F.count_distinct("order_id"))
     paid = part(pays, "callback_time", F.col("sku_id"), payment_amount=F.sum("split_total_amount"),
                 paid_order_ct=F.count_distinct("order_id"))
-    parts = [clicks, displays, favors, carts, refunds, comments, ordered, paid]
+    parts = [views, activity, ordered, paid]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p, allowMissingColumns=True)
