@@ -181,3 +181,7 @@ SELECT p.tx_id, p.order_id, make_timestamp(p.ts * 1000000) AS pay_ts, make_times
        r.pay_channel
 FROM p JOIN r ON p.tx_id = r.tx_id
 """
+
+ORDER_TIMEOUTS_SQL = f"""
+SELECT * FROM ({ORDER_PAY_TIMEOUT_SQL}) WHERE result_state = 'timeout'
+"""

@@ -11,7 +11,7 @@ derive the event-time watermark from a bucketed running maximum over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, event_time, micros, shift
@@ -414,3 +414,52 @@ SELECT id, {_TS.format(x='ts')} AS ts, ingest_ts, temperature, make_timestamp(CA
        make_timestamp(CAST(w AS BIGINT)) AS watermark
 FROM s WHERE status = 'expired'
 """
+
+
+def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side output of late tagging: readings below the watermark at their arrival."""
+    return late_tagging(spark, data_dir).filter(F.col("is_late"))
+
+
+def lateness_updates(spark: SparkSession, data_dir: str, size_s: int = 5, delay_s: int = 5,
+                     lateness_s: int = 5) -> DataFrame:
+    """Every result a lateness window emits: its first count, then one update per late row.
+
+    ``kind`` is ``first`` (all on-time rows) or ``update``; ``cnt`` is the
+    window's count after the emission and ``seq`` numbers the emissions of a
+    window.  Late rows are ordered by arrival; a window holds at most the rows
+    of ``size_s`` seconds of one sensor, so the numbering stays small.
+    """
+    use_utc(spark)
+    s = _lateness_status(spark, data_dir, size_s, delay_s, lateness_s).filter(F.col("status") != "expired")
+    keys = ["id", "window_start", "window_end"]
+    firsts = (s.groupBy(*keys).agg(F.count(F.when(F.col("status") == "on_time", 1)).alias("on_time"))
+               .filter(F.col("on_time") > 0))
+    late = s.filter(F.col("status") == "late")
+    w = Window.partitionBy(*keys).orderBy("ingest_ts", "event_ts", "temperature")
+    updates = (late.join(firsts, keys, "left")
+                   .withColumn("n", F.row_number().over(w))
+                   .select(*keys, F.lit("update").alias("kind"),
+                           (F.coalesce(F.col("on_time"), F.lit(0)) + F.col("n")).alias("cnt"),
+                           (F.col("n") + F.when(F.col("on_time").isNotNull(), 1).otherwise(0)).alias("seq")))
+    first_rows = firsts.select(*keys, F.lit("first").alias("kind"), F.col("on_time").alias("cnt"),
+                               F.lit(1).cast("long").alias("seq"))
+    return first_rows.unionByName(updates.withColumn("seq", F.col("seq").cast("long")))
+
+
+LATE_READINGS_SQL = f"""
+SELECT * FROM ({LATE_TAGGING_SQL}) WHERE is_late
+"""
+
+LATENESS_UPDATES_SQL = _LATENESS + """,
+f AS (SELECT id, e, count(*) FILTER (WHERE status = 'on_time') AS on_time FROM s
+      WHERE status <> 'expired' GROUP BY id, e HAVING count(*) FILTER (WHERE status = 'on_time') > 0),
+l AS (SELECT s.id, s.e, f.on_time,
+             row_number() OVER (PARTITION BY s.id, s.e ORDER BY s.ingest_ts, s.ts, s.temperature NULLS FIRST) AS n
+      FROM s LEFT JOIN f ON f.id = s.id AND f.e = s.e WHERE s.status = 'late')
+SELECT id, make_timestamp(CAST(e AS BIGINT) - 5000000) AS window_start, make_timestamp(CAST(e AS BIGINT)) AS window_end,
+       'first' AS kind, on_time AS cnt, CAST(1 AS BIGINT) AS seq FROM f
+UNION ALL
+SELECT id, make_timestamp(CAST(e AS BIGINT) - 5000000), make_timestamp(CAST(e AS BIGINT)), 'update',
+       coalesce(on_time, 0) + n, CAST(n + CASE WHEN on_time IS NOT NULL THEN 1 ELSE 0 END AS BIGINT) FROM l
+"""

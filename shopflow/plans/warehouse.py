@@ -652,3 +652,34 @@ SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS stt,
 FROM agg a LEFT JOIN sku ON sku.id = a.sku_id LEFT JOIN spu ON spu.id = sku.spu_id
 LEFT JOIN tm ON tm.id = sku.tm_id LEFT JOIN c3 ON c3.id = sku.category3_id
 """
+
+APP_LOG_QUARANTINE_SQL = """
+SELECT ingest_ts, value FROM app_log
+WHERE NOT CASE WHEN json_valid(value)
+               THEN coalesce(json_type(value) = 'OBJECT' AND json_type(value, '$.common.mid') = 'VARCHAR'
+                             AND json_type(value, '$.ts') IN ('UBIGINT', 'BIGINT'), false)
+               ELSE false END
+"""
+
+DB_BINLOG_QUARANTINE_SQL = """
+SELECT ingest_ts, value FROM db_binlog
+WHERE NOT CASE WHEN json_valid(value)
+               THEN coalesce(json_type(value) = 'OBJECT' AND json_extract_string(value, '$.op') IS NOT NULL
+                             AND json_extract_string(value, '$.source.db') IS NOT NULL
+                             AND json_extract_string(value, '$.source.table') IS NOT NULL, false)
+               ELSE false END
+"""
+
+
+def app_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw application-log values that are not valid messages, with their arrival time."""
+    use_utc(spark)
+    from shopflow.sources.app_log import quarantined_messages
+    return quarantined_messages(spark, data_dir)
+
+
+def db_binlog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed messages that cannot be parsed, with their arrival time."""
+    use_utc(spark)
+    from shopflow.sources.cdc import quarantined_changes
+    return quarantined_changes(spark, data_dir)

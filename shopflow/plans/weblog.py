@@ -128,3 +128,16 @@ c AS (SELECT e, url, count(*) AS cnt FROM x WHERE w IS NULL OR e - 1000 + 600000
 r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, url) AS rn FROM c)
 SELECT make_timestamp(e) AS window_end, url, cnt, CAST(rn AS INTEGER) AS row_num FROM r WHERE rn <= 3
 """
+
+ACCESS_LOG_REJECTS_SQL = f"""
+SELECT ingest_ts, line FROM ({PARSE_ACCESS_LOG_SQL}) WHERE NOT valid
+"""
+
+HOT_PAGES_LATE_LINES_SQL = _PARSED_SQL + """,
+ok AS (SELECT ingest_ts, line, t, epoch_us(t) AS tu, p[6] AS method, p[7] AS url FROM v WHERE ok),
+wm AS (SELECT *, max(tu) OVER (ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - 1000000 AS w FROM ok)
+SELECT ingest_ts, line, t AS ts, url FROM wm
+WHERE method = 'GET' AND NOT (url LIKE '%.css' OR url LIKE '%.js' OR url LIKE '%.png' OR url LIKE '%.ico')
+  AND w IS NOT NULL AND CAST(floor(tu / 5000000) AS BIGINT) * 5000000 + 600000000 - 1000 + 60000000 <= w
+"""

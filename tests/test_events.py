@@ -85,3 +85,25 @@ def test_hot_pages_static_filter():
                                "method string, url string")
     kept = [r.url for r in df.filter(weblog.is_page_request()).collect()]
     assert kept == ["/a.css?v=1", "/a.CSS"]
+
+
+def test_hot_pages_late_line_counts_only_open_windows(spark, tmp_path):
+    # made-up access lines: two on time, one arriving 20 minutes after a later line
+    base = pd.Timestamp("2025-11-20 00:00:00", tz="UTC")
+    lines = [
+        (base + pd.Timedelta(seconds=1), "10.0.0.1 - - 20/11/2025:00:00:00 +0000 GET /a"),
+        (base + pd.Timedelta(minutes=30), "10.0.0.2 - - 20/11/2025:00:30:00 +0000 GET /b"),
+        (base + pd.Timedelta(minutes=31), "10.0.0.3 - - 20/11/2025:00:05:00 +0000 GET /late"),
+        (base + pd.Timedelta(minutes=32), "10.0.0.4 - - 20/11/2025:00:29:00 +0000 GET /c"),
+        (base + pd.Timedelta(minutes=33), "bad line"),
+    ]
+    pdf = pd.DataFrame(lines, columns=["ingest_ts", "line"])
+    pdf["ingest_ts"] = pdf["ingest_ts"].astype("datetime64[us, UTC]")
+    pdf.to_parquet(tmp_path / "access_log.parquet")
+    late = [r["url"] for r in weblog.too_late_requests(spark, str(tmp_path)).collect()]
+    assert late == ["/late"]
+    rejects = [r["line"] for r in weblog.rejected_access_lines(spark, str(tmp_path)).collect()]
+    assert rejects == ["bad line"]
+    # /c is 1 minute late: it still counts in windows ending after 00:29:59 - 60 s
+    ends = {r["window_end"] for r in weblog.hot_pages(spark, str(tmp_path)).collect() if r["url"] == "/c"}
+    assert min(ends) == pd.Timestamp("2025-11-20 00:29:05").to_pydatetime()
