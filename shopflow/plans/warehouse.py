@@ -88,10 +88,14 @@ def dim_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ joined layer
 
 def daily_visits(pages: DataFrame) -> DataFrame:
-    """Each device's first entry page per UTC day (a per-key minimum)."""
+    """Each device's first entry page per UTC day (a per-key minimum).
+
+    Among entry pages with equal time the smallest (page_id, vc, ch, ar,
+    is_new) wins, nulls first, so the result does not depend on input order.
+    """
     entries = pages.filter(is_entry_page())
     first = (entries.groupBy("mid", "day")
-                    .agg(F.min_by(F.struct("ts", "page_id", "vc", "ch", "ar", "is_new"), F.col("ts")).alias("v")))
+                    .agg(F.min(F.struct("ts", "page_id", "vc", "ch", "ar", "is_new")).alias("v")))
     return first.select("mid", "day", "v.ts", "v.page_id", "v.vc", "v.ch", "v.ar", "v.is_new")
 
 
@@ -438,7 +442,8 @@ FROM (SELECT *, unnest(json_transform(j->'$.displays', '[{"item":"VARCHAR","item
 """
 
 DAILY_UNIQUE_VISITOR_SQL = _MESSAGES_SQL + """,
-e AS (SELECT *, row_number() OVER (PARTITION BY mid, day ORDER BY ts, page_id, vc, ch, ar, is_new) AS rn
+e AS (SELECT *, row_number() OVER (PARTITION BY mid, day ORDER BY ts, page_id NULLS FIRST, vc NULLS FIRST,
+                                   ch NULLS FIRST, ar NULLS FIRST, is_new NULLS FIRST) AS rn
       FROM pages WHERE last_page_id IS NULL OR last_page_id = '')
 SELECT mid, day, ts, page_id, vc, ch, ar, is_new FROM e WHERE rn = 1
 """
