@@ -98,3 +98,26 @@ def test_login_pairs_stream_equals_batch(spark, sf_small, tmp_path):
     want = logins.login_fail_pairs(spark, sf_small)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_cdc_stream_matches_batch_dimensions_and_facts(spark, sf_small, tmp_path):
+    from shopflow.plans import warehouse
+    from shopflow.streaming import cdc_stream
+
+    raw = spark.read.parquet(os.path.join(sf_small, "db_binlog.parquet"))
+    ordered = raw.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_ts")))
+    source, out, ckpt = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    rules = os.path.join(sf_small, "table_process.parquet")
+    for p in range(1, 4):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(source)
+        q = cdc_stream.start_cdc_routing(spark, source, rules, out, ckpt, dedupe_within="30 days",
+                                         available_now=True)
+        q.awaitTermination(300)
+    got = cdc_stream.current_dimensions(spark, out)
+    want = warehouse.dim_tables(spark, sf_small)
+    assert got.count() == want.count() > 0
+    key = ["sink_table", "pk", "pos"]
+    assert got.select(key).exceptAll(want.select(key)).count() == 0
+    facts = cdc_stream.published_facts(spark, out)
+    routed = warehouse.cdc_route(spark, sf_small).filter(F.col("sink_type") == "kafka")
+    assert facts.count() == routed.count()
