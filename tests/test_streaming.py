@@ -121,3 +121,26 @@ def test_cdc_stream_matches_batch_dimensions_and_facts(spark, sf_small, tmp_path
     facts = cdc_stream.published_facts(spark, out)
     routed = warehouse.cdc_route(spark, sf_small).filter(F.col("sink_type") == "kafka")
     assert facts.count() == routed.count()
+
+
+def test_order_status_stream_equals_batch_with_long_grace(spark, sf_small, tmp_path):
+    from shopflow.plans import orders
+    from shopflow.streaming.order_status import order_status_stream
+
+    rows = spark.read.parquet(os.path.join(sf_small, "order_log.parquet"))
+    last = rows.agg(F.max("ts")).first()[0]
+    closing = spark.createDataFrame([(-1, "create", None, last + 86400)], rows.schema)
+    ordered = rows.unionByName(closing).withColumn("part", F.ntile(3).over(Window.orderBy("ts")))
+    source = str(tmp_path / "orders")
+    for p in range(1, 4):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{source}/p{p}")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(source)
+    q = (order_status_stream(stream, grace_s=7200).writeStream.outputMode("append").format("memory")
+         .queryName("order_status_out").option("checkpointLocation", str(tmp_path / "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination(300)
+    got = spark.table("order_status_out").filter(F.col("order_id") != -1)
+    want = orders.order_status(spark, sf_small)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
