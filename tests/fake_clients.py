@@ -6,6 +6,7 @@ JSON-lines file so the test can read back exactly what was written.
 
 import json
 import os
+import time
 
 
 class FileHashClient:
@@ -30,7 +31,7 @@ class FileIndexClient:
         with open(self.path, "a") as f:
             for i, doc in docs.items():
                 if i not in self.reject_ids:
-                    f.write(json.dumps({"index": index, "id": i, "doc": doc}) + "\n")
+                    f.write(json.dumps({"index": index, "id": i, "doc": doc, "at": time.time_ns()}) + "\n")
         return failed
 
 

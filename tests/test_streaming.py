@@ -144,3 +144,30 @@ def test_order_status_stream_equals_batch_with_long_grace(spark, sf_small, tmp_p
     want = orders.order_status(spark, sf_small)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_traffic_board_final_documents_equal_batch(spark, sf_small, tmp_path):
+    import functools
+    import json
+
+    from shopflow.plans import traffic
+    from shopflow.streaming.hot_items import behavior_records
+    from shopflow.streaming.traffic_board import start_board
+    from tests import fake_clients
+
+    source = str(tmp_path / "in")
+    last = _write_behavior_topic(spark, sf_small, source, parts=2)
+    from shopflow.sinks.topics import read_topic
+    records = behavior_records(read_topic(spark, source, files_per_trigger=1))
+    q = start_board(records, "pv_uv", functools.partial(fake_clients.FileIndexClient, str(tmp_path)),
+                    functools.partial(fake_clients.FileChannelClient, str(tmp_path)), str(tmp_path / "rejects"),
+                    str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination(300)
+    latest = {}
+    for rec in sorted(fake_clients.read_lines(str(tmp_path), "index"), key=lambda r: r["at"]):
+        latest[rec["id"]] = json.loads(rec["doc"])
+    want = traffic.pv_uv_sliding(spark, sf_small).filter(F.col("window_end") <= F.timestamp_seconds(F.lit(last + 5)))
+    want_rows = {str(r["window_end"]): (r["pv"], r["uv"]) for r in want.collect()}
+    got_rows = {k: (v["pv"], v["uv"]) for k, v in latest.items() if k in want_rows}
+    assert len(got_rows) == len(want_rows) > 0
+    assert got_rows == want_rows
