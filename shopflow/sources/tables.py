@@ -65,10 +65,32 @@ SCHEMAS = {
 }
 
 
+# Stored layouts of the input tables.  Declaring them spares Spark from
+# reading file footers to infer a schema every time a job is planned.
+TABLE_SCHEMAS = {
+    "behavior_log": "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT",
+    "ad_click_log": "user_id BIGINT, ad_id BIGINT, province STRING, city STRING, ts BIGINT",
+    "login_log": "user_id BIGINT, ip STRING, login_state STRING, ts BIGINT",
+    "order_log": "order_id BIGINT, event_type STRING, tx_id STRING, ts BIGINT",
+    "receipt_log": "tx_id STRING, pay_channel STRING, ts BIGINT",
+    "marketing_log": "user_id BIGINT, behavior STRING, channel STRING, ts BIGINT",
+    "sensor_reading": "id STRING, ts BIGINT, temperature DOUBLE, ingest_ts TIMESTAMP",
+    "access_log": "ingest_ts TIMESTAMP, line STRING",
+    "app_log": "ingest_ts TIMESTAMP, value STRING",
+    "db_binlog": "ingest_ts TIMESTAMP, value STRING",
+    "table_process": ("source_table STRING, operate_type STRING, sink_type STRING, sink_table STRING, "
+                      "sink_columns STRING, sink_pk STRING, sink_extend STRING"),
+    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table of ``data_dir`` by name."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table of ``data_dir`` by name (declared layout when known)."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
