@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.functions.time import MICROS_PER_SECOND
+from shopflow.session import materialize
 
 
 def time_bucket(ts_col, width_seconds: float) -> Column:
@@ -65,14 +66,18 @@ def _ordering(order_cols: list[str], ascending: bool) -> list[Column]:
 
 def neighbours(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column,
                cols: list[str], n: int = 1, direction: str = "prev",
-               prefix: str | None = None) -> DataFrame:
+               prefix: str | None = None, cut: bool = False) -> DataFrame:
     """Add the values of the ``n`` previous (or next) rows of the same key.
 
     ``order_cols`` must give a total order per key, and ``bucket`` must never
     decrease along it (a time bucket of its first column).  New columns are
     ``{prefix}{i}_{col}`` for ``i`` in ``1..n``; ``prefix`` defaults to
-    ``direction``.  Values are null where no such row exists.
+    ``direction``.  Values are null where no such row exists.  With ``cut``
+    the input is materialised first, so its plan runs once although both the
+    rows and their bucket tails read it.
     """
+    if cut:
+        df = materialize(df)
     asc = direction == "prev"
     prefix = prefix or direction
     d, kc = _keyed(df.withColumn("_b", bucket), keys)
@@ -111,14 +116,18 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Column,
-                     measures: dict[str, tuple[str, Column]], strict: bool = False) -> DataFrame:
+                     measures: dict[str, tuple[str, Column]], strict: bool = False,
+                     cut: bool = False) -> DataFrame:
     """Running aggregates per key over a numeric ``order_col``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``,
     ``max`` or ``min``.  Rows with equal ``order_col`` enter together (a range
     frame).  With ``strict=True`` a row sees only rows strictly before it.
-    ``bucket`` must never decrease as ``order_col`` grows.
+    ``bucket`` must never decrease as ``order_col`` grows.  With ``cut`` the
+    input is materialised first (see ``neighbours``).
     """
+    if cut:
+        df = materialize(df)
     d, kc = _keyed(df.withColumn("_b", bucket), keys)
     d = d.withColumns({f"_v_{name}": col for name, (_, col) in measures.items()})
 
@@ -140,13 +149,16 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Col
 
 
 def positions(df: DataFrame, keys: list[str], order_cols: list[str], bucket: Column,
-              name: str = "k") -> DataFrame:
+              name: str = "k", cut: bool = False) -> DataFrame:
     """Number each key's rows 1, 2, 3, ... in ``order_cols`` order.
 
     Rows are numbered inside their ``(key, bucket)`` and shifted by the row
     count of the key's earlier buckets.  Rows equal in every order column get
-    consecutive numbers in an unspecified order.
+    consecutive numbers in an unspecified order.  With ``cut`` the input is
+    materialised first (see ``neighbours``).
     """
+    if cut:
+        df = materialize(df)
     d, kc = _keyed(df.withColumn("_b", bucket), keys)
     w = Window.partitionBy(*kc, "_b").orderBy(*_ordering(order_cols, True))
     d = d.withColumn("_rn", F.row_number().over(w))

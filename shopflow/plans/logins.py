@@ -93,7 +93,7 @@ def login_fail_bursts(spark: SparkSession, data_dir: str, within_s: int = 2, min
                                                                | (F.col("ts") - F.col("prev1_ts") > within_s)),
                                            F.col("ts"))))
     # Run id: the time of the run's first failure (largest head time so far).
-    members = prefix_aggregate(members, ["user_id"], "ts", _bucket(), {"run": ("max", F.col("head"))})
+    members = prefix_aggregate(members, ["user_id"], "ts", _bucket(), {"run": ("max", F.col("head"))}, cut=True)
     runs = (members.groupBy("user_id", "run")
                    .agg(F.array_sort(F.collect_list(F.struct(F.col("ts").alias("t"), "g"))).alias("items")))
     period_t = "struct<open:bigint,last:bigint,n:bigint>"

@@ -129,7 +129,7 @@ def count_window_avg(spark: SparkSession, data_dir: str, size: int = 10, slide:
     use_utc(spark)
     r = _ordered(spark, data_dir)
     prev = neighbours(r, ["id"], ["k"], time_bucket("event_ts", SENSOR_BUCKET_S),
-                      ["temperature"], n=size - 1)
+                      ["temperature"], n=size - 1, cut=True)
     at = prev.filter(F.col("k") % slide == 0)
     vals = [F.col("temperature")] + [F.col(f"prev{i}_temperature") for i in range(1, size)]
     total = vals[0]
@@ -166,18 +166,18 @@ def rising_alert(spark: SparkSession, data_dir: str, duration_s: float = 1.0) ->
     dur_us = int(round(duration_s * MICROS_PER_SECOND))
     bucket = time_bucket("event_ts", SENSOR_BUCKET_S)
     r = _ordered(spark, data_dir)
-    prev = neighbours(r, ["id"], ["k"], bucket, ["temperature"], n=1)
+    prev = neighbours(r, ["id"], ["k"], bucket, ["temperature"], n=1, cut=True)
     moves = (prev.withColumn("kind", F.when(F.col("temperature") > F.col("prev1_temperature"), F.lit("rise"))
                                       .when(F.col("temperature") < F.col("prev1_temperature"), F.lit("fall")))
                  .filter(F.col("kind").isNotNull())
                  .select("id", "k", "event_ts", "kind", micros("event_ts").alias("t")))
-    ctx = neighbours(moves, ["id"], ["k"], bucket, ["kind", "t"], n=1, direction="prev")
-    ctx = neighbours(ctx, ["id"], ["k"], bucket, ["kind", "t"], n=1, direction="next")
+    ctx = neighbours(moves, ["id"], ["k"], bucket, ["kind", "t"], n=1, direction="prev", cut=True)
+    ctx = neighbours(ctx, ["id"], ["k"], bucket, ["kind", "t"], n=1, direction="next", cut=True)
     rises = ctx.filter(F.col("kind") == "rise")
     head = (F.col("prev1_kind").isNull() | (F.col("prev1_kind") == "fall")
             | (F.col("t") - F.col("prev1_t") >= dur_us))
     rises = rises.withColumn("head_k", F.when(head, F.col("k")))
-    rises = prefix_aggregate(rises, ["id"], "k", bucket, {"run": ("max", F.col("head_k"))})
+    rises = prefix_aggregate(rises, ["id"], "k", bucket, {"run": ("max", F.col("head_k"))}, cut=True)
     # The event right after a run's last rise decides whether its last wait is cancelled.
     runs = (rises.groupBy("id", "run")
                  .agg(F.array_sort(F.collect_list("t")).alias("ts_list"),
@@ -224,7 +224,7 @@ def session_count(spark: SparkSession, data_dir: str, gap_s: int = 60) -> DataFr
     prev = neighbours(per_ts, ["id"], ["ts"], bucket, ["ts"], n=1)
     heads = prev.withColumn("head", F.when(F.col("prev1_ts").isNull() | (F.col("ts") - F.col("prev1_ts") >= gap_s),
                                           F.col("ts")))
-    tagged = prefix_aggregate(heads, ["id"], "ts", bucket, {"start": ("max", F.col("head"))})
+    tagged = prefix_aggregate(heads, ["id"], "ts", bucket, {"start": ("max", F.col("head"))}, cut=True)
     sessions = tagged.groupBy("id", "start").agg(F.max("ts").alias("last"), F.sum("c").alias("cnt"))
     return sessions.select("id", event_time("start").alias("session_start"),
                            event_time(F.col("last") + gap_s).alias("session_end"),

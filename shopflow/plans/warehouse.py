@@ -112,7 +112,8 @@ def bounces(pages: DataFrame, within_s: int = 10) -> DataFrame:
     distinct page times, so a crawler device is split across tasks.
     """
     times = pages.groupBy("mid", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    nxt = neighbours(times, ["mid"], ["ts"], time_bucket("ts", DEVICE_BUCKET_S), ["ts"], n=1, direction="next")
+    nxt = neighbours(times, ["mid"], ["ts"], time_bucket("ts", DEVICE_BUCKET_S), ["ts"], n=1, direction="next",
+                     cut=True)
     alone = nxt.filter((F.col("_n") == 1) & (F.col("next1_ts").isNull()
                                             | (micros("next1_ts") - micros("ts") >= within_s * 1_000_000)))
     entries = pages.filter(is_entry_page())

@@ -54,15 +54,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     the session and never overridden.  Only when it is unset (a local test
     session) is a fresh private folder created and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="shopflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="shopflow-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def subfolder(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise recompute an expensive input in several
+    branches (a self-join of a scan's result, nested ordered scans): the copy
+    is computed once, survives the loss of executors, and cuts the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
