@@ -24,7 +24,7 @@ from shopflow.functions.time import age_years, format_time, micros, parse_time
 from shopflow.operators.joins import enrich, interval_join
 from shopflow.operators.sequence import neighbours, time_bucket
 from shopflow.operators.windows import tumbling
-from shopflow.session import use_utc
+from shopflow.session import materialize, use_utc
 from shopflow.sources.app_log import clean_messages, is_entry_page
 from shopflow.sources.cdc import (cdc_normalize as normalize_feed, current_table, dimension_rows, field,
                                   load_rules, route, snapshot)
@@ -194,10 +194,17 @@ def wide_order_lines(changes: DataFrame, within_s: int = 5) -> DataFrame:
         "user_gender", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name")
 
 
+def parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalised change feed, materialised once: the wide tables read it for
+    facts and for six dimensions, and would otherwise parse the raw JSON in
+    every one of those branches."""
+    return materialize(normalize_feed(spark, data_dir))
+
+
 def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide order lines: lines joined to orders within 5 s, enriched with six dimensions."""
     use_utc(spark)
-    return wide_order_lines(normalize_feed(spark, data_dir))
+    return wide_order_lines(parsed_changes(spark, data_dir))
 
 
 def wide_payments(changes: DataFrame, wide: DataFrame, within_s: int = 1800) -> DataFrame:
@@ -219,7 +226,7 @@ def wide_payments(changes: DataFrame, wide: DataFrame, within_s: int = 1800) ->
 def payment_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide payments: each payment with the wide lines of its order."""
     use_utc(spark)
-    changes = normalize_feed(spark, data_dir)
+    changes = parsed_changes(spark, data_dir)
     return wide_payments(changes, wide_order_lines(changes))
 
 
@@ -256,7 +263,7 @@ def visitor_statistics(pages: DataFrame, visits: DataFrame, jumps: DataFrame) ->
 def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second visitor statistics: page views, entries, time on page, daily visitors, bounces."""
     use_utc(spark)
-    pages = app_messages(spark, data_dir).filter(F.col("kind") == "page")
+    pages = materialize(app_messages(spark, data_dir).filter(F.col("kind") == "page"))
     return visitor_statistics(pages, daily_visits(pages), bounces(pages))
 
 
@@ -333,7 +340,7 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU activity every ten seconds, with product names."""
     use_utc(spark)
-    changes = normalize_feed(spark, data_dir)
+    changes = parsed_changes(spark, data_dir)
     wide = wide_order_lines(changes)
     return product_statistics(app_messages(spark, data_dir), changes, wide, wide_payments(changes, wide))
 
@@ -364,7 +371,7 @@ def province_statistics(spark: SparkSession, wide: DataFrame, view: str = "order
 def province_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and order amount per province every ten seconds, in SQL."""
     use_utc(spark)
-    return province_statistics(spark, wide_order_lines(normalize_feed(spark, data_dir)))
+    return province_statistics(spark, wide_order_lines(parsed_changes(spark, data_dir)))
 
 
 # A SQL table function: one row per keyword of a search text -- the lower-cased
