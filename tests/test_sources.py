@@ -17,6 +17,7 @@ def test_delimited_records_and_rejects(spark, tmp_path):
 
 
 def test_delimited_empty_field_is_null(spark, tmp_path):
+    # made-up login lines; the second has an empty state field
     path = tmp_path / "login.csv"
     path.write_text("5402,83.149.11.115,success,1558430815\n23064,66.249.3.15,,1558430826\n")
     records, rejects = files.read_delimited(spark, str(path), LOGIN_SCHEMA)
@@ -37,6 +38,7 @@ def test_word_count_over_lines_keeps_case_and_tabs(spark, tmp_path):
 
 
 def test_event_view_and_classify(spark):
+    # made-up click rows
     df = spark.createDataFrame([("Mary", "./home", 1000), ("Bob", "./cart", 2000)], "user string, url string, ts long")
     name = files.register_event_view(df, "clicks_view", "ts", renames={"user": "name"})
     rows = spark.sql(f"SELECT name, row_time FROM {name} ORDER BY row_time").collect()
@@ -44,3 +46,25 @@ def test_event_view_and_classify(spark):
     labels = spark.createDataFrame([("White",), ("black",), (None,)], "c string").select(
         files.classify("c", {"white": "1"}, "2").alias("label"))
     assert [r["label"] for r in labels.collect()] == ["1", "2", "2"]
+
+
+def test_dictionary_tokenizer_splits_runs_and_keeps_unknown_text(spark):
+    from shopflow.functions.keywords import register_dictionary_tokenizer, tokenize
+    words = frozenset({"保温", "保温杯", "杯子", "手机"})
+    assert tokenize("保温杯 Phone  case", words, 3) == ["保温杯", "phone", "case"]
+    assert tokenize("新手机壳", words, 3) == ["新", "手机", "壳"]
+    assert tokenize(None, words, 3) == []
+    name = register_dictionary_tokenizer(spark, sorted(words))
+    # made-up search texts
+    spark.createDataFrame([("保温杯子 set",), ("USB-C 手机",)], "item string").createOrReplaceTempView("searches")
+    rows = spark.sql(f"SELECT k.keyword FROM searches, LATERAL {name}(item) AS k").collect()
+    assert sorted(r["keyword"] for r in rows) == sorted(["保温杯", "子", "set", "usb", "c", "手机"])
+
+
+def test_jvm_tokenizer_matches_python_runs(spark):
+    from shopflow.functions.keywords import tokenize
+    from shopflow.plans.warehouse import keywords
+    texts = ["Phone  Case", "茶杯 set", "ＡＢＣ１２ x_y", "", "mixed-CASE 123abc"]
+    df = spark.createDataFrame([(t,) for t in texts], "item string").select("item", keywords("item").alias("k"))
+    for row in df.collect():
+        assert row["k"] == tokenize(row["item"], frozenset(), 1)
