@@ -171,3 +171,28 @@ def test_traffic_board_final_documents_equal_batch(spark, sf_small, tmp_path):
     got_rows = {k: (v["pv"], v["uv"]) for k, v in latest.items() if k in want_rows}
     assert len(got_rows) == len(want_rows) > 0
     assert got_rows == want_rows
+
+
+def test_hot_pages_stream_final_rankings_equal_batch(spark, sf_small, tmp_path):
+    from shopflow.plans import weblog
+    from shopflow.streaming import hot_pages as stream_hot_pages
+
+    raw = spark.read.parquet(os.path.join(sf_small, "access_log.parquet"))
+    parsed = weblog.parse_access_lines(raw)
+    # lines re-stamped to arrive exactly at their event time, so none is late
+    timed = parsed.select(F.coalesce(F.col("ts"), F.col("ingest_ts")).alias("ingest_ts"), "line")
+    data = str(tmp_path / "data")
+    timed.write.parquet(f"{data}/access_log.parquet")
+    ordered = timed.withColumn("part", F.ntile(3).over(Window.orderBy("ingest_ts")))
+    source = str(tmp_path / "feed")
+    for p in range(1, 4):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(source)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    q = stream_hot_pages.start_hot_pages(spark, source, out, ckpt, available_now=True, files_per_trigger=1)
+    q.awaitTermination(300)
+    got = stream_hot_pages.latest_rankings(spark, out)
+    want = weblog.hot_pages(spark, data)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    rejects = spark.read.json(f"{out}/rejects")
+    assert rejects.count() == parsed.filter(~F.col("valid")).count()
