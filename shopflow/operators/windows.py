@@ -94,8 +94,8 @@ def _range_sums(panes: DataFrame, keys: list[str], windows_per_pane: int, count_
 
     m = windows_per_pane
     prev = neighbours(panes, keys, ["_pane"], F.floor(F.col("_pane") / F.lit(m)).cast("long"), ["_pane"], n=1)
-    first = F.greatest(F.col("_pane") - F.lit(m - 1), F.coalesce(F.col("prev1__pane") + 1, F.lit(None)))
-    first = F.coalesce(first, F.col("_pane") - F.lit(m - 1))
+    # greatest() skips nulls: a key's first pane opens all of its m windows
+    first = F.greatest(F.col("_pane") - F.lit(m - 1), F.col("prev1__pane") + 1)
     opened = prev.select(*keys, F.explode(F.sequence(first, F.col("_pane"))).alias("_idx"),
                          F.lit(0).cast("long").alias("_c"), F.lit(True).alias("_is_window"))
     own_block = F.floor(F.col("_pane") / F.lit(m)).cast("long")
