@@ -196,3 +196,29 @@ def test_hot_pages_stream_final_rankings_equal_batch(spark, sf_small, tmp_path):
     assert got.exceptAll(want).count() == 0
     rejects = spark.read.json(f"{out}/rejects")
     assert rejects.count() == parsed.filter(~F.col("valid")).count()
+
+
+def test_count_changelog_stream_ends_with_final_counts(spark, sf_small, tmp_path):
+    from shopflow.streaming.changelog import changelog_rows, start_count_changelog
+
+    rows = spark.read.parquet(os.path.join(sf_small, "marketing_log.parquet"))
+    ordered = rows.withColumn("part", F.ntile(3).over(Window.orderBy("ts")))
+    source = str(tmp_path / "marketing")
+    for p in range(1, 4):
+        ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{source}/p{p}")
+    stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(source)
+    out = str(tmp_path / "out")
+    q = start_count_changelog(stream, "user_id", out, str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination(300)
+    log = spark.read.option("recursiveFileLookup", "true").json(f"{out}/changelog") \
+        .select(F.from_json("value", "user_id long, op string, cnt long").alias("m")).select("m.*")
+    # replaying the log into a keyed table leaves each user's total
+    final = log.filter(F.col("op") != "-U").groupBy("user_id").agg(F.max("cnt").alias("cnt"))
+    want = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("cnt"))
+    assert final.exceptAll(want).count() == 0 and final.count() == want.count()
+    assert log.filter(F.col("op") == "+I").count() == want.count()
+    # one insert, then update pairs
+    demo = spark.createDataFrame([(1, 2)], "user_id long, cnt long")
+    prev = spark.createDataFrame([(1, 1)], "user_id long, cnt long")
+    assert [tuple(r) for r in changelog_rows(demo, prev, "user_id").collect()] == [(1, "-U", 1), (1, "+U", 2)]
