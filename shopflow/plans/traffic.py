@@ -111,9 +111,10 @@ def unique_visitors_bitmap(spark: SparkSession, data_dir: str) -> DataFrame:
     64 MiB bitmap per window.
     """
     use_utc(spark)
-    pv = page_view_events(spark, data_dir).withColumn("offset", bitmap_offset(F.col("user_id")))
-    uv = sliding_distinct(pv, "event_ts", "offset", [], HOUR, HOUR)
-    return uv.select("window_end", "uv")
+    # hash each user once per hour, not once per view
+    users = tumbling(page_view_events(spark, data_dir), "event_ts", HOUR).select("window_end", "user_id").distinct()
+    offsets = users.select("window_end", bitmap_offset(F.col("user_id")).alias("offset")).distinct()
+    return offsets.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
 
 
 def unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
