@@ -46,7 +46,7 @@ def write_topic_batch(df: DataFrame, topic: str, batch_id: int, servers: str | N
     path = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return
-    df.select("key", "value").write.mode("overwrite").json(target)
+    df.select("key", "value").write.mode("append").json(target)
 
 
 def read_topic(spark: SparkSession, topic: str, servers: str | None = None,

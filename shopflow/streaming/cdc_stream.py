@@ -41,14 +41,14 @@ def process_batch(batch: DataFrame, batch_id: int, rules_path: str, out_root: st
     try:
         quarantine = f"{out_root}/quarantine/batch={batch_id}"
         if not _complete(spark, quarantine):
-            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("overwrite").json(quarantine)
+            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("append").json(quarantine)
         rules = spark.read.parquet(rules_path).dropDuplicates(["source_table", "operate_type"])
         routed = route(_normalized(parsed), rules).persist()
         facts = f"{out_root}/facts/_batches/batch={batch_id}"
         if not _complete(spark, facts):
             (routed.filter(F.col("sink_type") == "kafka")
                    .select("sink_table", F.to_json("data").alias("value"), "pos")
-                   .write.mode("overwrite").partitionBy("sink_table").json(facts))
+                   .write.mode("append").partitionBy("sink_table").json(facts))
         state_root = f"{out_root}/dims"
         current = f"{state_root}/v={batch_id}"
         if not _complete(spark, current):
@@ -62,7 +62,7 @@ def process_batch(batch: DataFrame, batch_id: int, rules_path: str, out_root: st
             latest = (fresh.groupBy("sink_table", "pk")
                            .agg(F.max_by(F.struct("data", "pos", "type"), F.col("pos")).alias("r"))
                            .select("sink_table", "pk", "r.data", "r.pos", "r.type"))
-            latest.write.mode("overwrite").parquet(current)
+            latest.write.mode("append").parquet(current)
         routed.unpersist()
     finally:
         parsed.unpersist()

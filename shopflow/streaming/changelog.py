@@ -51,7 +51,7 @@ def start_count_changelog(events: DataFrame, key: str, out_root: str, checkpoint
         if not _complete(spark, current):
             merged = batch if previous is None else (
                 previous.join(batch.select(key), key, "left_anti").unionByName(batch))
-            merged.write.mode("overwrite").parquet(current)
+            merged.write.mode("append").parquet(current)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -51,14 +51,14 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int, keep_s
                 old = old.filter(F.col("window_end") > F.lit(oldest) - F.expr(f"INTERVAL {keep_s} SECONDS"))
             merged = old.join(changed.select("window_end", "url"), ["window_end", "url"], "left_anti") \
                         .unionByName(changed)
-        merged.write.mode("overwrite").parquet(current)
+        merged.write.mode("append").parquet(current)
     target = f"{out_root}/rankings/batch={batch_id}"
     if not _complete(spark, target):
         counts = spark.read.parquet(current)
         touched = batch.select("window_end").distinct()
         ranked = rank_in_window(counts.join(touched, "window_end", "left_semi"), "url", n=n)
         (ranked.select("window_end", "url", "cnt", F.col("row_num").cast("int"), F.lit(batch_id).alias("batch"))
-               .write.mode("overwrite").json(target))
+               .write.mode("append").json(target))
 
 
 def start_hot_pages(spark: SparkSession, source: str, out_root: str, checkpoint: str, n: int = 3,

@@ -12,7 +12,9 @@ dropped by Spark's state store.  Each micro-batch then
 Every output of a batch is written under ``batch=<id>`` and skipped when that
 folder is already complete, and the state version of a batch is reused when
 it exists, so a batch replayed after a failure or restart produces neither
-loss nor duplicates.
+loss nor duplicates.  Outputs are appended through Spark's commit protocol
+(files appear only when the write commits), so a failed attempt leaves no
+data behind and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     try:
         quarantine = f"{out_root}/quarantine/batch={batch_id}"
         if not _complete(spark, quarantine):
-            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("overwrite").json(quarantine)
+            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("append").json(quarantine)
 
         msgs = flatten_messages(parsed)
         state_root = f"{out_root}/_state/first_new_day"
@@ -71,13 +73,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
             if previous is not None:
                 seen = (spark.read.parquet(previous).unionByName(seen)
                         .groupBy("mid").agg(F.min("first_new_day").alias("first_new_day")))
-            seen.write.mode("overwrite").parquet(current)
+            seen.write.mode("append").parquet(current)
         records = split_logs(repair_new_visitor(msgs, spark.read.parquet(current)))
         for stream in OUTPUTS:
             target = f"{out_root}/{stream}/batch={batch_id}"
             if not _complete(spark, target):
                 (records.filter(F.col("stream") == stream).drop("stream")
-                        .write.mode("overwrite").json(target))
+                        .write.mode("append").json(target))
     finally:
         parsed.unpersist()
 
