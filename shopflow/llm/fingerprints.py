@@ -118,7 +118,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     The ids are cut into ranges of about equal size, and one window runs in
     each range.  The first document of each range is also sent to the range
-    before it.  Returns range, doc_id, text, next_id, next_text.
+    before it.  Rows with a null id are left out, and of several rows with one
+    id a single one counts.  Returns range, doc_id, text, next_id, next_text.
     """
     spark = docs.sparkSession
     docs = docs.filter(F.col("doc_id").isNotNull()).select(
@@ -138,6 +139,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
                       .withColumns({"range": moved[F.col("doc_id")], "guest": F.lit(1)}))
     order = Window.partitionBy("range").orderBy("guest", "doc_id")
     return (docs.withColumn("guest", F.lit(0)).unionByName(guests)
+                .withColumn("copy", F.row_number().over(Window.partitionBy("range", "guest", "doc_id").orderBy("text")))
+                .filter("copy = 1").drop("copy")
                 .withColumns({"next_id": F.lead("doc_id").over(order), "next_text": F.lead("text").over(order)})
                 .filter("guest = 0").drop("guest"))
 

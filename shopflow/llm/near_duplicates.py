@@ -136,13 +136,15 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tup
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    Takes doc_id (unique; null ids are left out) and text; other columns play
-    no part.  Returns doc_id, n_shingles, component_id (the smallest doc_id
+    Takes doc_id and text; other columns play no part.  Rows with a null id are
+    left out, and of several rows with one id a single one counts.  Returns doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links) and kept (whether it is that one).  Texts without a
     word have an empty set and stand alone.
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    sketches = materialize(sketch(docs, words, percent / 100))
+    sketches = sketch(docs, words, percent / 100).groupBy("doc_id").agg(
+        F.min(F.struct("digest", "n_shingles", "bands")).alias("sketch"))
+    sketches = materialize(sketches.select("doc_id", "sketch.*"))
     texts = (sketches.filter(F.col("digest").isNotNull()).groupBy("digest")
                      .agg(F.min("doc_id").alias("text_id")))
     texts = materialize(sketches.join(texts, "digest").select("doc_id", "text_id", "n_shingles", "bands"))

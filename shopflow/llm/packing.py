@@ -28,10 +28,12 @@ END_ID = 1
 #: Pieces that one group packs, on average.
 GROUP_PIECES = 50_000
 #: Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 #: A word of its own that parts the words of one call to the tokenizer.
 _MARK = "~"
+#: Punctuation that is a token run of its own behind a letter.
+_CLOSING = ".,;:!?$#%&*|"
 
 
 class WordTokenizer:
@@ -54,39 +56,44 @@ class WordTokenizer:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
+        """Remember the ids of new words, which are those of a lower-case core and its closing punctuation."""
+        if len(self.known) + 2 * len(words) > REMEMBERED:
             self.known.clear()
-        plain = [w for w in words if _MARK not in w]
+        known, parts = self.known, {}
+        for word in words:
+            core = word.rstrip(_CLOSING)
+            if not core or not core[-1].isalpha():
+                core = word
+            parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
+        new = {part for pair in parts.values() for part in pair} - known.keys() - {""}
+        plain = [w for w in new if _MARK not in w]
         if plain and len(self.mark) == 4:
             ids = self.tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids
             ids = np.array(ids, np.uint32)
             stops = np.flatnonzero(ids == np.frombuffer(self.mark, np.uint32)[0]) * 4
             raw, start = ids.tobytes(), 0
             for word, stop in zip(plain, [*stops.tolist(), len(raw)]):
-                self.known[word] = raw[start:stop]
+                known[word] = raw[start:stop]
                 start = stop + 4
-        for word in words - self.known.keys():
-            self.known[word] = self._whole(word)
+        for word in new - known.keys():
+            known[word] = self._whole(word)
+        known[""] = b""
+        for word, (core, closing) in parts.items():
+            known[word] = known[core] + known[closing]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; texts share one round of unknown words."""
+        find = self.known.get
         split = [None if any(s in t for s in self.special) or any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
                  for t in texts]
-        new = {w for words in split if words for w in words} - self.known.keys()
+        found = [None if words is None else list(map(find, words)) for words in split]
+        new = {w for words, ids in zip(split, found) if ids and None in ids for w, x in zip(words, ids) if x is None}
         if new:
             self._learn(new)
-        known = self.known
-        out = []
-        for text, words in zip(texts, split):
-            if words is None:
-                out.append(self._whole(text))
-                continue
-            try:
-                out.append(b"".join([known[w] for w in words]))
-            except KeyError:
-                self._learn({w for w in words if w not in known})
-                out.append(b"".join([known[w] if w in known else self._whole(w) for w in words]))
-        return out
+            known = self.known
+            found = [[known[w] if x is None else x for w, x in zip(words, ids)] if ids and None in ids else ids
+                     for words, ids in zip(split, found)]
+        return [self._whole(text) if ids is None else b"".join(ids) for text, ids in zip(texts, found)]
 
 
 @lru_cache(maxsize=1)

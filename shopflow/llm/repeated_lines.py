@@ -40,8 +40,9 @@ def _windows(docs: DataFrame) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep the first occurrence of every window of lines and remove the lines of later ones.
 
-    Takes doc_id (unique; rows with a null id stay as they are) and text (null
-    stays null); other columns are kept.  Adds n_lines and n_removed; the text
+    Takes doc_id and text (null stays null); other columns are kept.  Rows with
+    a null id stay as they are; rows that repeat an id are the same document and
+    lose nothing to each other.  Adds n_lines and n_removed; the text
     of a document of which nothing is left is empty.
     """
     windows = _windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text"))
@@ -51,7 +52,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     found = windows.join(repeated, "window")
     elsewhere = found.filter(F.col("doc_id") > F.col("first_doc")).select("doc_id", "place")
     inside = found.filter(F.col("doc_id") == F.col("first_doc"))
-    rank = F.row_number().over(Window.partitionBy("doc_id", "window").orderBy("place"))
+    rank = F.dense_rank().over(Window.partitionBy("doc_id", "window").orderBy("place"))
     again = inside.withColumn("rank", rank).filter("rank > 1").select("doc_id", "place")
     covered = (elsewhere.union(again)
                .select("doc_id", F.explode(F.sequence("place", F.col("place") + LINES - 1)).alias("place"))

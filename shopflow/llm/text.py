@@ -71,7 +71,8 @@ def append_columns(df: DataFrame, column: str, fields: dict[str, T.DataType],
     """
     kept = [f for f in df.schema.fields if f.name not in fields]
     types = [to_arrow_type(t) for t in fields.values()]
-    source = df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias("_text"),
+    unused = "_text" + "_" * max(len(c) for c in df.columns)
+    source = df.select(F.coalesce(F.col(column).cast("string"), F.lit("")).alias(unused),
                        *[F.col(f"`{f.name}`") for f in kept])
 
     def run(batches):
