@@ -13,28 +13,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.text import read_table
+from shopflow.session import materialize
 
 LINES = 3
 #: Shorter windows, in characters, say too little to count as the same passage.
 LEAST_CHARS = 60
 
 #: Cuts behind a line feed, and behind a sentence end and its space; nothing is lost by cutting.
-_LINE_END = "(?<=\\n)|(?<=[.!?] )"
+_LINE_ENDS = (". ", "! ", "? ", "\n")
+_ANY_LINE_END = "(?<=\n)|(?<=[.!?] )"
+_CUT = "\u0001"
 
 
 def lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), _LINE_END)
+    """The text's lines with their ends.
+
+    A control character marks the cuts, which is much faster than the regular
+    expression that serves texts with that very character.
+    """
+    text = F.coalesce(text, F.lit(""))
+    marked = text
+    for end in _LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _ANY_LINE_END)).otherwise(F.split(marked, _CUT))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
     """doc_id, place and hash of every window; a text of fewer lines is one window."""
     cut = docs.select("doc_id", lines(F.col("text")).alias("lines"))
-    each = cut.select("doc_id", "lines", F.posexplode("lines").alias("place", "line"))
-    following = [F.coalesce(F.get("lines", F.col("place") + i), F.lit("")) for i in range(1, LINES)]
-    parts = [F.rtrim(F.regexp_replace(c, "\\s+$", "")) for c in (F.col("line"), *following)]
+    hashed = cut.select("doc_id", F.transform("lines", lambda line: F.struct(
+        F.xxhash64(F.rtrim(line, F.lit(" \t\r\n"))).alias("hash"), F.length(line).alias("size"))).alias("lines"))
+    each = hashed.select("doc_id", "lines", F.posexplode("lines").alias("place", "line"))
+    parts = [F.col("line"), *[F.get("lines", F.col("place") + i) for i in range(1, LINES)]]
+    size = sum((F.coalesce(p["size"], F.lit(0)) for p in parts[1:]), parts[0]["size"])
     whole = (F.col("place") + LINES <= F.size("lines")) | (F.col("place") == 0)
-    return (each.filter(whole & (sum((F.length(p) for p in parts[1:]), F.length(parts[0])) >= LEAST_CHARS))
-                .select("doc_id", "place", F.xxhash64(*parts).alias("window")))
+    return each.filter(whole & (size >= LEAST_CHARS)).select(
+        "doc_id", "place", F.xxhash64(*[p["hash"] for p in parts]).alias("window"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -42,29 +56,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Takes doc_id and text (null stays null); other columns are kept.  Rows with
     a null id stay as they are; rows that repeat an id are the same document and
-    lose nothing to each other.  Adds n_lines and n_removed; the text
-    of a document of which nothing is left is empty.
+    lose nothing to each other.  Adds n_removed, the number of lines cut;
+    the text of a document of which nothing is left is empty.
     """
-    windows = _windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text"))
+    windows = materialize(_windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")))
     repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
                        .filter("n > 1").select("window", "first_doc"))
     # In the document that has a window first, all but the first of its places are later occurrences.
-    found = windows.join(repeated, "window")
-    elsewhere = found.filter(F.col("doc_id") > F.col("first_doc")).select("doc_id", "place")
-    inside = found.filter(F.col("doc_id") == F.col("first_doc"))
     rank = F.dense_rank().over(Window.partitionBy("doc_id", "window").orderBy("place"))
-    again = inside.withColumn("rank", rank).filter("rank > 1").select("doc_id", "place")
-    covered = (elsewhere.union(again)
-               .select("doc_id", F.explode(F.sequence("place", F.col("place") + LINES - 1)).alias("place"))
-               .groupBy("doc_id").agg(F.collect_set("place").alias("_covered")))
-
-    cut = docs.drop("n_lines", "n_removed").join(covered, "doc_id", "left").withColumn("_lines", lines(F.col("text")))
-    kept = F.when(F.col("_covered").isNull(), F.col("_lines")).otherwise(
-        F.filter("_lines", lambda line, i: ~F.array_contains("_covered", i)))
-    return (cut.withColumn("_kept", kept)
-               .withColumns({"text": F.when(F.col("text").isNotNull(), F.array_join("_kept", "")),
-                             "n_lines": F.size("_lines"), "n_removed": F.size("_lines") - F.size("_kept")})
-               .select(*docs.drop("n_lines", "n_removed").columns, "n_lines", "n_removed"))
+    later = windows.join(repeated, "window").withColumn("rank", rank).filter("doc_id > first_doc or rank > 1")
+    covered = (later.select("doc_id", F.explode(F.sequence("place", F.col("place") + LINES - 1)).alias("place"))
+                    .groupBy("doc_id").agg(F.collect_set("place").alias("_covered")))
+
+    cut = docs.drop("n_removed").join(covered, "doc_id", "left")
+    cut = cut.withColumn("_lines", F.when(F.col("_covered").isNotNull(), lines(F.col("text"))))
+    cut = cut.withColumn("_kept", F.filter("_lines", lambda line, i: ~F.array_contains("_covered", i)))
+    return cut.withColumns({
+        "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")),
+        "n_removed": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)),
+    }).select(*docs.drop("n_removed").columns, "n_removed")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ STEMS = (4, 5)
 #: Most documents per label, and the longest text (in characters) among them, to learn from.
 SAMPLE_ROWS, SAMPLE_CHARS = 3000, 20_000
 #: A word needs to stand in so many documents of the sample to get a weight.
-LEAST_DOCS = 5
+LEAST_DOCS = 3
 #: From this expected severity on a document counts as toxic.
 TOXIC = 0.5
 
@@ -42,9 +42,10 @@ class OrdinalRegression:
         self.thresholds = np.zeros(1)
 
     def fit(self, texts: list[bytes], grades: np.ndarray, steps: int = 150, rate: float = 0.1,
-            shrink: float = 2e-4, among: np.ndarray | None = None) -> OrdinalRegression:
+            shrink: float = 0.5, among: np.ndarray | None = None) -> OrdinalRegression:
         """Proximal Adam on the summed log loss of all boundaries; the L1 step leaves only telling words.
 
+        ``shrink`` is the weight of the L1 step, in documents.
         ``among`` limits the words to buckets that an earlier fit gave a weight.
         """
         rows = [np.unique(words_of(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[1]) for t in texts]
@@ -66,7 +67,7 @@ class OrdinalRegression:
             square += 0.001 * (grad * grad - square)
             pace = rate / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-4)
             w -= pace * mean / (1 - 0.9 ** step)
-            w = np.sign(w) * np.maximum(np.abs(w) - pace * shrink, 0)
+            w = np.sign(w) * np.maximum(np.abs(w) - pace * shrink / len(rows), 0)
             t = np.sort(t + 5 * error.sum(axis=0))
         self.weights = np.zeros(BUCKETS, np.float32)
         self.weights[used] = w
