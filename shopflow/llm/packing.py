@@ -62,7 +62,7 @@ class WordTokenizer:
         known, parts = self.known, {}
         for word in words:
             core = word.rstrip(_CLOSING)
-            if not core or not core[-1].isalpha():
+            if not core or not core[-1].lower().isalpha():
                 core = word
             parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
         new = {part for pair in parts.values() for part in pair} - known.keys() - {""}
