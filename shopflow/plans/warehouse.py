@@ -287,7 +287,8 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
     zmoney = F.lit(0).cast(MONEY)
 
     def part(df: DataFrame, ts_col: str, sku: F.Column, **aggs) -> DataFrame:
-        keyed = _labelled(df.withColumn("sku_id", sku).filter(F.col("sku_id").isNotNull()), ts_col)
+        keyed = _labelled(df.withColumn("sku_id", sku).filter(F.col("sku_id").isNotNull() & F.col(ts_col).isNotNull()),
+                          ts_col)
         return keyed.groupBy("stt", "edt", "sku_id").agg(*[a.alias(k) for k, a in aggs.items()])
 
     # One pass over the pages: a detail page is a click on its item, and each

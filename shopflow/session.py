@@ -51,12 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is read from
-    the session and never overridden.  Only when it is unset (a local test
-    session) is a fresh private folder created and registered.
+    the session and never overridden.  Only in a local session that leaves it
+    unset is a fresh private folder created and registered; on a cluster each
+    executor would write to its own disk, so the setting is required there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="shopflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not sc.getCheckpointDir():

@@ -26,10 +26,24 @@ APP_MESSAGE_SCHEMA = (
 
 
 def parse_app_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Parse raw message text; adds struct ``m`` and boolean ``valid``."""
+    """Parse raw message text; adds struct ``m`` and boolean ``valid``.
+
+    The types of ``common.mid`` and ``ts`` are read from the text set in an
+    array, which text behind the closing brace makes malformed.  A time
+    written as a decimal number counts by its whole milliseconds.
+    """
     m = F.from_json(F.col(value_col), APP_MESSAGE_SCHEMA)
-    valid = F.coalesce(m.isNotNull() & m["common"]["mid"].isNotNull() & m["ts"].isNotNull(), F.lit(False))
-    return raw.withColumn("m", m).withColumn("valid", valid)
+    one = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+
+    def kind(path: str) -> F.Column:
+        return F.schema_of_variant(F.try_variant_get(one, path, "variant"))
+
+    numeric = kind("$[0].ts").isin("BIGINT", "DOUBLE", "FLOAT") | kind("$[0].ts").startswith("DECIMAL")
+    ts = F.when(numeric, F.try_variant_get(one, "$[0].ts", "bigint"))
+    out = raw.withColumns({"m": m, "_mid": kind("$[0].common.mid"), "_more": kind("$[1]"), "_ts": ts})
+    valid = F.coalesce(F.col("m").isNotNull() & (F.col("_mid") == "STRING") & F.col("_more").isNull()
+                       & F.col("_ts").isNotNull(), F.lit(False))
+    return out.withColumns({"m": F.col("m").withField("ts", F.col("_ts")), "valid": valid}).drop("_mid", "_more", "_ts")
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:

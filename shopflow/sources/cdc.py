@@ -26,12 +26,39 @@ def field(name: str, data_col: str = "data") -> F.Column:
     return F.try_element_at(F.col(data_col), F.lit(name))
 
 
+IMAGES_SCHEMA = "before map<string,string>, after map<string,string>"
+
+# A bare number with a point, an exponent or over 17 digits: parsing would write it another way.
+REWRITTEN_NUMBER = r"""[:,\[]\s*-?[0-9]+([.eE]|[0-9]{17})"""
+# Everything up to the next number outside quotes, then that number.
+BARE_NUMBER = r"""\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)"""
+
+
+def _envelope(value: F.Column) -> F.Column:
+    """The parsed envelope, with the numbers of both row images as written.
+
+    Where parsing would rewrite a number, the images are read once more from
+    the text with its bare numbers in quotes; nested objects and lists keep
+    their own text.
+    """
+    c = F.from_json(value, CHANGE_SCHEMA)
+    quoted = F.from_json(F.regexp_replace(value, BARE_NUMBER, '$1"$2"'), IMAGES_SCHEMA)
+
+    def as_written(image: str) -> F.Column:
+        return F.map_zip_with(c[image], quoted[image], lambda k, plain, written: F.when(
+            plain.startswith("{") | plain.startswith("["), plain).otherwise(written))
+
+    exact = c.withField("before", as_written("before")).withField("after", as_written("after"))
+    return F.when(value.rlike(REWRITTEN_NUMBER) & quoted.isNotNull(), exact).otherwise(c)
+
+
 def parse_changes(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed envelope ``c`` and ``valid`` (op, source.db and source.table present)."""
-    c = F.from_json(F.col(value_col), CHANGE_SCHEMA)
+    raw = raw.withColumn("c", _envelope(F.col(value_col)))
+    c = F.col("c")
     valid = F.coalesce(c.isNotNull() & c["op"].isNotNull() & c["source"]["db"].isNotNull()
                        & c["source"]["table"].isNotNull(), F.lit(False))
-    return raw.withColumn("c", c).withColumn("valid", valid)
+    return raw.withColumn("valid", valid)
 
 
 def change_type(op) -> F.Column:

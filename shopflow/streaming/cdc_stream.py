@@ -1,18 +1,19 @@
 """Change-feed routing as a checkpointed stream, with dimension tables kept up to date.
 
-Raw change messages stream in; copies delivered again within ``dedupe_within``
-are dropped by Spark's state store.  Each micro-batch
+Raw change messages stream in.  Each micro-batch
 
+* drops messages that were delivered before, however long ago, and keeps all
+  others, however late they come;
 * quarantines messages that cannot be parsed;
 * re-reads the routing rules, so rule changes apply from the next batch on;
 * publishes fact rows, only their configured columns, to the topic named by
-  their rule (``facts/sink_table=<name>/batch=<id>``);
-* upserts dimension rows by primary key into a new version of the dimension
-  state: the latest change per (sink_table, pk) by ``pos``, deletes kept as
-  tombstones so an older change arriving later cannot bring a row back.
+  their rule (``facts/sink_table=<name>/``);
+* appends the changes of dimension rows; the current row is the latest change
+  per (sink_table, pk) by ``pos``, and deletes stay on record, so an older
+  change arriving later cannot bring a row back.
 
-Outputs of a batch are skipped when already complete and the state version of
-a batch is reused, so a replayed batch changes nothing.
+All outputs of a batch become visible at once (see ``commits``), so a batch
+that is run again changes nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.sources.cdc import change_type, parse_changes, route
-from shopflow.streaming.log_split import RAW_SCHEMA, _complete, _latest_state_version
+from shopflow.streaming.commits import BatchStore, new_attempt, without_copies
+from shopflow.streaming.log_split import RAW_SCHEMA
+
+FACT_SCHEMA = "value string, pos long, sink_table string"
+DIMENSION_SCHEMA = "pk string, data map<string,string>, pos long, type string, sink_table string"
 
 
 def _normalized(parsed: DataFrame) -> DataFrame:
@@ -37,42 +42,33 @@ def _normalized(parsed: DataFrame) -> DataFrame:
 
 def process_batch(batch: DataFrame, batch_id: int, rules_path: str, out_root: str) -> None:
     spark = batch.sparkSession
-    parsed = parse_changes(batch).persist()
+    store = BatchStore(spark, out_root)
+    if store.committed(batch_id):
+        return
+    attempt = new_attempt()
+    day = F.to_date(F.timestamp_millis(F.col("c")["ts_ms"]))
+    parsed = without_copies(store, parse_changes(batch), day, attempt)
     try:
-        quarantine = f"{out_root}/quarantine/batch={batch_id}"
-        if not _complete(spark, quarantine):
-            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("append").json(quarantine)
+        store.write(parsed.filter(~F.col("valid")).select("ingest_ts", "value"), "quarantine", attempt)
         rules = spark.read.parquet(rules_path).dropDuplicates(["source_table", "operate_type"])
         routed = route(_normalized(parsed), rules).persist()
-        facts = f"{out_root}/facts/_batches/batch={batch_id}"
-        if not _complete(spark, facts):
-            (routed.filter(F.col("sink_type") == "kafka")
-                   .select("sink_table", F.to_json("data").alias("value"), "pos")
-                   .write.mode("append").partitionBy("sink_table").json(facts))
-        state_root = f"{out_root}/dims"
-        current = f"{state_root}/v={batch_id}"
-        if not _complete(spark, current):
-            fresh = (routed.filter(F.col("sink_type") == "hbase")
-                           .withColumn("pk", F.try_element_at(F.col("data"), F.col("sink_pk")))
-                           .filter(F.col("pk").isNotNull())
-                           .select("sink_table", "pk", "data", "pos", "type"))
-            previous = _latest_state_version(spark, state_root, batch_id)
-            if previous is not None:
-                fresh = spark.read.parquet(previous).unionByName(fresh)
-            latest = (fresh.groupBy("sink_table", "pk")
-                           .agg(F.max_by(F.struct("data", "pos", "type"), F.col("pos")).alias("r"))
-                           .select("sink_table", "pk", "r.data", "r.pos", "r.type"))
-            latest.write.mode("append").parquet(current)
+        store.write(routed.filter(F.col("sink_type") == "kafka").select("sink_table", F.to_json("data").alias("value"), "pos"),
+                    "facts", attempt, by="sink_table")
+        changes = (routed.filter(F.col("sink_type") == "hbase")
+                         .withColumn("pk", F.try_element_at(F.col("data"), F.col("sink_pk")))
+                         .filter(F.col("pk").isNotNull())
+                         .groupBy("sink_table", "pk").agg(F.max_by(F.struct("data", "pos", "type"), F.col("pos")).alias("r"))
+                         .select("sink_table", "pk", "r.data", "r.pos", "r.type"))
+        store.write(changes, "dims", attempt, by="sink_table")
         routed.unpersist()
+        store.commit(batch_id, attempt)
     finally:
         parsed.unpersist()
 
 
 def start_cdc_routing(spark: SparkSession, source: str, rules_path: str, out_root: str, checkpoint: str,
-                      dedupe_within: str = "1 hour", available_now: bool = False) -> StreamingQuery:
-    raw = (spark.readStream.schema(RAW_SCHEMA).parquet(source)
-                .withWatermark("ingest_ts", dedupe_within)
-                .dropDuplicatesWithinWatermark(["value"]))
+                      available_now: bool = False) -> StreamingQuery:
+    raw = spark.readStream.schema(RAW_SCHEMA).parquet(source)
     writer = (raw.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, rules_path, out_root))
                  .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -80,12 +76,11 @@ def start_cdc_routing(spark: SparkSession, source: str, rules_path: str, out_roo
 
 
 def current_dimensions(spark: SparkSession, out_root: str) -> DataFrame:
-    """The dimension tables as of the last complete batch: one row per (sink_table, pk)."""
-    latest = _latest_state_version(spark, f"{out_root}/dims", 1 << 62)
-    if latest is None:
-        return spark.createDataFrame([], "sink_table string, pk string, data map<string,string>, pos bigint")
-    return spark.read.parquet(latest).filter(F.col("type") != "delete").drop("type")
+    """The dimension tables as of the last committed batch: one row per (sink_table, pk)."""
+    latest = (BatchStore(spark, out_root).read("dims", DIMENSION_SCHEMA).groupBy("sink_table", "pk")
+              .agg(F.max_by(F.struct("data", "pos", "type"), F.col("pos")).alias("r")))
+    return latest.filter(F.col("r.type") != "delete").select("sink_table", "pk", "r.data", "r.pos")
 
 
 def published_facts(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.json(f"{out_root}/facts/_batches")
+    return BatchStore(spark, out_root).read("facts", FACT_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.sinks.topics import write_topic_batch
-from shopflow.streaming.log_split import _complete, _latest_state_version
+from shopflow.streaming.commits import complete, latest_state_version
 
 
 def changelog_rows(changed: DataFrame, previous: DataFrame | None, key: str) -> DataFrame:
@@ -40,15 +40,15 @@ def start_count_changelog(events: DataFrame, key: str, out_root: str, checkpoint
         spark = batch.sparkSession
         state_root = f"{out_root}/_state/counts"
         current = f"{state_root}/v={batch_id}"
-        previous_path = _latest_state_version(spark, state_root, batch_id)
+        previous_path = latest_state_version(spark, state_root, batch_id)
         previous = spark.read.parquet(previous_path) if previous_path else None
         target = f"{out_root}/changelog/batch={batch_id}"
-        if not _complete(spark, target):
+        if not complete(spark, target):
             rows = changelog_rows(batch, previous, key)
             msgs = rows.select(F.concat_ws("/", F.col(key).cast("string"), F.col("cnt").cast("string")).alias("key"),
                                F.to_json(F.struct(key, "op", "cnt")).alias("value"))
             write_topic_batch(msgs, f"{out_root}/changelog", batch_id)
-        if not _complete(spark, current):
+        if not complete(spark, current):
             merged = batch if previous is None else (
                 previous.join(batch.select(key), key, "left_anti").unionByName(batch))
             merged.write.mode("append").parquet(current)

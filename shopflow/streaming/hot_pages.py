@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.ranking import rank_in_window
 from shopflow.plans.weblog import is_page_request, parse_access_lines
-from shopflow.streaming.log_split import _complete, _latest_state_version
+from shopflow.streaming.commits import complete, latest_state_version
 
 RAW_SCHEMA = "ingest_ts timestamp, line string"
 
@@ -37,9 +37,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int, keep_s
     spark = batch.sparkSession
     state_root = f"{out_root}/_state/counts"
     current = f"{state_root}/v={batch_id}"
-    if not _complete(spark, current):
+    if not complete(spark, current):
         changed = batch.select("window_end", "url", "cnt")
-        previous = _latest_state_version(spark, state_root, batch_id)
+        previous = latest_state_version(spark, state_root, batch_id)
         merged = changed
         if previous is not None:
             old = spark.read.parquet(previous)
@@ -53,7 +53,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int, keep_s
                         .unionByName(changed)
         merged.write.mode("append").parquet(current)
     target = f"{out_root}/rankings/batch={batch_id}"
-    if not _complete(spark, target):
+    if not complete(spark, target):
         counts = spark.read.parquet(current)
         touched = batch.select("window_end").distinct()
         ranked = rank_in_window(counts.join(touched, "window_end", "left_semi"), "url", n=n)

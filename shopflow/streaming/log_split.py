@@ -1,20 +1,16 @@
 """The application-log split as a checkpointed stream.
 
 Raw messages stream in (a folder of ``ingest_ts``/``value`` Parquet files, or a
-topic).  Copies delivered again within ``dedupe_within`` of arrival time are
-dropped by Spark's state store.  Each micro-batch then
+topic).  Each micro-batch
 
+* drops values that were delivered before, however long ago, and keeps all
+  others, however late they come;
 * sends invalid values to ``quarantine``;
-* repairs ``is_new`` against the first new-visitor day remembered per device,
-  a small state table kept as one Parquet version per batch;
-* writes start, page and display records to three separate topics.
+* repairs ``is_new`` against the first new-visitor day remembered per device;
+* writes start, page and display records, one folder for each.
 
-Every output of a batch is written under ``batch=<id>`` and skipped when that
-folder is already complete, and the state version of a batch is reused when
-it exists, so a batch replayed after a failure or restart produces neither
-loss nor duplicates.  Outputs are appended through Spark's commit protocol
-(files appear only when the write commits), so a failed attempt leaves no
-data behind and nothing is ever deleted.
+All outputs of a batch become visible at once (see ``commits``), so a batch
+that is run again after a failure or restart causes neither loss nor duplicates.
 """
 
 from __future__ import annotations
@@ -23,93 +19,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopflow.functions.time import event_time
 from shopflow.plans.warehouse import split_logs
 from shopflow.sources.app_log import first_new_days, flatten_messages, parse_app_messages, repair_new_visitor
+from shopflow.streaming.commits import BatchStore, new_attempt, without_copies
 
 RAW_SCHEMA = "ingest_ts timestamp, value string"
-OUTPUTS = ("start", "page", "display")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _complete(spark: SparkSession, folder: str) -> bool:
-    fs, path = _fs(spark, f"{folder}/_SUCCESS")
-    return fs.exists(path)
-
-
-def _latest_state_version(spark: SparkSession, state_root: str, before: int) -> str | None:
-    fs, root = _fs(spark, state_root)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and _complete(spark, f"{state_root}/{name}"):
-            version = int(name[2:])
-            if version < before and (best is None or version > best):
-                best = version
-    return None if best is None else f"{state_root}/v={best}"
+RECORD_SCHEMA = ("mid string, ts timestamp, is_new string, page_id string, last_page_id string, "
+                 "item string, item_type string, stream string")
+DAYS_SCHEMA = "mid string, first_new_day date"
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Quarantine, repair and split one micro-batch of raw messages."""
-    spark = batch.sparkSession
-    parsed = parse_app_messages(batch).persist()
+    store = BatchStore(batch.sparkSession, out_root)
+    if store.committed(batch_id):
+        return
+    attempt = new_attempt()
+    day = F.to_date(event_time(F.col("m")["ts"], "ms"))
+    parsed = without_copies(store, parse_app_messages(batch), day, attempt)
     try:
-        quarantine = f"{out_root}/quarantine/batch={batch_id}"
-        if not _complete(spark, quarantine):
-            parsed.filter(~F.col("valid")).select("ingest_ts", "value").write.mode("append").json(quarantine)
-
+        store.write(parsed.filter(~F.col("valid")).select("ingest_ts", "value"), "quarantine", attempt)
         msgs = flatten_messages(parsed)
-        state_root = f"{out_root}/_state/first_new_day"
-        current = f"{state_root}/v={batch_id}"
-        if not _complete(spark, current):
-            seen = first_new_days(msgs)
-            previous = _latest_state_version(spark, state_root, batch_id)
-            if previous is not None:
-                seen = (spark.read.parquet(previous).unionByName(seen)
-                        .groupBy("mid").agg(F.min("first_new_day").alias("first_new_day")))
-            seen.write.mode("append").parquet(current)
-        records = split_logs(repair_new_visitor(msgs, spark.read.parquet(current)))
-        for stream in OUTPUTS:
-            target = f"{out_root}/{stream}/batch={batch_id}"
-            if not _complete(spark, target):
-                (records.filter(F.col("stream") == stream).drop("stream")
-                        .write.mode("append").json(target))
+        known = (store.read("_first_new_day", DAYS_SCHEMA).join(msgs.select("mid").distinct(), "mid", "left_semi")
+                      .groupBy("mid").agg(F.min("first_new_day").alias("known")))
+        days = first_new_days(msgs).join(known, "mid", "full").persist()
+        changed = F.col("known").isNull() | (F.col("first_new_day") < F.col("known"))
+        store.write(days.filter(changed).select("mid", "first_new_day"), "_first_new_day", attempt)
+        current = days.select("mid", F.least("known", "first_new_day").alias("first_new_day"))
+        store.write(split_logs(repair_new_visitor(msgs, current)), "records", attempt, by="stream")
+        days.unpersist()
+        store.commit(batch_id, attempt)
     finally:
         parsed.unpersist()
 
 
 def start_log_split(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                    dedupe_within: str = "1 hour", available_now: bool = False,
+                    available_now: bool = False,
                     files_per_trigger: int | None = None) -> StreamingQuery:
     """Run the split from a folder of raw message files until stopped (or, with ``available_now``, drained)."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = (reader.parquet(source)
-                 .withWatermark("ingest_ts", dedupe_within)
-                 .dropDuplicatesWithinWatermark(["value"]))
-    writer = (raw.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_root))
+    writer = (reader.parquet(source).writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_root))
                  .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
     return writer.start()
 
 
-RECORD_SCHEMA = ("mid string, ts timestamp, is_new string, page_id string, last_page_id string, "
-                 "item string, item_type string")
-
-
 def read_records(spark: SparkSession, out_root: str) -> DataFrame:
     """All records written so far, with their ``stream`` name."""
-    parts = [spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-                  .json(f"{out_root}/{stream}").withColumn("stream", F.lit(stream))
-             for stream in OUTPUTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("stream", "mid", "ts", "is_new", "page_id", "last_page_id", "item", "item_type")
+    return BatchStore(spark, out_root).read("records", RECORD_SCHEMA).select(
+        "stream", "mid", "ts", "is_new", "page_id", "last_page_id", "item", "item_type")

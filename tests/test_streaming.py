@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -61,11 +63,11 @@ def test_log_split_stream_equals_batch_after_restart(spark, sf_small, tmp_path):
     # the stream reads one folder; first two files, then a restart with the rest
     for p in (1, 2):
         spark.read.parquet(f"{source}/p{p}").write.mode("append").parquet(flat)
-    q = log_split.start_log_split(spark, flat, out, ckpt, dedupe_within="30 days", available_now=True)
+    q = log_split.start_log_split(spark, flat, out, ckpt, available_now=True)
     q.awaitTermination(300)
     for p in (3, 4):
         spark.read.parquet(f"{source}/p{p}").write.mode("append").parquet(flat)
-    q = log_split.start_log_split(spark, flat, out, ckpt, dedupe_within="30 days", available_now=True)
+    q = log_split.start_log_split(spark, flat, out, ckpt, available_now=True)
     q.awaitTermination(300)
     got = log_split.read_records(spark, out)
     want = warehouse.base_log_split(spark, sf_small)
@@ -77,6 +79,40 @@ def test_log_split_stream_equals_batch_after_restart(spark, sf_small, tmp_path):
     assert differing <= 0.01 * want.count()
 
 
+def _message(mid: str, ts_ms: int) -> str:
+    """A made-up page log."""
+    return f'{{"common": {{"mid": "{mid}", "is_new": "1"}}, "page": {{"page_id": "home"}}, "ts": {ts_ms}}}'
+
+
+def test_log_split_keeps_late_messages_and_drops_late_copies(spark, tmp_path):
+    from shopflow.streaming import log_split
+
+    start = 1_763_720_272_000
+    first = [("2025-11-21 12:00:00", _message("a", start)), ("2025-11-21 12:00:00", "no message")]
+    late = [("2025-11-21 10:00:00", _message("b", start - 7_200_000)), ("2025-11-22 12:00:00", _message("a", start)),
+            ("2025-11-22 12:00:00", _message("a", start + 86_400_000))]
+    out = str(tmp_path / "out")
+    for number, rows in enumerate((first, late, late)):
+        batch = spark.createDataFrame(rows, "ingest_ts string, value string").withColumn("ingest_ts", F.to_timestamp("ingest_ts"))
+        log_split.process_batch(batch, min(number, 1), out)
+    got = sorted((r.mid, r.is_new) for r in log_split.read_records(spark, out).collect())
+    assert got == [("a", "0"), ("a", "1"), ("b", "1")]
+
+
+def test_stopped_batch_counts_once(spark, tmp_path, monkeypatch):
+    from shopflow.streaming import commits, log_split
+
+    batch = spark.createDataFrame([(None, _message("a", 1_763_720_272_000))], "ingest_ts timestamp, value string")
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patched:
+        patched.setattr(commits.BatchStore, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            log_split.process_batch(batch, 0, out)
+    assert log_split.read_records(spark, out).count() == 0
+    log_split.process_batch(batch, 0, out)
+    assert log_split.read_records(spark, out).count() == 1
+
+
 def test_login_pairs_stream_equals_batch(spark, sf_small, tmp_path):
     from shopflow.plans import logins
     from shopflow.streaming.ordered_state import login_fail_pairs_stream
@@ -110,8 +146,7 @@ def test_cdc_stream_matches_batch_dimensions_and_facts(spark, sf_small, tmp_path
     rules = os.path.join(sf_small, "table_process.parquet")
     for p in range(1, 4):
         ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(source)
-        q = cdc_stream.start_cdc_routing(spark, source, rules, out, ckpt, dedupe_within="30 days",
-                                         available_now=True)
+        q = cdc_stream.start_cdc_routing(spark, source, rules, out, ckpt, available_now=True)
         q.awaitTermination(300)
     got = cdc_stream.current_dimensions(spark, out)
     want = warehouse.dim_tables(spark, sf_small)
