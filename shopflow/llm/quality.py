@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.text import append_columns, read_table, slices
+from shopflow.llm.text import append_columns, labelled_sample, read_table, slices
 
 WIDTH, STRIDE, FILTERS = 8, 4, 16
 #: Most rows per label to learn from, and the longest text (in characters) among them.
@@ -109,22 +109,12 @@ class ByteConvNet:
         return self
 
 
-def learn_quality(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ByteConvNet:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, label 0 or 1).
+def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> ByteConvNet:
+    """Fit on a bounded sample of the documents with a label, 1 for good and 0 for bad (see ``labelled_sample``).
 
-    At most ``rows`` documents of each label, those with the smallest hash of
-    their id, and only texts of up to ``chars`` characters, so the sample fits
-    on the driver whatever the table holds.  Rows without a label or an id are
-    not used.  Without any row the network stays as initialised.
+    Without any such document the network stays as initialised.
     """
-    usable = labelled.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()
-                             & (F.length(F.coalesce("text", F.lit(""))) <= chars))
-    sample = []
-    for label in (0, 1):
-        part = usable.filter(F.col("label") == label).select("text", "label", F.xxhash64("doc_id").alias("_order"))
-        sample += part.orderBy("_order", "text").limit(rows).collect()
-    texts = [(r.text or "").encode() for r in sample]
-    return ByteConvNet().fit(texts, np.array([r.label for r in sample], np.float32))
+    return ByteConvNet().fit(*labelled_sample(docs, labels, rows, chars))
 
 
 def score_quality(docs: DataFrame, model: ByteConvNet, column: str = "text", name: str = "score") -> DataFrame:
@@ -142,6 +132,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(docs.join(labels, "doc_id"))
+    model = learn_quality(docs, labels)
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -87,6 +87,26 @@ def append_columns(df: DataFrame, column: str, fields: dict[str, T.DataType],
     return source.mapInArrow(run, schema)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, chars: int) -> tuple[list[bytes], np.ndarray]:
+    """A bounded sample to learn from: texts in UTF-8 and their labels, 0 or 1.
+
+    Takes docs (doc_id, text) and labels (doc_id, label).  Of each label come
+    the ``rows`` documents with the smallest hash of their id among those of up
+    to ``chars`` characters.  They are chosen by id alone, and only the chosen
+    texts are read out.  Null ids, texts and other labels are not used.
+    """
+    short = docs.filter(F.length("text") <= chars).select("doc_id").distinct()
+    usable = short.join(labels.filter(F.col("label").isin(0, 1)), "doc_id").select(
+        "doc_id", F.col("label").cast("int").alias("label"), F.xxhash64("doc_id").alias("_order")).distinct()
+    chosen = [r for label in (0, 1)
+              for r in usable.filter(F.col("label") == label).orderBy("_order", "doc_id").limit(rows).collect()]
+    ids = docs.sparkSession.createDataFrame([(r.doc_id, r.label, n) for n, r in enumerate(chosen)],
+                                            "doc_id long, label int, _order long")
+    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").filter(F.length("text") <= chars).collect()
+    found.sort(key=lambda r: (r["_order"], r.text))
+    return [r.text.encode() for r in found], np.array([r.label for r in found], int)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     h = h ^ (h >> np.uint64(32))
     h *= np.uint64(0xD6E8FEB86659FD93)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.text import PUNCTUATION, append_columns, read_table, slices, word_hashes
+from shopflow.llm.text import PUNCTUATION, append_columns, labelled_sample, read_table, slices, word_hashes
 
 BUCKETS = 1 << 18
 #: Leading bytes of a word that also count by themselves, so that inflected forms share a weight.
@@ -85,24 +85,19 @@ class OrdinalRegression:
         return (1 / (1 + np.exp(-np.clip(values[:, None] - self.thresholds, -30, 30)))).sum(axis=1)
 
 
-def learn_toxicity(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> OrdinalRegression:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, label 0 or 1).
-
-    The labels only tell toxic texts from others, so a first fit with one
-    boundary orders the toxic ones, and their thirds become the grades 1 to 3
-    of the final fit.  At most ``rows`` documents of each label and ``chars``
-    characters enter; without any toxic row nothing is toxic.
-    """
-    usable = labelled.filter(F.col("label").isin(0, 1) & F.col("text").isNotNull() & F.col("doc_id").isNotNull()
-                             & (F.length("text") <= chars))
-    sample = []
-    for label in (0, 1):
-        part = usable.filter(F.col("label") == label).select("text", "label", F.xxhash64("doc_id").alias("_order"))
-        sample += part.orderBy("_order", "text").limit(rows).collect()
-    return fit_grades([r.text.encode() for r in sample], np.array([r.label for r in sample], int))
+def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
+                   chars: int = SAMPLE_CHARS) -> OrdinalRegression:
+    """Fit on a bounded sample of the documents labelled toxic (1) or not (0) (see ``labelled_sample``)."""
+    return fit_grades(*labelled_sample(docs, labels, rows, chars))
 
 
 def fit_grades(texts: list[bytes], toxic: np.ndarray) -> OrdinalRegression:
+    """Fit grades although the labels only tell toxic texts from others.
+
+    A first fit with one boundary orders the toxic texts, and their thirds
+    become the grades 1 to 3 of the final fit.  Without any toxic text nothing
+    is toxic.
+    """
     model = OrdinalRegression()
     if not toxic.any():
         model.thresholds = np.full(1, 30.0)
@@ -126,4 +121,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected severity of every document, 0 (harmless) to 3, and whether it counts as toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return grade_toxicity(docs, learn_toxicity(docs.join(labels, "doc_id"))).select("doc_id", "severity", "toxic")
+    return grade_toxicity(docs, learn_toxicity(docs, labels)).select("doc_id", "severity", "toxic")

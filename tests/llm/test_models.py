@@ -43,20 +43,20 @@ def test_language_on_held_out_documents(spark, data_dir):
 
 def test_toxicity_on_labelled_documents(spark, data_dir):
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    docs = read_table(spark, data_dir, "documents").join(labels, "doc_id")
+    docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
-    model = toxicity.learn_toxicity(docs.filter(~held_out))
-    found = toxicity.grade_toxicity(docs.filter(held_out), model).collect()
+    model = toxicity.learn_toxicity(docs.filter(~held_out), labels)
+    found = toxicity.grade_toxicity(docs.filter(held_out).join(labels, "doc_id"), model).collect()
     assert np.mean([r.toxic == (r.label == 1) for r in found]) > 0.9
     assert len(model.thresholds) == 3 and (np.diff(model.thresholds) >= 0).all()
 
 
 def test_models_take_odd_rows(spark):
     docs = odd_rows(spark)
-    nothing = docs.limit(0).withColumns({"label": F.lit(1), "lang": F.lit("en")})
-    scored = quality.score_quality(docs, quality.learn_quality(nothing)).collect()
+    nothing = spark.createDataFrame([], "doc_id long, label int")
+    scored = quality.score_quality(docs, quality.learn_quality(docs, nothing)).collect()
     assert len(scored) == len(ODD) and all(0 <= r.score <= 1 for r in scored)
-    graded = toxicity.grade_toxicity(docs, toxicity.learn_toxicity(nothing)).collect()
+    graded = toxicity.grade_toxicity(docs, toxicity.learn_toxicity(docs, nothing)).collect()
     assert not any(r.toxic for r in graded)
     told = language.identify_languages(docs, language.CodeClassifier(["de", "en"])).collect()
     assert {r.doc_id for r in told if r.lang_pred == language.UNDETERMINED} == {1, 2, 3, 4}
