@@ -57,15 +57,14 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words, which are those of a lower-case core and its closing punctuation."""
-        if len(self.known) + 2 * len(words) > REMEMBERED:
-            self.known.clear()
         known, parts = self.known, {}
         for word in words:
             core = word.rstrip(_CLOSING)
             if not core or not core[-1].lower().isalpha():
                 core = word
             parts[word] = (core.lower() if core.isascii() else core, word[len(core):])
-        new = {part for pair in parts.values() for part in pair} - known.keys() - {""}
+        known[""] = b""
+        new = {part for pair in parts.values() for part in pair}.difference(known)
         plain = [w for w in new if _MARK not in w]
         if plain and len(self.mark) == 4:
             ids = self.tokenizer.encode_batch_fast([f" {_MARK} ".join(plain)], add_special_tokens=False)[0].ids
@@ -75,25 +74,24 @@ class WordTokenizer:
             for word, stop in zip(plain, [*stops.tolist(), len(raw)]):
                 known[word] = raw[start:stop]
                 start = stop + 4
-        for word in new - known.keys():
+        for word in new.difference(known):
             known[word] = self._whole(word)
-        known[""] = b""
         for word, (core, closing) in parts.items():
             known[word] = known[core] + known[closing]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; texts share one round of unknown words."""
-        find = self.known.get
         split = [None if any(s in t for s in self.special) or any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split()
                  for t in texts]
-        found = [None if words is None else list(map(find, words)) for words in split]
-        new = {w for words, ids in zip(split, found) if ids and None in ids for w, x in zip(words, ids) if x is None}
+        words = set().union(*filter(None, split))
+        new = words.difference(self.known)
+        if len(self.known) + 2 * len(new) > REMEMBERED:
+            self.known.clear()
+            new = words
         if new:
             self._learn(new)
-            known = self.known
-            found = [[known[w] if x is None else x for w, x in zip(words, ids)] if ids and None in ids else ids
-                     for words, ids in zip(split, found)]
-        return [self._whole(text) if ids is None else b"".join(ids) for text, ids in zip(texts, found)]
+        find = self.known.__getitem__
+        return [self._whole(text) if row is None else b"".join(map(find, row)) for text, row in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)
