@@ -66,19 +66,22 @@ def enrich(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
 
 def filter_by_control(events: DataFrame, control: DataFrame, value_col: str, time_col: str,
-                      initial: str = "", bucket_s: float = 60.0) -> DataFrame:
+                      initial: str = "", bucket_s: float = 60.0, tie_col: str | None = None) -> DataFrame:
     """Keep events whose ``value_col`` equals the latest control value sent before them.
 
     An as-of semi-join on one global control stream: the latest control
     value before each event is a running maximum of ``(time, value)`` over the
     merged timeline, computed with the bucketed running aggregate, so neither
     stream is gathered into one task.  Before any control value arrives the
-    current value is ``initial``.  Both inputs need ``value_col`` and a
+    current value is ``initial``; after a null control value nothing passes.
+    Of control values sent at one time the one with the largest ``tie_col``
+    (of ``control``; without it, the largest value) counts.  Both inputs need ``value_col`` and a
     timestamp ``time_col``; control rows at the same time as an event do not
     yet apply to it.
     """
-    ev = events.withColumn("_ctl", F.lit(None).cast("struct<t:bigint,v:string>"))
-    ctl_rows = control.select(F.col(time_col), F.struct(F.unix_micros(time_col).alias("t"),
+    ev = events.withColumn("_ctl", F.lit(None).cast("struct<t:bigint,tie:bigint,v:string>"))
+    tie = F.col(tie_col) if tie_col else F.lit(0)
+    ctl_rows = control.select(F.col(time_col), F.struct(F.unix_micros(time_col).alias("t"), tie.cast("long").alias("tie"),
                                                         F.col(value_col).cast("string").alias("v")).alias("_ctl"))
     for c in events.columns:
         if c != time_col:
@@ -89,7 +92,7 @@ def filter_by_control(events: DataFrame, control: DataFrame, value_col: str, tim
     width = int(bucket_s * 1_000_000)
     latest = prefix_aggregate(merged, [], "_t", F.floor(F.col("_t") / width).cast("long"),
                               {"_latest": ("max", F.col("_ctl"))}, strict=True)
-    current = F.coalesce(F.col("_latest.v"), F.lit(initial))
+    current = F.when(F.col("_latest").isNull(), F.lit(initial)).otherwise(F.col("_latest.v"))
     return (latest.filter(F.col("_is_event") & (F.col(value_col).cast("string") == current))
                   .select(*events.columns))
 
@@ -104,16 +107,3 @@ def merge_wide_rows(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
     cols = [F.coalesce(F.col(c), F.col(f"_b_{c}")).alias(c) if c in b.columns and c != key else F.col(c)
             for c in a.columns]
     return j.select(*cols)
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """The row with the largest ``order_cols`` per key (an aggregation, no global sort)."""
-    payload = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*payload), F.struct(*order_cols)).alias("_r"))
-              .select(*keys, "_r.*"))
-
-
-def history_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Many-to-many inner equi-join over all history (copies multiply pairs)."""
-    return left.join(right, keys, "inner")

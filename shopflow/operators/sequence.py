@@ -117,7 +117,7 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Column,
                      measures: dict[str, tuple[str, Column]], strict: bool = False,
-                     cut: bool = False) -> DataFrame:
+                     cut: bool = False, spread: int = 3600) -> DataFrame:
     """Running aggregates per key over a numeric ``order_col``.
 
     ``measures`` maps an output name to ``(kind, column)`` with kind ``sum``,
@@ -125,6 +125,10 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Col
     frame).  With ``strict=True`` a row sees only rows strictly before it.
     ``bucket`` must never decrease as ``order_col`` grows.  With ``cut`` the
     input is materialised first (see ``neighbours``).
+
+    Without keys one task would scan the totals of all buckets; they are
+    summed up again over ``spread`` buckets each, so that task sees one row for
+    each of those (0: no second level).
     """
     if cut:
         df = materialize(df)
@@ -133,9 +137,15 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order_col: str, bucket: Col
 
     totals = d.groupBy(*kc, "_b").agg(
         *[_AGG[kind](f"_v_{name}").alias(f"_t_{name}") for name, (kind, _) in measures.items()])
-    before = Window.partitionBy(*kc).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*kc, "_b", *[
-        _AGG[kind](f"_t_{name}").over(before).alias(f"_o_{name}") for name, (kind, _) in measures.items()])
+    if keys or not spread:
+        before = Window.partitionBy(*kc).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(*kc, "_b", *[
+            _AGG[kind](f"_t_{name}").over(before).alias(f"_o_{name}") for name, (kind, _) in measures.items()])
+    else:
+        offsets = prefix_aggregate(
+            totals.withColumnRenamed("_b", "_at"), [], "_at", F.floor(F.col("_at") / spread).cast("long"),
+            {f"_o_{name}": (kind, F.col(f"_t_{name}")) for name, (kind, _) in measures.items()}, strict=True, spread=0,
+        ).select(F.col("_at").alias("_b"), *[f"_o_{name}" for name in measures])
 
     end = -1 if strict else 0
     within = (Window.partitionBy(*kc, "_b").orderBy(F.col(order_col))

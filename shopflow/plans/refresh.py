@@ -55,12 +55,12 @@ class Warehouse:
             raise LookupError(f"table {name} has not been written yet")
         return self.spark.read.parquet(f"{self.out_dir}/{name}/{attempt}")
 
-    def ensure(self, name: str, build: Callable[[], DataFrame]) -> None:
-        """Write ``name`` unless an earlier run already committed it."""
+    def ensure(self, name: str, build: Callable[[], DataFrame], by: tuple[str, ...] = ()) -> None:
+        """Write ``name``, in a folder per value of ``by``, unless an earlier run already committed it."""
         if self.committed_attempt(name) is not None:
             return
         attempt = f"attempt-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").parquet(f"{self.out_dir}/{name}/{attempt}")
+        build().write.mode("errorifexists").partitionBy(*by).parquet(f"{self.out_dir}/{name}/{attempt}")
         (self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
              .write.mode("errorifexists").json(self._marker(name)))
         self.computed.append(name)
@@ -128,3 +128,44 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full refresh into a new folder under the shared checkpoint folder; report table sizes."""
     out_dir = subfolder(spark, f"warehouse-refresh/run-{uuid.uuid4().hex}")
     return table_sizes(refresh_warehouse(spark, data_dir, out_dir))
+
+
+#: The shop's daily figures: the statistics table, its column, the figure and its type.
+DAILY_FIGURES = [
+    ("visitor_stats", "pv_ct", "pv_ct", "bigint"), ("visitor_stats", "uv_ct", "uv_ct", "bigint"),
+    ("visitor_stats", "sv_ct", "sv_ct", "bigint"), ("visitor_stats", "uj_ct", "uj_ct", "bigint"),
+    ("visitor_stats", "dur_sum", "dur_sum", "bigint"), ("province_stats", "order_count", "order_ct", "bigint"),
+    ("province_stats", "order_amount", "order_amount", wh.MONEY), ("product_stats", "cart_ct", "cart_ct", "bigint"),
+    ("product_stats", "payment_amount", "payment_amount", wh.MONEY),
+    ("product_stats", "refund_amount", "refund_amount", wh.MONEY), ("keyword_stats", "ct", "keyword_ct", "bigint"),
+]
+
+
+def daily_figures(w: Warehouse) -> DataFrame:
+    """One row per day from the four stored statistics tables; what a day lacks counts as 0."""
+    parts = []
+    for table in dict.fromkeys(t for t, *_ in DAILY_FIGURES):
+        sums = [F.sum(column).alias(figure) for t, column, figure, _ in DAILY_FIGURES if t == table]
+        parts.append(w.table(f"summary/{table}").groupBy(F.to_date("stt").alias("day")).agg(*sums))
+    days = parts[0]
+    for part in parts[1:]:
+        days = days.unionByName(part, allowMissingColumns=True)
+    return days.groupBy("day").agg(*[F.coalesce(F.sum(figure), F.lit(0)).cast(kind).alias(figure)
+                                     for _, _, figure, kind in DAILY_FIGURES])
+
+
+def daily_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the statistics tables into a new warehouse folder and answer the daily figures from them."""
+    return daily_figures(refresh_warehouse(spark, data_dir, subfolder(spark, f"daily-board-{uuid.uuid4()}")))
+
+
+DAILY_BOARD_SQL = f"""
+WITH v AS ({wh.VISITOR_STATS_SQL}), o AS ({wh.PROVINCE_STATS_SQL}), p AS ({wh.PRODUCT_STATS_SQL}),
+k AS ({wh.KEYWORD_STATS_SQL}),
+u AS (SELECT * FROM v UNION ALL BY NAME SELECT stt, order_count, order_amount FROM o
+      UNION ALL BY NAME SELECT stt, cart_ct, payment_amount, refund_amount FROM p
+      UNION ALL BY NAME SELECT stt, ct FROM k)
+SELECT CAST(CAST(stt AS TIMESTAMP) AS DATE) AS day,
+       {", ".join(f"coalesce(sum({column}), 0) AS {figure}" for _, column, figure, _ in DAILY_FIGURES)}
+FROM u GROUP BY 1
+"""

@@ -17,14 +17,18 @@ the lineage) and resumes from the layers already written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import age_years, format_time, micros, parse_time
-from shopflow.operators.joins import enrich, interval_join
+from shopflow.operators.joins import enrich, interval_join, merge_wide_rows
 from shopflow.operators.sequence import neighbours, time_bucket
 from shopflow.operators.windows import tumbling
-from shopflow.session import materialize, use_utc
+from shopflow.session import materialize, subfolder, use_utc
 from shopflow.sources.app_log import clean_messages, is_entry_page
 from shopflow.sources.cdc import (cdc_normalize as normalize_feed, current_table, dimension_rows, field,
                                   load_rules, route, snapshot)
@@ -127,54 +131,59 @@ def user_jump_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return bounces(app_messages(spark, data_dir).filter(F.col("kind") == "page"))
 
 
-def _facts(changes: DataFrame, table: str) -> DataFrame:
+def inserted(changes: DataFrame, table: str) -> DataFrame:
     return changes.filter((F.col("table") == table) & (F.col("type") == "insert"))
 
 
-def _money(name: str) -> F.Column:
+def money_field(name: str) -> F.Column:
     return field(name).try_cast(MONEY)
 
 
-def _long(name: str) -> F.Column:
+def long_field(name: str) -> F.Column:
     return field(name).try_cast("bigint")
 
 
-def _dims(changes: DataFrame) -> dict[str, DataFrame]:
-    """Current dimension rows, typed."""
-    user = current_table(changes, "user_info").select(
+def _dims(current: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Current dimension rows, typed; ``current`` gives the rows (id, data) of a source table."""
+    user = current("user_info").select(
         "id", field("gender").alias("gender"),
         F.to_date(F.try_to_timestamp(field("birthday"), F.lit("yyyy-MM-dd"))).alias("birthday"))
-    province = current_table(changes, "base_province").select(
+    province = current("base_province").select(
         "id", field("name").alias("name"), field("area_code").alias("area_code"),
         field("iso_code").alias("iso_code"), field("iso_3166_2").alias("iso_3166_2"))
-    sku = current_table(changes, "sku_info").select(
-        "id", F.lit(True).alias("hit"), field("sku_name").alias("sku_name"), _money("price").alias("price"),
-        _long("spu_id").alias("spu_id"), _long("tm_id").alias("tm_id"), _long("category3_id").alias("category3_id"))
-    spu = current_table(changes, "spu_info").select("id", field("spu_name").alias("spu_name"))
-    category = current_table(changes, "base_category3").select("id", field("name").alias("name"))
-    trademark = current_table(changes, "base_trademark").select("id", field("tm_name").alias("tm_name"))
+    sku = current("sku_info").select(
+        "id", F.lit(True).alias("hit"), field("sku_name").alias("sku_name"), money_field("price").alias("price"),
+        long_field("spu_id").alias("spu_id"), long_field("tm_id").alias("tm_id"), long_field("category3_id").alias("category3_id"))
+    spu = current("spu_info").select("id", field("spu_name").alias("spu_name"))
+    category = current("base_category3").select("id", field("name").alias("name"))
+    trademark = current("base_trademark").select("id", field("tm_name").alias("tm_name"))
     return {"user": user, "province": province, "sku": sku, "spu": spu, "category": category,
             "trademark": trademark}
 
 
-def wide_order_lines(changes: DataFrame, within_s: int = 5) -> DataFrame:
-    """Order lines joined to their order (line time within ``within_s`` of the order) plus dimensions."""
-    orders = _facts(changes, "order_info").select(
-        _long("id").alias("order_id"), _long("user_id").alias("user_id"),
-        _long("province_id").alias("province_id"), field("order_status").alias("order_status"),
-        _money("total_amount").alias("total_amount"), _money("original_total_amount").alias("original_total_amount"),
-        _money("activity_reduce_amount").alias("activity_reduce_amount"),
-        _money("coupon_reduce_amount").alias("coupon_reduce_amount"), _money("feight_fee").alias("feight_fee"),
+def wide_order_lines(changes: DataFrame, within_s: int = 5,
+                     dimensions: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """Order lines joined to their order (line time within ``within_s`` of the order) plus dimensions.
+
+    ``dimensions`` gives the rows (id, data) of a maintained dimension by its
+    source table; without it they are rebuilt from ``changes``.
+    """
+    orders = inserted(changes, "order_info").select(
+        long_field("id").alias("order_id"), long_field("user_id").alias("user_id"),
+        long_field("province_id").alias("province_id"), field("order_status").alias("order_status"),
+        money_field("total_amount").alias("total_amount"), money_field("original_total_amount").alias("original_total_amount"),
+        money_field("activity_reduce_amount").alias("activity_reduce_amount"),
+        money_field("coupon_reduce_amount").alias("coupon_reduce_amount"), money_field("feight_fee").alias("feight_fee"),
         parse_time(field("create_time")).alias("create_time"))
-    lines = _facts(changes, "order_detail").select(
-        _long("id").alias("detail_id"), _long("order_id").alias("order_id"), _long("sku_id").alias("sku_id"),
-        field("sku_name").alias("line_sku_name"), _long("sku_num").alias("sku_num"),
-        _money("order_price").alias("order_price"), _money("split_total_amount").alias("split_total_amount"),
-        _money("split_activity_amount").alias("split_activity_amount"),
-        _money("split_coupon_amount").alias("split_coupon_amount"),
+    lines = inserted(changes, "order_detail").select(
+        long_field("id").alias("detail_id"), long_field("order_id").alias("order_id"), long_field("sku_id").alias("sku_id"),
+        field("sku_name").alias("line_sku_name"), long_field("sku_num").alias("sku_num"),
+        money_field("order_price").alias("order_price"), money_field("split_total_amount").alias("split_total_amount"),
+        money_field("split_activity_amount").alias("split_activity_amount"),
+        money_field("split_coupon_amount").alias("split_coupon_amount"),
         parse_time(field("create_time")).alias("line_time"))
     joined = interval_join(orders, lines, ["order_id"], "create_time", "line_time", -within_s, within_s)
-    d = _dims(changes)
+    d = _dims(dimensions or partial(current_table, changes))
     w = enrich(joined, d["user"], "user_id", "id", {"user_gender": "gender", "_birthday": "birthday"})
     w = enrich(w, d["province"], "province_id", "id", {
         "province_name": "name", "province_area_code": "area_code", "province_iso_code": "iso_code",
@@ -195,10 +204,15 @@ def wide_order_lines(changes: DataFrame, within_s: int = 5) -> DataFrame:
 
 
 def parsed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised change feed, materialised once: the wide tables read it for
-    facts and for six dimensions, and would otherwise parse the raw JSON in
-    every one of those branches."""
-    return materialize(normalize_feed(spark, data_dir))
+    """The normalised change feed, parsed once and written by source table.
+
+    The wide tables read it for facts and for six dimensions; each branch scans
+    only the folder of its own table, and only the columns it needs.
+    """
+    changes = normalize_feed(spark, data_dir)
+    path = subfolder(spark, f"changes-{uuid4()}")
+    changes.write.partitionBy("table").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
 
 
 def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +223,9 @@ def order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_payments(changes: DataFrame, wide: DataFrame, within_s: int = 1800) -> DataFrame:
     """Payments joined to the wide lines of their order created up to ``within_s`` before the callback."""
-    payments = _facts(changes, "payment_info").select(
-        _long("id").alias("payment_id"), _long("order_id").alias("order_id"), _long("user_id").alias("user_id"),
-        _money("total_amount").alias("total_amount"), field("payment_type").alias("payment_type"),
+    payments = inserted(changes, "payment_info").select(
+        long_field("id").alias("payment_id"), long_field("order_id").alias("order_id"), long_field("user_id").alias("user_id"),
+        money_field("total_amount").alias("total_amount"), field("payment_type").alias("payment_type"),
         field("subject").alias("subject"), parse_time(field("create_time")).alias("payment_create_time"),
         parse_time(field("callback_time")).alias("callback_time"))
     lines = wide.select("order_id", "detail_id", F.col("create_time").alias("order_create_time"), "sku_id",
@@ -309,11 +323,11 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
                    .withColumn("t", parse_time(field("create_time"))))
     is_table = {t: F.col("table") == t for t in tables}
     activity = part(
-        acts, "t", _long("sku_id"),
+        acts, "t", long_field("sku_id"),
         favor_ct=F.count(F.when(is_table["favor_info"], 1)),
         cart_ct=F.count(F.when(is_table["cart_info"], 1)),
-        refund_amount=F.sum(F.when(is_table["order_refund_info"], _money("refund_amount"))),
-        refund_order_ct=F.count_distinct(F.when(is_table["order_refund_info"], _long("order_id"))),
+        refund_amount=F.sum(F.when(is_table["order_refund_info"], money_field("refund_amount"))),
+        refund_order_ct=F.count_distinct(F.when(is_table["order_refund_info"], long_field("order_id"))),
         comment_ct=F.count(F.when(is_table["comment_info"], 1)),
         good_comment_ct=F.count(F.when(is_table["comment_info"] & (field("appraise") == GOOD_APPRAISE), 1)))
     ordered = part(wide, "create_time", F.col("sku_id"), order_sku_num=F.sum("sku_num"),
@@ -328,7 +342,7 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
     summed = u.groupBy("stt", "edt", "sku_id").agg(
         *[F.coalesce(F.sum(m), zmoney if m in money else zero).cast(MONEY if m in money else "long").alias(m)
           for m in PRODUCT_MEASURES])
-    d = _dims(changes)
+    d = _dims(partial(current_table, changes))
     s = enrich(summed, d["sku"], "sku_id", "id", {"sku_name": "sku_name", "sku_price": "price", "spu_id": "spu_id",
                                                   "tm_id": "tm_id", "category3_id": "category3_id"})
     s = enrich(s, d["spu"], "spu_id", "id", {"spu_name": "spu_name"})
@@ -342,7 +356,7 @@ def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU activity every ten seconds, with product names."""
     use_utc(spark)
     changes = parsed_changes(spark, data_dir)
-    wide = wide_order_lines(changes)
+    wide = materialize(wide_order_lines(changes))
     return product_statistics(app_messages(spark, data_dir), changes, wide, wide_payments(changes, wide))
 
 
@@ -520,7 +534,7 @@ l AS (SELECT *, row_number() OVER (PARTITION BY "table", id ORDER BY pos DESC) A
 SELECT "table", id, data, type, pos, ts FROM l WHERE rn = 1 AND type <> 'delete'
 """
 
-_ROUTED_SQL = _CHANGES_SQL + """,
+ROUTED_SQL = _CHANGES_SQL + """,
 rules AS (SELECT DISTINCT * FROM table_process WHERE sink_type IN ('kafka', 'hbase')),
 routed AS (SELECT r.sink_type, r.sink_table, c."table", c.type, c.pos, c.ts,
                   map_from_entries(list_filter(map_entries(c.data),
@@ -529,11 +543,11 @@ routed AS (SELECT r.sink_type, r.sink_table, c."table", c.type, c.pos, c.ts,
            FROM changes c JOIN rules r ON c."table" = r.source_table AND c.type = r.operate_type)
 """
 
-CDC_ROUTE_SQL = _ROUTED_SQL + """
+CDC_ROUTE_SQL = ROUTED_SQL + """
 SELECT sink_type, sink_table, "table", type, pos, ts, data FROM routed
 """
 
-DIM_TABLES_SQL = _ROUTED_SQL + """,
+DIM_TABLES_SQL = ROUTED_SQL + """,
 k AS (SELECT *, data[sink_pk] AS pk FROM routed WHERE sink_type = 'hbase'),
 l AS (SELECT *, row_number() OVER (PARTITION BY sink_table, pk ORDER BY pos DESC) AS rn FROM k WHERE pk IS NOT NULL)
 SELECT sink_table, pk, data, pos FROM l WHERE rn = 1 AND type <> 'delete'
@@ -602,13 +616,13 @@ pwide AS (
   FROM pay p JOIN wide w ON w.order_id = p.order_id
        AND epoch_us(w.create_time) - epoch_us(p.callback_time) BETWEEN -1800000000 AND 0)
 """
-_WIDE_SQL = "WITH " + _WIDE_CTES
+WIDE_SQL = "WITH " + _WIDE_CTES
 
-ORDER_WIDE_SQL = _WIDE_SQL + "SELECT * FROM wide"
+ORDER_WIDE_SQL = WIDE_SQL + "SELECT * FROM wide"
 
-PAYMENT_WIDE_SQL = _WIDE_SQL + "SELECT * FROM pwide"
+PAYMENT_WIDE_SQL = WIDE_SQL + "SELECT * FROM pwide"
 
-PROVINCE_STATS_SQL = _WIDE_SQL + """
+PROVINCE_STATS_SQL = WIDE_SQL + """
 SELECT strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS stt,
        strftime(make_timestamp((s + 10) * 1000000), '%Y-%m-%d %H:%M:%S') AS edt,
        province_id, max(province_name) AS province_name, max(province_area_code) AS area_code,
@@ -697,3 +711,18 @@ def db_binlog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     from shopflow.sources.cdc import quarantined_changes
     return quarantined_changes(spark, data_dir)
+
+
+def merged_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial wide order lines with their missing fields filled from a second delivery of the same line."""
+    return merge_wide_rows(load_table(spark, data_dir, "order_wide_part"),
+                           load_table(spark, data_dir, "order_wide_fill"), "detail_id")
+
+
+_MERGED_FIELDS = ["order_id", "user_id", "order_status", "create_time", "total_amount", "original_total_amount",
+                  "activity_reduce_amount", "coupon_reduce_amount", "feight_fee", "sku_id", "sku_name", "sku_num",
+                  "order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount"]
+MERGED_ORDER_LINES_SQL = f"""
+SELECT p.detail_id, {", ".join(f"coalesce(p.{c}, f.{c}) AS {c}" for c in _MERGED_FIELDS)}
+FROM order_wide_part p LEFT JOIN order_wide_fill f ON f.detail_id = p.detail_id
+"""

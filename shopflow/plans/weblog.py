@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, floor_div, micros
-from shopflow.operators.joins import filter_by_control as as_of_filter
+from shopflow.operators.joins import filter_by_control
 from shopflow.operators.ranking import rank_in_window
 from shopflow.operators.windows import pane_width, sliding_count
 from shopflow.plans.sensors import arrival_watermark
@@ -96,10 +96,14 @@ def too_late_requests(spark: SparkSession, data_dir: str, size_s: int = 600, sli
     return reqs.filter(F.col("skip") >= F.lit(size_s // slide_s)).select("ingest_ts", "line", "ts", "url")
 
 
-def filter_by_control(events: DataFrame, control: DataFrame, value_col: str = "url",
-                      time_col: str = "ingest_ts", initial: str = "") -> DataFrame:
-    """Requests whose URL equals the latest URL sent on a control stream before them."""
-    return as_of_filter(events, control, value_col, time_col, initial)
+def watched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests for the URL that operators had last asked to watch when the request was made.
+
+    A null URL in ``url_control`` ends the watch until the next one is sent.
+    """
+    events = parse_access_log(spark, data_dir).filter(F.col("valid")).select("ingest_ts", "ip", "ts", "method", "url")
+    control = load_table(spark, data_dir, "url_control").select("control_id", F.timestamp_seconds("ts").alias("ts"), "url")
+    return filter_by_control(events, control, "url", "ts", tie_col="control_id")
 
 
 # Plain SQL statements of the same results (standard SQL, run by DuckDB in the tests).
@@ -129,6 +133,13 @@ r AS (SELECT *, row_number() OVER (PARTITION BY e ORDER BY cnt DESC, url) AS rn
 SELECT make_timestamp(e) AS window_end, url, cnt, CAST(rn AS INTEGER) AS row_num FROM r WHERE rn <= 3
 """
 
+WATCHED_REQUESTS_SQL = _PARSED_SQL + """
+SELECT ingest_ts, p[1] AS ip, t AS ts, p[6] AS method, p[7] AS url FROM v
+WHERE ok AND p[7] = CASE WHEN epoch(t) <= (SELECT min(ts) FROM url_control) THEN ''
+                         ELSE (SELECT c.url FROM url_control c WHERE c.ts < epoch(t)
+                               ORDER BY c.ts DESC, c.control_id DESC LIMIT 1) END
+"""
+
 ACCESS_LOG_REJECTS_SQL = f"""
 SELECT ingest_ts, line FROM ({PARSE_ACCESS_LOG_SQL}) WHERE NOT valid
 """

@@ -81,6 +81,9 @@ def write_documents(df: DataFrame, index: str, id_col: str, client_factory: Call
                 batch = []
         if batch:
             yield from _send(client, index, batch)
+        close = getattr(client, "close", None)
+        if close:
+            close()
 
     rejected = docs.rdd.mapPartitions(write_partition)
     if rejects_path:

@@ -80,6 +80,7 @@ TABLE_SCHEMAS = {
     "db_binlog": "ingest_ts TIMESTAMP, value STRING",
     "table_process": ("source_table STRING, operate_type STRING, sink_type STRING, sink_table STRING, "
                       "sink_columns STRING, sink_pk STRING, sink_extend STRING"),
+    "url_control": "control_id BIGINT, ts BIGINT, url STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }
 

@@ -62,7 +62,9 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int, keep_s
 
 
 def start_hot_pages(spark: SparkSession, source: str, out_root: str, checkpoint: str, n: int = 3,
-                    available_now: bool = False, files_per_trigger: int | None = None) -> StreamingQuery:
+                    available_now: bool = False,
+                    files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the ranking and the output of unparseable lines; both queries are returned, in this order."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -75,8 +77,7 @@ def start_hot_pages(spark: SparkSession, source: str, out_root: str, checkpoint:
               .option("checkpointLocation", f"{checkpoint}/counts"))
     if available_now:
         rejects, counts = rejects.trigger(availableNow=True), counts.trigger(availableNow=True)
-    rejects.start()
-    return counts.start()
+    return counts.start(), rejects.start()
 
 
 def latest_rankings(spark: SparkSession, out_root: str) -> DataFrame:

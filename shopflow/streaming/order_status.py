@@ -4,8 +4,8 @@ Per order the state keeps the earliest create and earliest pay time seen.
 An order is reported once the event-time watermark passes its decision time:
 ``create + within + grace`` when a create was seen, else ``pay + grace``.
 Waiting the grace period past the deadline lets late payments and creates
-still count.  A pay that arrives after its order was reported as timed out
-is reported on its own as having no create.
+still count.  Each order is reported once: what arrives after its report
+changes nothing.
 """
 
 from __future__ import annotations
@@ -43,26 +43,22 @@ def order_status_stream(events: DataFrame, within_s: int = 900, grace_s: int = 6
         if state.exists:
             c, p, reported = state.get
         out = []
+        if reported:
+            return
         if not state.hasTimedOut:
             for pdf in batches:
                 creates = pdf.loc[pdf.event_type == "create", "ts"]
                 pays = pdf.loc[pdf.event_type == "pay", "ts"]
-                if reported:
-                    if len(pays) and p is None:
-                        p = int(pays.min())
-                        out.append((key[0], "payed but not found created log"))
-                    continue
                 if len(creates):
                     c = int(creates.min()) if c is None else min(c, int(creates.min()))
                 if len(pays):
                     p = int(pays.min()) if p is None else min(p, int(pays.min()))
-        if not reported:
-            decision = (c + within_s + grace_s) if c is not None else (p + grace_s)
-            if state.getCurrentWatermarkMs() > decision * 1000:
-                out.append((key[0], classify(c, p, within_s)))
-                reported = True
-            else:
-                state.setTimeoutTimestamp(decision * 1000 + 1)
+        decision = (c + within_s + grace_s) if c is not None else (p + grace_s)
+        if state.getCurrentWatermarkMs() > decision * 1000:
+            out.append((key[0], classify(c, p, within_s)))
+            reported = True
+        else:
+            state.setTimeoutTimestamp(decision * 1000 + 1)
         state.update((c, p, reported))
         if out:
             yield pd.DataFrame(out, columns=["order_id", "result_state"])

@@ -223,8 +223,8 @@ def test_hot_pages_stream_final_rankings_equal_batch(spark, sf_small, tmp_path):
     for p in range(1, 4):
         ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(source)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    q = stream_hot_pages.start_hot_pages(spark, source, out, ckpt, available_now=True, files_per_trigger=1)
-    q.awaitTermination(300)
+    for q in stream_hot_pages.start_hot_pages(spark, source, out, ckpt, available_now=True, files_per_trigger=1):
+        assert q.awaitTermination(300)
     got = stream_hot_pages.latest_rankings(spark, out)
     want = weblog.hot_pages(spark, data)
     assert got.count() == want.count() > 0
