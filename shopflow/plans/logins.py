@@ -9,17 +9,19 @@ processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import event_time
-from shopflow.operators.sequence import neighbours, prefix_aggregate
-from shopflow.session import use_utc
+from shopflow.operators.sequence import neighbours
+from shopflow.session import materialize, use_utc
 from shopflow.sources.tables import load_table
 
 ATTEMPT_ORDER = ["ts", "login_state", "ip"]
 # Width (seconds) of the buckets that split one user's history.
 USER_BUCKET_S = 3600
+# Width (seconds) of the buckets in which failure periods are scanned.
+PERIOD_BUCKET_S = 1200
 
 
 def attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,58 +72,69 @@ def login_fail_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return _triples(spark, data_dir, None)
 
 
+def _scan_periods(seconds: str, opened: Column, within_s: int) -> Column:
+    """The start of the period that each of a bucket's seconds belongs to (null outside any), in order.
+
+    ``opened`` is the start of a period carried into the bucket, or null; the
+    result's ``open`` is that of the period left open at the end.
+    """
+    def step(acc, x):
+        inside = acc["open"].isNotNull() & (x["ts"] <= acc["open"] + F.lit(within_s))
+        start = F.when(inside, acc["open"]).when(x["fails"] > 0, x["ts"])
+        return F.struct(F.when(~x["success"], start).alias("open"),
+                        F.concat(acc["starts"], F.array(start)).alias("starts"))
+
+    return F.aggregate(seconds, F.struct(opened.alias("open"), F.array().cast("array<bigint>").alias("starts")), step)
+
+
+def _chain_cases(buckets: str, within_s: int) -> Column:
+    """For each of a user's buckets, the case of ``login_fail_bursts`` that holds on entering it."""
+    def step(acc, x):
+        age = x["bucket"] * F.lit(PERIOD_BUCKET_S) - acc["open"]
+        case = F.when(age <= within_s, age).otherwise(0).cast("int")
+        entered = F.struct(x["bucket"].alias("bucket"), case.alias("case"))
+        return F.struct(F.get(x["ends"], case).alias("open"), F.concat(acc["entered"], F.array(entered)).alias("entered"))
+
+    start = F.struct(F.lit(None).cast("long").alias("open"),
+                     F.array().cast("array<struct<bucket:bigint,case:int>>").alias("entered"))
+    return F.aggregate(buckets, start, step, lambda acc: acc["entered"])
+
+
 def login_fail_bursts(spark: SparkSession, data_dir: str, within_s: int = 2, min_fails: int = 2) -> DataFrame:
     """Periods opened by a failure: ``min_fails`` failures and no success before they end.
 
-    A success always leaves nothing open (it cancels an open period, and
-    outside one it does nothing), and so does a pause longer than
-    ``within_s``.  The scan therefore splits into *runs* of failures with no
-    success and no long pause between them; periods are independent across
-    runs.  Inside a run the periods form a greedy chain (the next one opens at
-    the first failure after the previous end), folded over the run's sorted
-    failure times.
+    Attempts are first reduced to one row per user and second, so a flood of
+    them costs no more than the seconds it lasts.  These are scanned in buckets
+    of time.  A period that reaches into a bucket began at most ``within_s``
+    seconds before it, so every bucket is scanned once for each of these few
+    cases (case 0: no such period); per user only their outcomes are chained
+    from bucket to bucket, which tells the case that holds.
     """
     use_utc(spark)
-    a = attempts(spark, data_dir)
-    p = neighbours(a, ["user_id"], ATTEMPT_ORDER, _bucket(), ["login_state", "ts"], n=1)
-    after_fail = (F.col("prev1_login_state") == "fail") & (F.col("ts") - F.col("prev1_ts") <= within_s)
-    # Failures, plus a success that may cancel the period of the failure just before it.
-    members = (p.filter((F.col("login_state") == "fail") | after_fail)
-                .withColumn("g", (F.col("login_state") != "fail").cast("int"))
-                .withColumn("head", F.when((F.col("g") == 0) & (F.col("prev1_login_state").isNull()
-                                                               | (F.col("prev1_login_state") != "fail")
-                                                               | (F.col("ts") - F.col("prev1_ts") > within_s)),
-                                           F.col("ts"))))
-    # Run id: the time of the run's first failure (largest head time so far).
-    members = prefix_aggregate(members, ["user_id"], "ts", _bucket(), {"run": ("max", F.col("head"))}, cut=True)
-    runs = (members.groupBy("user_id", "run")
-                   .agg(F.array_sort(F.collect_list(F.struct(F.col("ts").alias("t"), "g"))).alias("items")))
-    period_t = "struct<open:bigint,last:bigint,n:bigint>"
-    init = F.struct(F.lit(None).cast("long").alias("open"), F.lit(0).cast("long").alias("n"),
-                    F.lit(None).cast("long").alias("last"), F.array().cast(f"array<{period_t}>").alias("done"))
-
-    def closed(acc):
-        period = F.struct(acc["open"].alias("open"), acc["last"].alias("last"), acc["n"].alias("n"))
-        return F.when(acc["open"].isNotNull(), F.concat(acc["done"], F.array(period))).otherwise(acc["done"])
-
-    def state(open_, n, last, done):
-        return F.struct(open_.alias("open"), n.alias("n"), last.alias("last"), done.alias("done"))
-
-    none_l = F.lit(None).cast("long")
-
-    def step(acc, x):
-        t, is_fail = x["t"], x["g"] == 0
-        inside = acc["open"].isNotNull() & (t <= acc["open"] + F.lit(within_s))
-        on_fail = F.when(inside, state(acc["open"], acc["n"] + 1, t, acc["done"])
-                         ).otherwise(state(t, F.lit(1).cast("long"), t, closed(acc)))
-        on_success = F.when(inside, state(none_l, F.lit(0).cast("long"), none_l, acc["done"])
-                            ).otherwise(state(none_l, F.lit(0).cast("long"), none_l, closed(acc)))
-        return F.when(is_fail, on_fail).otherwise(on_success)
-
-    periods = runs.select("user_id", F.explode(F.aggregate("items", init, step, closed)).alias("p"))
-    return (periods.filter(F.col("p.n") >= min_fails)
-                   .select("user_id", event_time("p.open").alias("first_fail_ts"),
-                           event_time("p.last").alias("last_fail_ts"), F.col("p.n").alias("n")))
+    seconds = (attempts(spark, data_dir).filter(F.col("login_state").isin("fail", "success"))
+               .groupBy("user_id", "ts").agg(F.count_if(F.col("login_state") == "fail").alias("fails"),
+                                             F.bool_or(F.col("login_state") == "success").alias("success")))
+    begin = F.col("bucket") * PERIOD_BUCKET_S
+    cases = [F.lit(None).cast("long")] + [begin - age for age in range(1, within_s + 1)]
+    buckets = materialize(
+        seconds.groupBy("user_id", F.floor(F.col("ts") / PERIOD_BUCKET_S).cast("long").alias("bucket"))
+               .agg(F.array_sort(F.collect_list(F.struct("ts", "fails", "success"))).alias("seconds"))
+               .withColumn("cases", F.array(*[_scan_periods("seconds", opened, within_s) for opened in cases])))
+    entered = (buckets.select("user_id", "bucket", F.col("cases.open").alias("ends"))
+                      .groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("bucket", "ends"))).alias("buckets"))
+                      .select(F.col("user_id").alias("user"), F.inline(_chain_cases("buckets", within_s)))
+                      .withColumnRenamed("bucket", "at"))
+    starts = F.get("cases", F.col("case"))["starts"]
+    scanned = (buckets.join(entered, F.col("user_id").eqNullSafe(F.col("user")) & (F.col("bucket") == F.col("at")))
+                      .select("user_id", F.inline(F.zip_with("seconds", starts, lambda x, start: F.struct(
+                          start.alias("start"), x["ts"].alias("ts"), x["fails"].alias("fails"),
+                          x["success"].alias("success"))))))
+    return (scanned.filter(F.col("start").isNotNull()).groupBy("user_id", "start")
+                   .agg(F.max(F.when(F.col("fails") > 0, F.col("ts"))).alias("last"), F.sum("fails").alias("n"),
+                        F.bool_or("success").alias("cancelled"))
+                   .filter(~F.col("cancelled") & (F.col("n") >= min_fails))
+                   .select("user_id", event_time("start").alias("first_fail_ts"),
+                           event_time("last").alias("last_fail_ts"), "n"))
 
 
 _ATTEMPTS_SQL = """

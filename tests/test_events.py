@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -64,6 +65,20 @@ def test_login_bursts_match_direct_scan(spark, scale):
     assert got == want
 
 
+def test_unbroken_failures_match_direct_scan(spark, tmp_path):
+    """Made-up attacks that go on across scan buckets, with gaps and a few successes."""
+    rng = np.random.default_rng(5)
+    rows = [(user, str(ip), "fail", ts) for user in (1, 2) for ts in range(900, 5000)
+            for ip in range(2) if rng.random() < (0.9 if user == 1 else 0.4)]
+    rows += [(1, "a", "success", int(ts)) for ts in rng.integers(900, 5000, 20)]
+    rows += [(3, "a", "fail", ts) for ts in (1198, 1199, 1200, 1201, 2399, 2400, 2401, 2402)]
+    pdf = pd.DataFrame(rows, columns=["user_id", "ip", "login_state", "ts"])
+    pdf.to_parquet(tmp_path / "login_log.parquet")
+    got = sorted((r[0], int(r[1].timestamp()), int(r[2].timestamp()), r[3])
+                 for r in logins.login_fail_bursts(spark, str(tmp_path)).collect())
+    assert got == brute_force_bursts(pdf)
+
+
 def test_login_pairs_golden(spark, tmp_path):
     # made-up attempts: fail 42, fail 43, success 47, fail 45 (arrival order differs from time order)
     pdf = pd.DataFrame({"user_id": [1, 1, 1, 1], "ip": ["a"] * 4,
