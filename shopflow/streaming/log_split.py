@@ -15,13 +15,17 @@ that is run again after a failure or restart causes neither loss nor duplicates.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.functions.time import event_time
 from shopflow.plans.warehouse import split_logs
+from shopflow.session import subfolder, use_utc
 from shopflow.sources.app_log import first_new_days, flatten_messages, parse_app_messages, repair_new_visitor
+from shopflow.sources.tables import table_path
 from shopflow.streaming.commits import BatchStore, new_attempt, without_copies
 
 RAW_SCHEMA = "ingest_ts timestamp, value string"
@@ -68,6 +72,24 @@ def start_log_split(spark: SparkSession, source: str, out_root: str, checkpoint:
 
 
 def read_records(spark: SparkSession, out_root: str) -> DataFrame:
-    """All records written so far, with their ``stream`` name."""
-    return BatchStore(spark, out_root).read("records", RECORD_SCHEMA).select(
+    """All records written so far, with their ``stream`` name.
+
+    A record's ``is_new`` was repaired with the messages known then.  Since the
+    first new-visitor day of a device can only move back, repairing it again
+    with what is known now gives the same records in whatever order they came.
+    """
+    store = BatchStore(spark, out_root)
+    days = store.read("_first_new_day", DAYS_SCHEMA).groupBy("mid").agg(F.min("first_new_day").alias("first_new_day"))
+    records = store.read("records", RECORD_SCHEMA).withColumn("day", F.to_date("ts"))
+    return repair_new_visitor(records, days).select(
         "stream", "mid", "ts", "is_new", "page_id", "last_page_id", "item", "item_type")
+
+
+def split_stored_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the whole stored ``app_log`` through the split and return its records."""
+    use_utc(spark)
+    root = subfolder(spark, f"log-split-{uuid4()}")
+    # The pattern lets a stream read the table whether it is one file or a folder of files.
+    start_log_split(spark, f"{table_path(data_dir, 'app_log')}*", f"{root}/out", f"{root}/checkpoint",
+                    available_now=True).awaitTermination()
+    return read_records(spark, f"{root}/out")

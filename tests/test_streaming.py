@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.plans import traffic
 from shopflow.sinks.topics import as_message
 from shopflow.streaming import hot_items as stream_hot_items
+from tests.oracle import assert_same
 
 
 def _write_behavior_topic(spark, sf_dir, topic, parts=4):
@@ -71,12 +72,15 @@ def test_log_split_stream_equals_batch_after_restart(spark, sf_small, tmp_path):
     q.awaitTermination(300)
     got = log_split.read_records(spark, out)
     want = warehouse.base_log_split(spark, sf_small)
-    # the batch job sees every message before repairing is_new; a stream only what arrived so far
-    cols = ["stream", "mid", "ts", "page_id", "last_page_id", "item", "item_type"]
-    assert got.count() == want.count()
-    assert got.select(cols).exceptAll(want.select(cols)).count() == 0
-    differing = got.exceptAll(want).count()
-    assert differing <= 0.01 * want.count()
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+
+
+def test_stored_log_streams_to_the_batch_result(spark, sf_small):
+    from shopflow.plans import warehouse
+    from shopflow.streaming import log_split
+
+    assert_same(log_split.split_stored_log(spark, sf_small), warehouse.BASE_LOG_SPLIT_SQL, sf_small)
 
 
 def _message(mid: str, ts_ms: int) -> str:
