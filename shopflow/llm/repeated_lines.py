@@ -3,12 +3,14 @@
 A text is cut into lines: at line breaks and after the end of a sentence, so a
 passage is found whatever line breaks stand around it.  Every run of three
 consecutive lines is one window.  Where the same window occurs again later (by
-doc_id, then by place), the lines it covers are removed.  All of it is
-DataFrame work.
+doc_id, then by place), it covers its lines; covered lines that touch are one
+passage, which is removed if it is long enough.  All of it is DataFrame work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,64 +18,115 @@ from shopflow.llm.text import read_table
 from shopflow.session import materialize
 
 LINES = 3
-#: Shorter windows, in characters, say too little to count as the same passage.
+#: Shorter passages, in characters, say too little to count as the same.
 LEAST_CHARS = 60
 
-#: Cuts behind a line feed, and behind a sentence end and its space; nothing is lost by cutting.
-_LINE_ENDS = (". ", "! ", "? ", "\n")
-_ANY_LINE_END = "(?<=\n)|(?<=[.!?] )"
 _CUT = "\u0001"
 
 
-def lines(text: Column) -> Column:
-    """The text's lines with their ends.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often and in whatever loop it is used."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def words(text: Column) -> Column:
+    """The text's words, each with the space or line feed behind it; joined they are the text.
 
     A control character marks the cuts, which is much faster than the regular
     expression that serves texts with that very character.
     """
     text = F.coalesce(text, F.lit(""))
-    marked = text
-    for end in _LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + _CUT))
-    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, _ANY_LINE_END)).otherwise(F.split(marked, _CUT))
+    marked = F.replace(F.replace(text, F.lit(" "), F.lit(" " + _CUT)), F.lit("\n"), F.lit("\n" + _CUT))
+    return F.when(F.contains(text, F.lit(_CUT)), F.split(text, "(?<=[ \n])")).otherwise(F.split(marked, _CUT))
+
+
+def _ends_sentence(word: Column) -> Column:
+    return F.endswith(word, F.lit("\n")) | F.substring(word, -2, 2).isin(". ", "! ", "? ")
+
+
+def _hash(word: Column) -> Column:
+    return F.xxhash64(F.rtrim(word, F.lit(" \t\r\n")))
+
+
+def line_ends(words: Column) -> Column:
+    """Places of the words that end a line; the last word always does."""
+    places = F.transform(words, lambda word, i: F.when(_ends_sentence(word) | (i == F.size(words) - 1), i))
+    return F.filter(places, lambda place: place.isNotNull())
+
+
+def _first_word(ends: Column, line: Column) -> Column:
+    return F.coalesce(F.get(ends, line - 1) + 1, F.lit(0))
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """doc_id, place and hash of every window; a text of fewer lines is one window."""
-    cut = docs.select("doc_id", lines(F.col("text")).alias("lines"))
-    hashed = cut.select("doc_id", F.transform("lines", lambda line: F.struct(
-        F.xxhash64(F.rtrim(line, F.lit(" \t\r\n"))).alias("hash"), F.length(line).alias("size"))).alias("lines"))
-    each = hashed.select("doc_id", "lines", F.posexplode("lines").alias("place", "line"))
-    parts = [F.col("line"), *[F.get("lines", F.col("place") + i) for i in range(1, LINES)]]
-    size = sum((F.coalesce(p["size"], F.lit(0)) for p in parts[1:]), parts[0]["size"])
-    whole = (F.col("place") + LINES <= F.size("lines")) | (F.col("place") == 0)
-    return each.filter(whole & (size >= LEAST_CHARS)).select(
-        "doc_id", "place", F.xxhash64(*[p["hash"] for p in parts]).alias("window"))
+    """doc_id and the hashes of its windows in order; a text of fewer lines is one window."""
+    def hashes(words: Column) -> Column:
+        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words), lambda ends: F.transform(
+            F.slice(ends, 1, F.greatest(F.size(ends) - (LINES - 1), F.lit(1))), lambda _, line: _let(
+                _first_word(ends, line), lambda first: F.xxhash64(F.slice(
+                    each, first + 1, F.coalesce(F.get(ends, line + LINES - 1), F.size(each) - 1) - first + 1))))))
+
+    return docs.filter(F.length("text") >= LEAST_CHARS).select("doc_id", _let(words(F.col("text")), hashes).alias("windows"))
+
+
+def _passages(places: Column, words: Column, ends: Column) -> Column:
+    """Merge the windows at ``places`` and keep what is long enough: first and last word, and number of lines."""
+    def passage(first_line: Column, last_line: Column) -> Column:
+        first, last = _first_word(ends, first_line), F.coalesce(F.get(ends, last_line), F.size(words) - 1)
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def judged(p: Column) -> Column:
+        part = F.slice(words, p["first"] + 1, p["last"] - p["first"] + 1)
+        at_end = p["last"] == F.size(words) - 1
+        closed = at_end | _ends_sentence(F.get(words, p["last"]))
+        opened = (p["first"] == 0) | _ends_sentence(F.get(words, p["first"] - 1))
+        begun = F.size(F.filter(part, _ends_sentence)) + F.when(at_end & ~_ends_sentence(F.get(words, p["last"])), 1).otherwise(0)
+        return F.struct(p["first"].alias("first"), p["last"].alias("last"), F.size(part).alias("words"),
+                        F.length(F.array_join(part, "")).alias("chars"), (begun - F.when(opened, 0).otherwise(1)).alias("whole"),
+                        (begun + F.when(closed, 0).otherwise(1)).alias("lines"), ((p["first"] == 0) & at_end).alias("all"))
+
+    firsts = F.filter(places, lambda p, i: F.coalesce(p > F.get(places, i - 1) + LINES, F.lit(True)))
+    lasts = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) > p + LINES, F.lit(True)))
+    merged = F.transform(F.zip_with(firsts, lasts, lambda a, b: passage(a, b + LINES - 1)), judged)
+    return F.filter(merged, lambda p: p["chars"] >= LEAST_CHARS)
+
+
+def _without(words: Column, passages: Column) -> Column:
+    """What stands before, between and behind the passages."""
+    before = F.transform(passages, lambda p, i: _let(F.coalesce(F.get(passages, i - 1)["last"] + 1, F.lit(0)), lambda at: F.array_join(
+        F.slice(words, at + 1, p["first"] - at), "")))
+    behind = F.coalesce(F.get(passages, F.size(passages) - 1)["last"] + 1, F.lit(0))
+    return F.concat(F.array_join(before, ""), F.array_join(F.slice(words, behind + 1, F.size(words)), ""))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Keep the first occurrence of every window of lines and remove the lines of later ones.
+    """Keep the first occurrence of every passage and remove the later ones.
 
     Takes doc_id and text (null stays null); other columns are kept.  Rows with
     a null id stay as they are; rows that repeat an id are the same document and
-    lose nothing to each other.  Adds n_removed, the number of lines cut;
-    the text of a document of which nothing is left is empty.
+    lose nothing to each other.  Adds n_removed, the number of sentences or
+    lines cut, whole or in part; the text of a document of which nothing is left is empty.
     """
-    windows = materialize(_windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")))
+    hashed = materialize(_windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")))
+    windows = hashed.select("doc_id", F.posexplode("windows").alias("place", "window"))
     repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
                        .filter("n > 1").select("window", "first_doc"))
     # In the document that has a window first, all but the first of its places are later occurrences.
     rank = F.dense_rank().over(Window.partitionBy("doc_id", "window").orderBy("place"))
     later = windows.join(repeated, "window").withColumn("rank", rank).filter("doc_id > first_doc or rank > 1")
-    covered = (later.select("doc_id", F.explode(F.sequence("place", F.col("place") + LINES - 1)).alias("place"))
-                    .groupBy("doc_id").agg(F.collect_set("place").alias("_covered")))
+    covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("_covered"))
+
+    def shortened(words: Column) -> Column:
+        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words), lambda ends: _let(
+            _passages(F.col("_covered"), words, ends), lambda passages: F.struct(
+                _without(words, passages).alias("text"),
+                F.aggregate(passages, F.lit(0), lambda n, p: n + p["lines"]).alias("n_removed")))))
 
     cut = docs.drop("n_removed").join(covered, "doc_id", "left")
-    cut = cut.withColumn("_lines", F.when(F.col("_covered").isNotNull(), lines(F.col("text"))))
-    cut = cut.withColumn("_kept", F.filter("_lines", lambda line, i: ~F.array_contains("_covered", i)))
+    cut = cut.withColumn("_cut", F.when(F.col("_covered").isNotNull(), _let(words(F.col("text")), shortened)))
     return cut.withColumns({
-        "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.array_join("_kept", "")),
-        "n_removed": F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)),
+        "text": F.when(F.col("_covered").isNull(), F.col("text")).otherwise(F.col("_cut.text")),
+        "n_removed": F.coalesce("_cut.n_removed", F.lit(0)),
     }).select(*docs.drop("n_removed").columns, "n_removed")
 
 

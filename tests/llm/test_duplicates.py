@@ -103,6 +103,13 @@ def test_repeated_lines(spark):
                      (8, rows[7][1]), (9, "This very sentence comes again and again in one text. "), (None, passage)}
 
 
+def test_short_repeated_lines_add_up(spark):
+    menu = "".join(f"Item {i}.\n" for i in range(12))
+    rows = [(1, f"First shop.\n{menu}Tail one."), (2, f"Second shop.\n{menu}Tail two."), (3, "Item 1.\nItem 2.\nItem 3.\nNo more.")]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "Second shop.\nTail two.", 3: rows[2][1]}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
