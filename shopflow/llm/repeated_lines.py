@@ -1,7 +1,9 @@
 """Removal of passages that repeat across documents, by overlapping three-line windows.
 
-A text is cut into lines: at line breaks and after the end of a sentence, so a
-passage is found whatever line breaks stand around it.  Every run of three
+A text is cut into lines: at line breaks, after the end of a sentence, and
+inside long sentences behind words that only the words nearby choose.  So a
+passage is cut in the same way whatever stands around it, and one of over 50
+words holds three whole lines wherever it begins.  Every run of three
 consecutive lines is one window.  Where the same window occurs again later (by
 doc_id, then by place), it covers its lines; covered lines that touch are one
 passage, which is removed if it is long enough.  All of it is DataFrame work.
@@ -18,10 +20,15 @@ from shopflow.llm.text import read_table
 from shopflow.session import materialize
 
 LINES = 3
-#: Shorter passages, in characters, say too little to count as the same.
-LEAST_CHARS = 60
+#: Of any so many words in a row (a power of two), a line ends behind one at least.  A passage of n words has the same line ends in
+#: every text but for NEAR - 1 words at each side, so it holds LINES whole lines if n + 2 >= (LINES + 3) * NEAR.
+NEAR = 8
+#: A covered passage goes if it has LEAST_WORDS, which is less than what is covered of any 51 repeated words; or if it
+#: has LEAST_CHARS and is LINES whole sentences or the whole text.
+LEAST_WORDS, LEAST_CHARS = 20, 60
 
 _CUT = "\u0001"
+_PLACES = 1 << 31
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,10 +55,24 @@ def _hash(word: Column) -> Column:
     return F.xxhash64(F.rtrim(word, F.lit(" \t\r\n")))
 
 
-def line_ends(words: Column) -> Column:
-    """Places of the words that end a line; the last word always does."""
-    places = F.transform(words, lambda word, i: F.when(_ends_sentence(word) | (i == F.size(words) - 1), i))
-    return F.filter(places, lambda place: place.isNotNull())
+def line_ends(words: Column, hashes: Column) -> Column:
+    """Places of the words that end a line: of any NEAR words in a row, the one with the least key.
+
+    The end of a sentence, and of the text, comes before all other words, so a
+    sentence is cut without regard to its neighbours.  Of equal words the last
+    one is taken.
+    """
+    keys = F.transform(hashes, lambda h, place: F.when(_ends_sentence(F.get(words, place)), F.lit(-_PLACES)).otherwise(
+        F.shiftright(h, 34)) * _PLACES - place)
+    # A sentence also ends before the first word, so that the text's first sentences are cut like all others.
+    before = F.array_repeat(F.lit(1 - _PLACES * _PLACES), NEAR)
+    keys = F.concat(before, F.slice(keys, 1, F.size(words) - 1), F.array(-_PLACES * _PLACES - F.size(words) + 1))
+    step = 1
+    while step < NEAR:
+        keys = _let(keys, lambda k: F.transform(k, lambda key, i: F.least(key, F.get(k, i + step))))
+        step *= 2
+    ends = F.transform(F.array_distinct(keys), lambda key: F.pmod(-key, F.lit(_PLACES)).cast("int"))
+    return F.slice(ends, 2, F.greatest(F.size(words), F.lit(1)))
 
 
 def _first_word(ends: Column, line: Column) -> Column:
@@ -61,12 +82,12 @@ def _first_word(ends: Column, line: Column) -> Column:
 def _windows(docs: DataFrame) -> DataFrame:
     """doc_id and the hashes of its windows in order; a text of fewer lines is one window."""
     def hashes(words: Column) -> Column:
-        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words), lambda ends: F.transform(
+        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words, each), lambda ends: F.transform(
             F.slice(ends, 1, F.greatest(F.size(ends) - (LINES - 1), F.lit(1))), lambda _, line: _let(
                 _first_word(ends, line), lambda first: F.xxhash64(F.slice(
                     each, first + 1, F.coalesce(F.get(ends, line + LINES - 1), F.size(each) - 1) - first + 1))))))
 
-    return docs.filter(F.length("text") >= LEAST_CHARS).select("doc_id", _let(words(F.col("text")), hashes).alias("windows"))
+    return docs.filter(F.length("text") >= LEAST_WORDS).select("doc_id", _let(words(F.col("text")), hashes).alias("windows"))
 
 
 def _passages(places: Column, words: Column, ends: Column) -> Column:
@@ -88,7 +109,8 @@ def _passages(places: Column, words: Column, ends: Column) -> Column:
     firsts = F.filter(places, lambda p, i: F.coalesce(p > F.get(places, i - 1) + LINES, F.lit(True)))
     lasts = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) > p + LINES, F.lit(True)))
     merged = F.transform(F.zip_with(firsts, lasts, lambda a, b: passage(a, b + LINES - 1)), judged)
-    return F.filter(merged, lambda p: p["chars"] >= LEAST_CHARS)
+    return F.filter(merged, lambda p: (p["words"] >= LEAST_WORDS)
+                    | ((p["chars"] >= LEAST_CHARS) & ((p["whole"] >= LINES) | p["all"])))
 
 
 def _without(words: Column, passages: Column) -> Column:
@@ -117,7 +139,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("_covered"))
 
     def shortened(words: Column) -> Column:
-        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words), lambda ends: _let(
+        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words, each), lambda ends: _let(
             _passages(F.col("_covered"), words, ends), lambda passages: F.struct(
                 _without(words, passages).alias("text"),
                 F.aggregate(passages, F.lit(0), lambda n, p: n + p["lines"]).alias("n_removed")))))

@@ -110,6 +110,23 @@ def test_short_repeated_lines_add_up(spark):
     assert found == {1: rows[0][1], 2: "Second shop.\nTail two.", 3: rows[2][1]}
 
 
+def test_repeated_passage_of_two_long_sentences(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
+    rows, own = [], {}
+    for i in range(0, 80, 2):
+        passage = f"{words(i % 50 + 1)}. {words(50 - i % 50)}".strip()
+        own[i + 1] = words(9), words(9)
+        rows += [(i, f"{words(12)} {passage} {words(12)}"), (i + 1, f"{own[i + 1][0]} {passage} {own[i + 1][1]}")]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    for i, text in rows:
+        if i in own:
+            assert len(found[i].split()) <= len(text.split()) - 20
+            assert found[i].startswith(own[i][0]) and found[i].endswith(own[i][1])
+        else:
+            assert found[i] == text
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
