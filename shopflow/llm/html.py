@@ -29,6 +29,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("script style template noscript svg iframe object head title select textarea button".split())
+#: Those of them whose content is raw text, which only their own end tag or the end of the page ends.
+RAW = frozenset("script style iframe title textarea".split())
 #: An opening tag of the key closes an open element of the values.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
@@ -48,11 +50,24 @@ def _bucket(word: str, buckets: int) -> int:
     return crc32(word.encode()) % buckets
 
 
+def _closed(html: str, tag: str) -> dict[int, int]:
+    """Where each element of a tag that has an end tag of its own ends, by the end of its opening tag."""
+    ends, opened = {}, []
+    for found in re.finditer(rf"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(/?)({tag})(?![^\s/>])"
+                             r"""((?:[^>"']|"[^"]*"|'[^']*')*)>?""", html, re.S | re.I):
+        if found[1] and opened:
+            ends[opened.pop()] = found.end()
+        elif found[2] and not found[1] and not (tag == "svg" and found[3].endswith("/")):
+            opened.append(found.end())
+    return ends
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """The page's leaf blocks in order: names of tags, classes and ids above it, its text, characters inside links."""
     out: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     text: list[str] = []
+    closed: dict[str, dict[int, int]] = {}
     linked = link = 0
     position = 0
 
@@ -92,8 +107,13 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                     break
             continue
         if tag in HIDDEN and tag != "head":
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, position)
-            position = end.end() if end else len(html)
+            if tag in RAW:
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, position)
+                position = end.end() if end else len(html)
+            else:
+                if tag not in closed:
+                    closed[tag] = _closed(html, tag)
+                position = closed[tag].get(position, position)
             continue
         if tag in VOID:
             continue

@@ -79,6 +79,13 @@ def test_main_text_of_unseen_layouts():
     assert right / total > 0.98
 
 
+@pytest.mark.parametrize("before, after", [("<svg/>", "<svg><text>no</text></svg>"), ("<button>", "<button>no</button>"), ("<select>", ""),
+                                           ("<object data=x>", ""), ("<svg><svg></svg><text>no</text></svg>", "<script>no")])
+def test_hidden_elements_end_where_they_should(before, after):
+    found = [text for _, text, _ in html.blocks(f"<div>{before}</div><article><p>The article.</p></article>{after}")]
+    assert found == ["The article."]
+
+
 def test_extraction_decodes_and_joins(spark):
     article = "<article><h1>A &amp; B</h1><p>One  two<br>three &eacute;<p>Fo<b>ur</b> words stand here.</article>"
     page = f"<nav><ul><li><a href=/x>Menu</a></ul></nav>{article}<footer>&copy; site</footer>"
