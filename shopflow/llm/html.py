@@ -135,9 +135,9 @@ def features(page: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
     for i, (path, text, linked) in enumerate(page):
         for name in path:
             x[i, _name_bucket(name)] = 1
-        words = text[:400].lower().split()[:24]
-        for word in words:
-            x[i, PATH_BUCKETS + _bucket(word, WORD_BUCKETS)] += 1 / len(words)
+        words = text.lower().split()
+        x[i, PATH_BUCKETS:PATH_BUCKETS + WORD_BUCKETS] = np.bincount(
+            [_word_bucket(word) for word in words], minlength=WORD_BUCKETS) / len(words)
         size = len(text)
         x[i, -NUMBERS:] = (min(1.0, size / 400), min(1.0, size / 40), min(1.0, linked / size),
                            i / len(page), text[-1] in ".!?:;\"'")
@@ -149,6 +149,11 @@ def _name_bucket(name: str) -> int:
     return _bucket(name, PATH_BUCKETS)
 
 
+@lru_cache(maxsize=100_000)
+def _word_bucket(word: str) -> int:
+    return _bucket(word, WORD_BUCKETS)
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

@@ -86,6 +86,11 @@ def test_hidden_elements_end_where_they_should(before, after):
     assert found == ["The article."]
 
 
+def test_all_words_of_a_block_count():
+    one, other = (html.features([(("p",), "word " * 200 + last, 0)]) for last in ("alpha.", "gamma."))
+    assert (one != other).any()
+
+
 def test_extraction_decodes_and_joins(spark):
     article = "<article><h1>A &amp; B</h1><p>One  two<br>three &eacute;<p>Fo<b>ur</b> words stand here.</article>"
     page = f"<nav><ul><li><a href=/x>Menu</a></ul></nav>{article}<footer>&copy; site</footer>"
