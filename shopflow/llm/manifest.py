@@ -85,11 +85,11 @@ def grow(nodes: DataFrame) -> Forest:
 
 
 def prove(forest: Forest, above: DataFrame) -> DataFrame:
-    """Add the ``path`` of every lowest node: its siblings before and behind it, level by level up to the root.
+    """Add the ``top`` of every lowest node's tree, and its ``path``: its siblings before and behind it, level by level.
 
     ``above`` (tree, path) holds what follows over the tops of the trees.
     """
-    paths = forest.levels[-1].select("tree", "place").join(above, "tree")
+    paths = forest.levels[-1].select("tree", "place", F.col("hash").alias("top")).join(above, "tree")
     for nodes in reversed(forest.levels[:-1]):
         nodes = _subtree(nodes)
         fields = [f for f in nodes.schema.fields if f.name != "block"]
@@ -104,11 +104,12 @@ def prove(forest: Forest, above: DataFrame) -> DataFrame:
                 paths = [[{"before": "".join(run[:k]), "after": "".join(run[k + 1:])}, *path]
                          for run, path in zip(runs, paths) for k in range(len(run))]
             path = pa.array(paths, top.schema.field("path").type)
-            return group.select([f.name for f in fields]).append_column("path", path)
+            return (group.select([f.name for f in fields]).append_column("top", pa.repeat(top.column("top")[0], len(group)))
+                         .append_column("path", path))
 
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
         paths = (nodes.groupBy("tree", "block").cogroup(paths.withColumnRenamed("place", "block").groupBy("tree", "block"))
-                      .applyInArrow(siblings, f"{schema}, path {_PATH}"))
+                      .applyInArrow(siblings, f"{schema}, top string, path {_PATH}"))
     return paths
 
 
@@ -155,8 +156,7 @@ def inclusion_proofs(rows: DataFrame, tree: str = "lang", order: str = "doc_id",
     root = over.tops.first()
     above = prove(over, over.tops.select("tree", F.array().cast(_PATH).alias("path")))
     proofs = prove(forest, above.select(F.col("place").alias("tree"), "path"))
-    return proofs.join(forest.tops.withColumnRenamed("hash", "subroot"), "tree").select(
-        "row", "subroot", F.lit(root and root.hash).cast("string").alias("root"), "path")
+    return proofs.select("row", F.col("top").alias("subroot"), F.lit(root and root.hash).cast("string").alias("root"), "path")
 
 
 def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
