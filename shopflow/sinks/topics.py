@@ -7,16 +7,20 @@ files with ``key``/``value`` columns and readers stream new files, which keeps
 the jobs runnable and testable with the same code path.
 
 Spark's Kafka sink is at-least-once: consumers must treat the message key as
-an idempotency key.  The folder sink writes one sub-folder per micro-batch id
-and skips a batch id that is already complete, so a replayed batch after a
-restart is not written twice.
+an idempotency key.  The folder sink writes one sub-folder per micro-batch id,
+which gets its name when it is complete, so a batch that stopped half-way and
+runs again is not written twice.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sinks.folders import exists, put_in_place
+
 TOPIC_SCHEMA = "key string, value string"
 
 
@@ -36,17 +40,16 @@ def write_topic(df: DataFrame, topic: str, servers: str | None = None) -> None:
 
 
 def write_topic_batch(df: DataFrame, topic: str, batch_id: int, servers: str | None = None) -> None:
-    """Write one micro-batch to a topic; a folder topic skips batch ids already written."""
+    """Write one micro-batch to a topic; in a folder topic all of it appears at once, and a batch id only once."""
     if servers:
         write_topic(df, topic, servers)
         return
-    target = f"{topic.rstrip('/')}/batch={batch_id}"
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return
-    df.select("key", "value").write.mode("append").json(target)
+    spark, folder = df.sparkSession, topic.rstrip("/")
+    if not exists(spark, f"{folder}/batch={batch_id}"):
+        # Readers pass over names that begin with an underscore.
+        written = f"{folder}/_{uuid4().hex}"
+        df.select("key", "value").write.json(written)
+        put_in_place(spark, written, f"{folder}/batch={batch_id}")
 
 
 def read_topic(spark: SparkSession, topic: str, servers: str | None = None,

@@ -1,67 +1,86 @@
-"""Hot items as a Structured Streaming job: topic in, ranked rows out to a topic.
+"""Hot items as a continuous job: topic in, ranked rows out to a topic.
 
 Behaviour records arrive as CSV text messages (``user_id,item_id,category_id,
-behavior,ts``).  Counts per sliding window and item are kept in Spark's state
-store and emitted in append mode once the event-time watermark passes a
-window's end, so every micro-batch holds complete windows; each batch ranks
-its windows and publishes the top ``n`` rows.  The publish is idempotent per
-batch id, so a batch replayed after a restart is not sent twice.
+behavior,ts``).  Each micro-batch adds its counts to the stored ones and
+publishes the top ``n`` items of every window that the watermark has now
+passed.  A record that comes later still counts: the windows that it changes
+are ranked and published again, and the last message of a key holds.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.functions.time import event_time
-from shopflow.operators.ranking import rank_in_window
-from shopflow.sinks.topics import as_message, read_topic, write_topic_batch
-
-BEHAVIOR_CSV_SCHEMA = "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT"
+from shopflow.functions.time import MICROS_PER_SECOND, event_time
+from shopflow.session import subfolder, use_utc
+from shopflow.sinks.topics import as_message, read_topic, read_topic_batch, write_topic_batch
+from shopflow.sources.tables import TABLE_SCHEMAS, table_path
+from shopflow.streaming.merged_store import MergedStore, start_batches
+from shopflow.streaming.ranking import WindowRanking
 
+BEHAVIOR_CSV_SCHEMA = TABLE_SCHEMAS["behavior_log"]
+RANKED_SCHEMA = "window_end timestamp, item_id bigint, cnt bigint, row_num int"
+#: The watermark stays this far behind the latest event.
+DELAY_S = 1
 
-def behavior_records(messages: DataFrame, delay: str = "1 second") -> DataFrame:
-    """Parse CSV behaviour messages; add ``event_ts`` with a bounded-delay watermark."""
-    rows = messages.select(F.from_csv(F.col("value"), BEHAVIOR_CSV_SCHEMA).alias("r")).select("r.*")
-    return rows.withColumn("event_ts", event_time("ts")).withWatermark("event_ts", delay)
 
+def item_ranking(n: int = 3) -> WindowRanking:
+    return WindowRanking("item_id", "long", size_s=3600, slide_s=300, n=n)
 
-def window_item_counts(records: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
-    """pv counts per sliding window and item (state kept until the window closes)."""
-    pv = records.filter(F.col("behavior") == "pv")
-    return (pv.groupBy(F.window("event_ts", size, slide), "item_id").agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.col("window.end").alias("window_end"), "item_id", "cnt"))
 
+def behavior_records(messages: DataFrame) -> DataFrame:
+    return messages.select(F.from_csv("value", BEHAVIOR_CSV_SCHEMA).alias("r")).select("r.*")
 
-def rank_batch(counts: DataFrame, n: int) -> DataFrame:
-    ranked = rank_in_window(counts, "item_id", n=n)
-    return ranked.select("window_end", "item_id", "cnt", F.col("row_num").cast("int"))
 
+def start_ranking(records: DataFrame, sink_topic: str, store: str, checkpoint: str, n: int = 3,
+                  servers: str | None = None, available_now: bool = False) -> StreamingQuery:
+    """Rank a stream of behaviour records; the counts are kept under ``store``."""
+    ranking = item_ranking(n)
 
-def start_hot_items(spark: SparkSession, source_topic: str, sink_topic: str, checkpoint: str,
-                    n: int = 3, servers: str | None = None, available_now: bool = False,
-                    files_per_trigger: int | None = None) -> StreamingQuery:
-    """Run hot items from ``source_topic`` to ``sink_topic`` with a checkpoint for restarts."""
-    counts = window_item_counts(behavior_records(read_topic(spark, source_topic, servers,
-                                                            files_per_trigger=files_per_trigger)))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_batch(batch, n)
+    def process(batch: DataFrame, batch_id: int, stored: MergedStore) -> None:
+        batch = batch.select("item_id", "behavior", "ts").persist()
+        changes = ranking.panes(batch.filter(F.col("behavior") == "pv").withColumn("event_ts", event_time("ts")), "event_ts").persist()
+        before = stored.notes.get("closed")
+        newest = batch.agg(F.max("ts")).first()[0]
+        closed = max(t for t in (before, newest and (newest - DELAY_S) * MICROS_PER_SECOND, 0) if t is not None)
+        ranked = ranking.due(stored, changes, before, closed)
         key = F.concat_ws("/", F.col("window_end").cast("string"), F.col("row_num").cast("string"))
-        write_topic_batch(as_message(ranked, key), sink_topic, batch_id, servers)
+        write_topic_batch(as_message(ranked.withColumn("batch", F.lit(batch_id)), key), sink_topic, batch_id, servers)
+        stored.finish(batch_id, {"panes": changes}, {"closed": closed})
+        changes.unpersist()
+        batch.unpersist()
 
-    writer = (counts.writeStream.outputMode("append").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return start_batches(records, process, store, {"panes": ranking.table}, checkpoint, available_now)
 
 
-RANKED_SCHEMA = "window_end timestamp, item_id bigint, cnt bigint, row_num int"
+def start_hot_items(spark: SparkSession, source_topic: str, sink_topic: str, checkpoint: str,
+                    n: int = 3, servers: str | None = None, available_now: bool = False,
+                    files_per_trigger: int | None = None) -> StreamingQuery:
+    """Run hot items from ``source_topic`` to ``sink_topic``; the counts are kept beside the checkpoint."""
+    use_utc(spark)
+    messages = read_topic(spark, source_topic, servers, files_per_trigger=files_per_trigger)
+    return start_ranking(behavior_records(messages), sink_topic, f"{checkpoint.rstrip('/')}-counts", checkpoint, n, servers, available_now)
 
 
 def read_ranked(spark: SparkSession, sink_topic: str) -> DataFrame:
-    """Published ranking rows of a folder topic, decoded."""
-    from shopflow.sinks.topics import read_topic_batch
-    msgs = read_topic_batch(spark, sink_topic, None)
-    return msgs.select(F.from_json("value", RANKED_SCHEMA).alias("r")).select("r.*")
+    """The last published ranking of every window in a folder topic."""
+    rows = read_topic_batch(spark, sink_topic).select("key", F.from_json("value", f"{RANKED_SCHEMA}, batch long").alias("r"))
+    return rows.groupBy("key").agg(F.max_by("r", "r.batch").alias("r")).select("r.*").drop("batch")
+
+
+def stored_hot_items(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the whole stored ``behavior_log`` through the ranking and return each window's last one."""
+    use_utc(spark)
+    root = subfolder(spark, f"hot-items-{uuid4()}")
+    reader = spark.readStream.schema(TABLE_SCHEMAS["behavior_log"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # The pattern lets a stream read the table whether it is one file or a folder of files.
+    records = reader.parquet(f"{table_path(data_dir, 'behavior_log')}*")
+    start_ranking(records, f"{root}/topic", f"{root}/counts", f"{root}/checkpoint", available_now=True).awaitTermination()
+    ranking = item_ranking()
+    return ranking.standing(MergedStore(spark, f"{root}/counts", {"panes": ranking.table}))
