@@ -42,7 +42,12 @@ def _with_previous(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
 def login_fail_pairs(spark: SparkSession, data_dir: str, within_s: int = 2) -> DataFrame:
     """Two adjacent failures at most ``within_s`` apart; alerts overlap."""
     use_utc(spark)
-    p = _with_previous(spark, data_dir, 1)
+    return failure_pairs(attempts(spark, data_dir), within_s)
+
+
+def failure_pairs(attempts: DataFrame, within_s: int) -> DataFrame:
+    """Pairs of adjacent failures among different attempts (user_id, ip, login_state, ts)."""
+    p = neighbours(attempts, ["user_id"], ATTEMPT_ORDER, _bucket(), ["login_state", "ts"], n=1)
     hit = ((F.col("login_state") == "fail") & (F.col("prev1_login_state") == "fail")
            & (F.col("ts") - F.col("prev1_ts") <= within_s))
     return p.filter(hit).select("user_id", event_time("prev1_ts").alias("first_fail_ts"),

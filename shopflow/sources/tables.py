@@ -95,3 +95,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one input table in the order of their times, all at once or a few per micro-batch."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # The pattern lets a stream read the table whether it is one file or a folder of files.
+    return reader.parquet(f"{table_path(data_dir, name)}*")

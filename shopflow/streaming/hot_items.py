@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.functions.time import MICROS_PER_SECOND, event_time
 from shopflow.session import subfolder, use_utc
 from shopflow.sinks.topics import as_message, read_topic, read_topic_batch, write_topic_batch
-from shopflow.sources.tables import TABLE_SCHEMAS, table_path
+from shopflow.sources.tables import TABLE_SCHEMAS, stream_table
 from shopflow.streaming.merged_store import MergedStore, start_batches
 from shopflow.streaming.ranking import WindowRanking
 
@@ -32,8 +32,10 @@ def item_ranking(n: int = 3) -> WindowRanking:
     return WindowRanking("item_id", "long", size_s=3600, slide_s=300, n=n)
 
 
-def behavior_records(messages: DataFrame) -> DataFrame:
-    return messages.select(F.from_csv("value", BEHAVIOR_CSV_SCHEMA).alias("r")).select("r.*")
+def behavior_records(messages: DataFrame, delay: str = "1 second") -> DataFrame:
+    """Parse CSV behaviour messages; add ``event_ts`` with a bounded-delay watermark."""
+    rows = messages.select(F.from_csv("value", BEHAVIOR_CSV_SCHEMA).alias("r")).select("r.*")
+    return rows.withColumn("event_ts", event_time("ts")).withWatermark("event_ts", delay)
 
 
 def start_ranking(records: DataFrame, sink_topic: str, store: str, checkpoint: str, n: int = 3,
@@ -76,11 +78,7 @@ def stored_hot_items(spark: SparkSession, data_dir: str, files_per_trigger: int
     """Stream the whole stored ``behavior_log`` through the ranking and return each window's last one."""
     use_utc(spark)
     root = subfolder(spark, f"hot-items-{uuid4()}")
-    reader = spark.readStream.schema(TABLE_SCHEMAS["behavior_log"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The pattern lets a stream read the table whether it is one file or a folder of files.
-    records = reader.parquet(f"{table_path(data_dir, 'behavior_log')}*")
+    records = stream_table(spark, data_dir, "behavior_log", files_per_trigger)
     start_ranking(records, f"{root}/topic", f"{root}/counts", f"{root}/checkpoint", available_now=True).awaitTermination()
     ranking = item_ranking()
     return ranking.standing(MergedStore(spark, f"{root}/counts", {"panes": ranking.table}))

@@ -5,8 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import traffic
-from shopflow.streaming import hot_items
+from shopflow.plans import logins, traffic
+from shopflow.sinks.topics import read_topic_batch
+from shopflow.streaming import hot_items, login_pairs, order_status
+from tests.oracle import assert_same
 
 
 def same(found, wanted):
@@ -43,3 +45,48 @@ def test_late_rows_are_published_again(spark, tmp_path):
     assert send("a", [(1, 0), (2, 10), (2, 3599)]) == []
     assert send("b", [(9, 3601), (9, 9000)]) == [(2, 2)]
     assert send("c", [(1, 5), (1, 6)]) == [(1, 3)]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_order_status_follows_from_event_times(spark, sf_small, dealt, parts):
+    data = dealt(sf_small, "order_log", parts)
+    assert_same(order_status.stored_order_status(spark, data, files_per_trigger=1), order_status.ORDER_STATUS_AFTER_GRACE_SQL, sf_small)
+
+
+def test_status_is_published_after_the_grace_period_and_mended_by_late_events(spark, tmp_path):
+    def send(part, rows):
+        spark.createDataFrame(rows, "order_id long, event_type string, tx_id string, ts long").coalesce(1).write.parquet(str(tmp_path / "in" / part))
+        events = spark.readStream.schema("order_id long, event_type string, tx_id string, ts long").parquet(f"{tmp_path}/in/*")
+        order_status.start_order_status(events, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        rows = read_topic_batch(spark, str(tmp_path / "out" / "status")).select(F.from_json("value", "order_id long, result_state string, batch long").alias("r"))
+        return sorted((r.r.batch, r.r.order_id, r.r.result_state) for r in rows.collect())
+
+    first = send("a", [(1, "create", None, 0), (2, "create", None, 0), (2, "pay", "t", 899), (3, "create", None, 3000)])
+    assert first == []
+    second = send("b", [(4, "create", None, 3700)])
+    assert second == [(1, 1, "timeout"), (1, 2, "payed successfully")]
+    # A payment within the grace period that is read late counts; later ones and copies change nothing.
+    third = send("c", [(1, "pay", "u", 3600), (2, "pay", "t", 899), (2, "create", None, 9000), (5, "pay", "v", 20)])
+    assert third == [*second, (2, 1, "payed but already timeout"), (2, 3, "timeout"), (2, 4, "timeout"),
+                     (2, 5, "payed but not found created log")]
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_login_pairs_take_late_attempts(spark, sf_small, dealt, parts):
+    data = dealt(sf_small, "login_log", parts)
+    same(login_pairs.stored_login_pairs(spark, data, files_per_trigger=1), logins.login_fail_pairs(spark, sf_small))
+
+
+def test_late_attempt_withdraws_an_alert(spark, tmp_path):
+    def send(part, rows):
+        spark.createDataFrame(rows, "user_id long, ip string, login_state string, ts long").coalesce(1).write.parquet(str(tmp_path / "in" / part))
+        attempts = spark.readStream.schema("user_id long, ip string, login_state string, ts long").parquet(f"{tmp_path}/in/*")
+        login_pairs.start_login_pairs(attempts, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        store = login_pairs.MergedStore(spark, f"{tmp_path}/out/state", login_pairs.TABLES)
+        return sorted((r.user_id, r.first_fail_ts.second, r.last_fail_ts.second) for r in login_pairs.standing_alerts(store).collect())
+
+    assert send("a", [(1, "x", "fail", 59), (1, "x", "fail", 61), (2, "x", "fail", 5), (2, "y", "fail", 5), (2, "z", "fail", 5)]) == [
+        (1, 59, 1), (2, 5, 5), (2, 5, 5)]
+    assert send("b", [(1, "x", "success", 60), (2, "y", "fail", 5), (1, "x", "fail", 62)]) == [(1, 1, 2), (2, 5, 5), (2, 5, 5)]
+    kinds = [F.get_json_object("value", "$.kind").alias("kind")]
+    assert sorted(r.kind for r in read_topic_batch(spark, f"{tmp_path}/out/alerts").select(*kinds).collect()) == ["raised", "raised", "raised", "withdrawn"]

@@ -164,7 +164,9 @@ def test_cdc_stream_matches_batch_dimensions_and_facts(spark, sf_small, tmp_path
 
 def test_order_status_stream_equals_batch_with_long_grace(spark, sf_small, tmp_path):
     from shopflow.plans import orders
-    from shopflow.streaming.order_status import order_status_stream
+    from shopflow.sinks.topics import read_topic_batch
+    from shopflow.streaming import order_status
+    from shopflow.streaming.merged_store import MergedStore
 
     rows = spark.read.parquet(os.path.join(sf_small, "order_log.parquet"))
     last = rows.agg(F.max("ts")).first()[0]
@@ -175,14 +177,16 @@ def test_order_status_stream_equals_batch_with_long_grace(spark, sf_small, tmp_p
         ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.parquet(f"{source}/p{p}")
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1) \
         .option("recursiveFileLookup", "true").parquet(source)
-    q = (order_status_stream(stream, grace_s=7200).writeStream.outputMode("append").format("memory")
-         .queryName("order_status_out").option("checkpointLocation", str(tmp_path / "ckpt"))
-         .trigger(availableNow=True).start())
-    q.awaitTermination(300)
-    got = spark.table("order_status_out").filter(F.col("order_id") != -1)
+    out = str(tmp_path / "out")
+    order_status.start_order_status(stream, out, str(tmp_path / "ckpt"), grace_s=7200, available_now=True).awaitTermination()
     want = orders.order_status(spark, sf_small)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0
+    stored = order_status.statuses(MergedStore(spark, f"{out}/state", order_status.ORDERS), grace_s=7200)
+    published = read_topic_batch(spark, f"{out}/status").select(F.from_json("value", "order_id long, result_state string").alias("r")).select("r.*")
+    for got in (stored.filter(F.col("order_id") != -1), published):
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0
+    timeouts = read_topic_batch(spark, f"{out}/timeouts")
+    assert timeouts.count() == want.filter(F.col("result_state") != order_status.PAID).count()
 
 
 def test_traffic_board_final_documents_equal_batch(spark, sf_small, tmp_path):
