@@ -57,21 +57,29 @@ def is_page_request(method: str = "method", url: str = "url"):
     return (method == "GET") & ~static
 
 
-def _late_aware_requests(spark: SparkSession, data_dir: str, size_s: int, slide_s: int,
+def with_expired_windows(requests: DataFrame, newest_before: str, size_s: int, slide_s: int,
                          delay_s: float, lateness_s: int) -> DataFrame:
-    """Kept page requests with ``skip``: how many of their earliest windows had expired on arrival."""
-    valid = parse_access_log(spark, data_dir).filter(F.col("valid"))
-    wm = arrival_watermark(valid, ts_col="ts", arrival_col="ingest_ts")
-    w_us = F.col("_max_before") - F.lit(int(delay_s * MICROS_PER_SECOND))
-    kept = wm.filter(is_page_request())
+    """Add ``skip``: how many of a request's earliest windows had expired when it arrived.
+
+    ``newest_before`` is the largest event time (epoch microseconds) that had arrived before it.
+    """
+    w_us = F.col(newest_before) - F.lit(int(delay_s * MICROS_PER_SECOND))
     pane = pane_width(size_s, slide_s)
     size, slide = size_s * MICROS_PER_SECOND, slide_s * MICROS_PER_SECOND
     p = floor_div(micros("ts"), pane) * F.lit(pane)
     j_lo = -floor_div(F.lit(size) - pane - p, slide)
     # Window j ends at j * slide + size; it has expired when end - 1 ms + lateness <= W.
     first_open = floor_div(w_us + F.lit(1000 - lateness_s * MICROS_PER_SECOND - size), slide) + 1
-    skip = F.when(F.col("_max_before").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), first_open - j_lo))
-    return kept.withColumn("skip", skip.cast("long"))
+    skip = F.when(F.col(newest_before).isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), first_open - j_lo))
+    return requests.withColumn("skip", skip.cast("long"))
+
+
+def _late_aware_requests(spark: SparkSession, data_dir: str, size_s: int, slide_s: int,
+                         delay_s: float, lateness_s: int) -> DataFrame:
+    """Kept page requests with the number of their windows that had expired on arrival."""
+    valid = parse_access_log(spark, data_dir).filter(F.col("valid"))
+    wm = arrival_watermark(valid, ts_col="ts", arrival_col="ingest_ts")
+    return with_expired_windows(wm.filter(is_page_request()), "_max_before", size_s, slide_s, delay_s, lateness_s)
 
 
 def hot_pages(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: int = 5, n: int = 3,

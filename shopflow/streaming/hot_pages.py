@@ -1,88 +1,105 @@
-"""Hot pages as a stream: late lines update their windows and the windows are ranked again.
-
-Page requests stream in from the access log.  Spark keeps per (window, url)
-counts in its state store with a watermark of ``delay + lateness``, so a line
-up to ``lateness`` behind still updates the windows it belongs to, and update
-mode emits every changed count.  Each micro-batch merges the changed counts
-into a small versioned table of open windows, ranks only the windows it
-touched against their full counts, and publishes those rankings; a window
-whose ranking changed because of a late line is therefore published again.
-Unparseable lines go to ``rejects``.  Windows closed for good are dropped from
-the table, so it holds only the windows still open.
+"""Hot pages as a continuous job: late lines rank their windows again, too late ones are kept apart.
+
+Web server lines stream in by their time of arrival.  Every line is judged by
+the watermark at its own arrival, not by that of its micro-batch: inside a
+batch from the lines that arrived before it, across batches from the latest
+times that the last one noted.  So the result does not depend on where batches
+are cut.  Lines that cannot be parsed go to ``rejects``, and those that came
+after all their windows had expired to ``late``.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators.ranking import rank_in_window
-from shopflow.plans.weblog import is_page_request, parse_access_lines
-from shopflow.streaming.commits import complete, latest_state_version
-
-RAW_SCHEMA = "ingest_ts timestamp, line string"
-
-
-def page_counts(lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds",
-                delay_s: int = 1, lateness_s: int = 60) -> DataFrame:
-    parsed = parse_access_lines(lines)
-    kept = (parsed.filter(F.col("valid")).filter(is_page_request())
-                  .withWatermark("ts", f"{delay_s + lateness_s} seconds"))
-    return (kept.groupBy(F.window("ts", size, slide), "url").agg(F.count(F.lit(1)).alias("cnt"))
-                .select(F.col("window.end").alias("window_end"), "url", "cnt"))
-
-
-def process_batch(batch: DataFrame, batch_id: int, out_root: str, n: int, keep_s: int) -> None:
-    spark = batch.sparkSession
-    state_root = f"{out_root}/_state/counts"
-    current = f"{state_root}/v={batch_id}"
-    if not complete(spark, current):
-        changed = batch.select("window_end", "url", "cnt")
-        previous = latest_state_version(spark, state_root, batch_id)
-        merged = changed
-        if previous is not None:
-            old = spark.read.parquet(previous)
-            oldest = batch.agg(F.min("window_end")).first()[0]
-            if oldest is not None:
-                # Later rows lie past the next watermark, within a window length and the
-                # allowed lateness of this batch's oldest window; windows that ended well
-                # before it can no longer change.
-                old = old.filter(F.col("window_end") > F.lit(oldest) - F.expr(f"INTERVAL {keep_s} SECONDS"))
-            merged = old.join(changed.select("window_end", "url"), ["window_end", "url"], "left_anti") \
-                        .unionByName(changed)
-        merged.write.mode("append").parquet(current)
-    target = f"{out_root}/rankings/batch={batch_id}"
-    if not complete(spark, target):
-        counts = spark.read.parquet(current)
-        touched = batch.select("window_end").distinct()
-        ranked = rank_in_window(counts.join(touched, "window_end", "left_semi"), "url", n=n)
-        (ranked.select("window_end", "url", "cnt", F.col("row_num").cast("int"), F.lit(batch_id).alias("batch"))
-               .write.mode("append").json(target))
-
-
-def start_hot_pages(spark: SparkSession, source: str, out_root: str, checkpoint: str, n: int = 3,
-                    available_now: bool = False,
-                    files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the ranking and the output of unparseable lines; both queries are returned, in this order."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    lines = reader.parquet(source)
-    rejects = (parse_access_lines(lines).filter(~F.col("valid")).select("ingest_ts", "line")
-               .writeStream.format("json").option("path", f"{out_root}/rejects")
-               .option("checkpointLocation", f"{checkpoint}/rejects"))
-    counts = (page_counts(lines).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: process_batch(df, bid, out_root, n, keep_s=2 * 3600))
-              .option("checkpointLocation", f"{checkpoint}/counts"))
-    if available_now:
-        rejects, counts = rejects.trigger(availableNow=True), counts.trigger(availableNow=True)
-    return counts.start(), rejects.start()
+from shopflow.functions.time import MICROS_PER_SECOND, micros
+from shopflow.plans.sensors import arrival_watermark
+from shopflow.plans.weblog import is_page_request, parse_access_lines, with_expired_windows
+from shopflow.session import subfolder, use_utc
+from shopflow.sinks.topics import as_message, read_topic_batch, write_topic_batch
+from shopflow.sources.tables import stream_table
+from shopflow.streaming.merged_store import MergedStore, Table, start_batches
+from shopflow.streaming.ranking import WindowRanking
+
+SIZE_S, SLIDE_S, DELAY_S, LATENESS_S = 600, 5, 1, 60
+RANKED_SCHEMA = "window_end timestamp, url string, cnt long, row_num int"
+
+
+def page_ranking(n: int = 3) -> WindowRanking:
+    return WindowRanking("url", "string", SIZE_S, SLIDE_S, n)
+
+
+TABLES = {
+    "panes": page_ranking().table,
+    "rejects": Table("ingest_ts timestamp, line string"),
+    "late": Table("ingest_ts timestamp, line string, ts timestamp, url string"),
+}
+
+
+def _largest(*times: int | None) -> int | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def with_newest_before(valid: DataFrame, notes: dict) -> tuple[DataFrame, dict]:
+    """Add ``newest_before``, the largest event time among lines that arrived strictly earlier, and the next notes.
+
+    ``arrival`` notes the last time of arrival, ``newest`` the largest event
+    time up to it and ``newest_earlier`` that before it: lines that arrived at
+    the same moment may be in two batches.
+    """
+    arrival, newest, earlier = (notes.get(k) for k in ("arrival", "newest", "newest_earlier"))
+    here = micros("ingest_ts")
+    carried = F.when(here > F.lit(arrival), F.lit(newest)).otherwise(F.lit(earlier)) if arrival is not None else F.lit(None)
+    lines = arrival_watermark(valid, ts_col="ts", arrival_col="ingest_ts").withColumn(
+        "newest_before", F.greatest("_max_before", carried.cast("long"))).drop("_max_before")
+    last = valid.agg(F.max(here)).first()[0]
+    if last is None:
+        return lines, {}
+    up_to, before = valid.agg(F.max(micros("ts")), F.max(F.when(here < last, micros("ts")))).first()
+    if arrival is not None and last <= arrival:
+        return lines, {"newest": _largest(newest, up_to), "newest_earlier": _largest(earlier, before)}
+    return lines, {"arrival": last, "newest": _largest(newest, up_to), "newest_earlier": _largest(newest, before)}
+
+
+def start_hot_pages(lines: DataFrame, out_root: str, checkpoint: str, n: int = 3, servers: str | None = None,
+                    available_now: bool = False) -> StreamingQuery:
+    """Rank a stream of lines (ingest_ts, line); rankings go to the topic ``rankings`` once their window has closed."""
+    ranking = page_ranking(n)
+
+    def process(batch: DataFrame, batch_id: int, store: MergedStore) -> None:
+        parsed = parse_access_lines(batch).persist()
+        judged, notes = with_newest_before(parsed.filter("valid"), store.notes)
+        requests = with_expired_windows(judged.filter(is_page_request()), "newest_before", SIZE_S, SLIDE_S, DELAY_S, LATENESS_S).persist()
+        too_late = F.col("skip") >= SIZE_S // SLIDE_S
+        changes = ranking.panes(requests.filter(~too_late), "ts").persist()
+        before = store.notes.get("closed")
+        newest = notes.get("newest")
+        closed = _largest(before, newest and newest - DELAY_S * MICROS_PER_SECOND, 0)
+        key = F.concat_ws("/", F.col("window_end").cast("string"), F.col("row_num").cast("string"))
+        ranked = ranking.due(store, changes, before, closed).withColumn("batch", F.lit(batch_id))
+        write_topic_batch(as_message(ranked, key), "rankings" if servers else f"{out_root}/rankings", batch_id, servers)
+        store.finish(batch_id, {"panes": changes, "rejects": parsed.filter(~F.col("valid")), "late": requests.filter(too_late)},
+                     notes | {"closed": closed})
+        for rows in (changes, requests, parsed):
+            rows.unpersist()
+
+    return start_batches(lines, process, f"{out_root}/state", TABLES, checkpoint, available_now)
 
 
 def latest_rankings(spark: SparkSession, out_root: str) -> DataFrame:
-    """The last published ranking of every window."""
-    r = spark.read.schema("window_end timestamp, url string, cnt long, row_num int, batch long") \
-        .option("recursiveFileLookup", "true").json(f"{out_root}/rankings")
-    last = r.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    return r.join(last, ["window_end", "batch"]).select("window_end", "url", "cnt", "row_num")
+    """The last published ranking of every closed window."""
+    rows = read_topic_batch(spark, f"{out_root}/rankings").select("key", F.from_json("value", f"{RANKED_SCHEMA}, batch long").alias("r"))
+    return rows.groupBy("key").agg(F.max_by("r", "r.batch").alias("r")).select("r.*").drop("batch")
+
+
+def stored_hot_pages(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the whole stored ``access_log`` through the job and return each window's last ranking."""
+    use_utc(spark)
+    root = subfolder(spark, f"hot-pages-{uuid4()}")
+    lines = stream_table(spark, data_dir, "access_log", files_per_trigger)
+    start_hot_pages(lines, f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return page_ranking().standing(MergedStore(spark, f"{root}/out/state", TABLES))

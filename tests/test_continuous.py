@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import logins, traffic
+from shopflow.plans import logins, traffic, weblog
 from shopflow.sinks.topics import read_topic_batch
-from shopflow.streaming import hot_items, login_pairs, order_status
+from shopflow.streaming import hot_items, hot_pages, login_pairs, order_status
 from tests.oracle import assert_same
 
 
@@ -22,8 +22,11 @@ def dealt(spark, tmp_path):
     def write(sf_dir, table, parts=4, order=None):
         rows = spark.read.parquet(os.path.join(sf_dir, f"{table}.parquet"))
         order = F.col(order) if order else F.xxhash64(F.lit(3), *rows.columns)
-        # Files are read by their time and then their name.
-        rows.repartitionByRange(parts, order).write.parquet(str(tmp_path / "data" / f"{table}.parquet"))
+        folder = tmp_path / "data" / f"{table}.parquet"
+        rows.repartitionByRange(parts, order).write.parquet(str(folder))
+        # Streams read files in the order of their times.
+        for i, file in enumerate(sorted(folder.glob("part-*"))):
+            os.utime(file, (1_700_000_000 + i,) * 2)
         return str(tmp_path / "data")
     return write
 
@@ -90,3 +93,26 @@ def test_late_attempt_withdraws_an_alert(spark, tmp_path):
     assert send("b", [(1, "x", "success", 60), (2, "y", "fail", 5), (1, "x", "fail", 62)]) == [(1, 1, 2), (2, 5, 5), (2, 5, 5)]
     kinds = [F.get_json_object("value", "$.kind").alias("kind")]
     assert sorted(r.kind for r in read_topic_batch(spark, f"{tmp_path}/out/alerts").select(*kinds).collect()) == ["raised", "raised", "raised", "withdrawn"]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_hot_pages_judge_each_line_at_its_arrival(spark, sf_small, dealt, tmp_path, parts):
+    data = dealt(sf_small, "access_log", parts, order="ingest_ts")
+    same(hot_pages.stored_hot_pages(spark, data, files_per_trigger=1), weblog.hot_pages(spark, sf_small))
+
+
+def test_lines_too_late_are_kept_apart_wherever_batches_end(spark, tmp_path):
+    at = lambda s: f"20/11/2025:{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}"
+    sent = [(i, t, f"/p{i % 3}") for i, t in enumerate([0, 5, 4000, 3, 4000, 3330, 3344, 4000, 7000, 7000])]
+    arrival = [0, 1, 2, 2, 3, 3, 3, 3, 4, 5]
+    lines = spark.createDataFrame([(1_763_596_800 + a, f"1.1.1.1 - - {at(t)} +0000 GET {url}") for a, (_, t, url) in zip(arrival, sent)],
+                                  "ingest_ts long, line string").select(F.timestamp_seconds("ingest_ts").alias("ingest_ts"), "line")
+    rows = lines.collect()
+    lines.write.parquet(str(tmp_path / "all" / "access_log.parquet"))
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], lines.schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"{i:02d}"))
+        stream = spark.readStream.schema(lines.schema).parquet(f"{tmp_path}/in/*")
+        hot_pages.start_hot_pages(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+    store = hot_pages.MergedStore(spark, f"{tmp_path}/out/state", hot_pages.TABLES)
+    same(hot_pages.page_ranking().standing(store), weblog.hot_pages(spark, str(tmp_path / "all")))
+    same(store.read("late"), weblog.too_late_requests(spark, str(tmp_path / "all")))

@@ -231,14 +231,15 @@ def test_hot_pages_stream_final_rankings_equal_batch(spark, sf_small, tmp_path):
     for p in range(1, 4):
         ordered.filter(F.col("part") == p).drop("part").coalesce(1).write.mode("append").parquet(source)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for q in stream_hot_pages.start_hot_pages(spark, source, out, ckpt, available_now=True, files_per_trigger=1):
-        assert q.awaitTermination(300)
-    got = stream_hot_pages.latest_rankings(spark, out)
+    lines = spark.readStream.schema(timed.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream_hot_pages.start_hot_pages(lines, out, ckpt, available_now=True).awaitTermination()
+    store = stream_hot_pages.MergedStore(spark, f"{out}/state", stream_hot_pages.TABLES)
     want = weblog.hot_pages(spark, data)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0
-    rejects = spark.read.json(f"{out}/rejects")
-    assert rejects.count() == parsed.filter(~F.col("valid")).count()
+    closed = want.filter(F.unix_micros("window_end") <= store.notes["closed"])
+    for got, all_of in ((stream_hot_pages.page_ranking().standing(store), want), (stream_hot_pages.latest_rankings(spark, out), closed)):
+        assert got.count() == all_of.count() > 0
+        assert got.exceptAll(all_of).count() == 0
+    assert store.read("rejects").count() == parsed.filter(~F.col("valid")).count()
 
 
 def test_count_changelog_stream_ends_with_final_counts(spark, sf_small, tmp_path):
