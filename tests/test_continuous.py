@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import logins, traffic, weblog
+from shopflow.plans import logins, orders, traffic, weblog
 from shopflow.sinks.topics import read_topic_batch
-from shopflow.streaming import hot_items, hot_pages, login_pairs, order_status
+from shopflow.streaming import active_users, hot_items, hot_pages, login_pairs, order_status, payment_match
 from tests.oracle import assert_same
 
 
@@ -116,3 +116,41 @@ def test_lines_too_late_are_kept_apart_wherever_batches_end(spark, tmp_path):
     store = hot_pages.MergedStore(spark, f"{tmp_path}/out/state", hot_pages.TABLES)
     same(hot_pages.page_ranking().standing(store), weblog.hot_pages(spark, str(tmp_path / "all")))
     same(store.read("late"), weblog.too_late_requests(spark, str(tmp_path / "all")))
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_payments_match_receipts_however_they_interleave(spark, sf_small, dealt, parts):
+    for table in ("order_log", "receipt_log"):
+        data = dealt(sf_small, table, parts)
+    assert_same(payment_match.stored_payment_match(spark, data, files_per_trigger=1), orders.TX_PAY_MATCH_SQL, sf_small)
+
+
+def test_unmatched_payment_is_reported_once_and_withdrawn_by_a_late_receipt(spark, tmp_path):
+    schema = payment_match.TABLES["transactions"].schema
+
+    def send(part, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / part))
+        sides = spark.readStream.schema(schema).parquet(f"{tmp_path}/in/*")
+        payment_match.start_payment_match(sides, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        read = lambda status: [(status, r.tx, r.kind) for r in read_topic_batch(spark, f"{tmp_path}/out/{status}").select(
+            F.get_json_object("value", "$.tx_id").alias("tx"), F.get_json_object("value", "$.kind").alias("kind")).collect()]
+        return sorted(x for status in payment_match.STATUSES for x in read(status))
+
+    assert send("a", [("a", 100, 1, None, None), ("b", 100, 2, 103, "x"), ("c", 900, 3, None, None)]) == [("matched", "b", "reported")]
+    second = [("matched", "b", "reported"), ("unmatched_pay", "a", "reported")]
+    assert send("b", [("d", None, None, 900, "x")]) == second
+    assert send("c", [("a", None, None, 101, None)]) == sorted([*second, ("matched", "a", "reported"), ("unmatched_pay", "a", "withdrawn")])
+
+
+def test_active_users_stay_near_the_exact_numbers(spark, sf_small, dealt):
+    data = dealt(sf_small, "behavior_log", 3)
+    found = {r.day: r for r in active_users.stored_active_users(spark, data, files_per_trigger=1).collect()}
+    views = spark.read.parquet(os.path.join(sf_small, "behavior_log.parquet")).filter("behavior = 'pv'")
+    days = {}
+    for r in views.select("user_id", F.to_date(F.timestamp_seconds("ts")).alias("day")).distinct().collect():
+        days.setdefault(r.day, set()).add(r.user_id)
+    assert found.keys() == days.keys()
+    for day, row in found.items():
+        for name, n in active_users.SPANS.items():
+            exact = len(set().union(*(users - {None} for on, users in days.items() if 0 <= (day - on).days < n)))
+            assert abs(row[name] - exact) <= 0.05 * exact
