@@ -19,6 +19,7 @@ from shopflow.operators.sequence import neighbours
 from shopflow.plans import warehouse as wh
 from shopflow.plans.refresh import Warehouse
 from shopflow.session import subfolder, use_utc
+from shopflow.sinks.topics import as_message, write_topic_batch
 from shopflow.sources.cdc import dimension_rows, field, load_rules, normalize_changes, route
 from shopflow.sources.tables import load_table
 
@@ -44,7 +45,8 @@ def publish_joined_layer(spark: SparkSession, data_dir: str, out_dir: str) -> Wa
     """Publish routed facts, maintain dimension tables, and publish the four kinds of joined record.
 
     ``facts`` has a folder per topic that the rules name.  Every dimension
-    table gets the columns of its rules, also when no row has come yet.
+    table gets the columns of its rules, also when no row has come yet.  The
+    records also go to their topics under ``topics``, as JSON.
     """
     use_utc(spark)
     w = Warehouse(spark, data_dir, out_dir)
@@ -64,6 +66,9 @@ def publish_joined_layer(spark: SparkSession, data_dir: str, out_dir: str) -> Wa
         w.ensure(f"dimensions/{name}", partial(dimension, name))
 
     def current(source: str) -> DataFrame:
+        if f"dim_{source}" not in columns:
+            # Without a rule no such table is maintained, and every lookup in it misses.
+            return spark.createDataFrame([], "id bigint, data map<string,string>")
         rows = w.table(f"dimensions/dim_{source}")
         pairs = [part for c in rows.columns if c != "pk" for part in (F.lit(c), F.col(c))]
         return rows.select(F.col("pk").try_cast("bigint").alias("id"), F.create_map(*pairs).alias("data"))
@@ -74,6 +79,8 @@ def publish_joined_layer(spark: SparkSession, data_dir: str, out_dir: str) -> Wa
     w.ensure("dwm_user_jump_detail", lambda: wh.bounces(w.table("pages")))
     w.ensure("dwm_order_wide", lambda: wh.wide_order_lines(facts, dimensions=current))
     w.ensure("dwm_payment_wide", lambda: wh.wide_payments(facts, w.table("dwm_order_wide")))
+    for topic in TOPICS:
+        write_topic_batch(as_message(w.table(topic)), f"{w.out_dir}/topics/{topic}", 0)
     return w
 
 

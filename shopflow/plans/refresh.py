@@ -13,11 +13,13 @@ Nothing is deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.plans import warehouse as wh
 from shopflow.session import subfolder, use_utc
@@ -39,33 +41,44 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir.rstrip("/")
         self.computed: list[str] = []
+        self._committed: dict[str, tuple[str, T.StructType]] = {}
 
     def _marker(self, name: str) -> str:
         return f"{self.out_dir}/{name}/_committed"
 
+    def _commit_of(self, name: str) -> tuple[str, T.StructType] | None:
+        """Attempt and columns of a table; read once, since a committed table never changes."""
+        if name not in self._committed and _fs_exists(self.spark, self._marker(name)):
+            marker = self.spark.read.schema("attempt string, columns string").json(self._marker(name)).first()
+            self._committed[name] = marker["attempt"], T.StructType.fromJson(json.loads(marker["columns"]))
+        return self._committed.get(name)
+
     def committed_attempt(self, name: str) -> str | None:
-        marker = self._marker(name)
-        if not _fs_exists(self.spark, marker):
-            return None
-        return self.spark.read.json(marker).first()["attempt"]
+        found = self._commit_of(name)
+        return found and found[0]
 
     def table(self, name: str) -> DataFrame:
-        attempt = self.committed_attempt(name)
-        if attempt is None:
+        """A committed table; its columns are known even if it has no row and so no file."""
+        found = self._commit_of(name)
+        if found is None:
             raise LookupError(f"table {name} has not been written yet")
-        return self.spark.read.parquet(f"{self.out_dir}/{name}/{attempt}")
+        return self.spark.read.schema(found[1]).parquet(f"{self.out_dir}/{name}/{found[0]}")
 
     def ensure(self, name: str, build: Callable[[], DataFrame], by: tuple[str, ...] = ()) -> None:
         """Write ``name``, in a folder per value of ``by``, unless an earlier run already committed it."""
-        if self.committed_attempt(name) is not None:
+        if self._commit_of(name) is not None:
             return
-        attempt = f"attempt-{uuid.uuid4().hex}"
-        build().write.mode("errorifexists").partitionBy(*by).parquet(f"{self.out_dir}/{name}/{attempt}")
-        (self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+        attempt, rows = f"attempt-{uuid.uuid4().hex}", build()
+        rows.write.mode("errorifexists").partitionBy(*by).parquet(f"{self.out_dir}/{name}/{attempt}")
+        (self.spark.createDataFrame([(attempt, rows.schema.json())], "attempt string, columns string").coalesce(1)
              .write.mode("errorifexists").json(self._marker(name)))
         self.computed.append(name)
 
 
+#: Tables with a folder per value of a column by which all later steps pick their rows.
+PARTED = {"cleaned/changes": ("table",)}
+
+
 def _steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
     spark, data = w.spark, w.data_dir
 
@@ -104,7 +117,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str,
     w = Warehouse(spark, data_dir, out_dir)
     for name, build in _steps(w):
         if only is None or name in only:
-            w.ensure(name, build)
+            w.ensure(name, build, by=PARTED.get(name, ()))
     return w
 
 

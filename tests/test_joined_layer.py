@@ -1,6 +1,8 @@
 import pytest
 
 from shopflow.plans import joined_layer, refresh, warehouse, weblog
+from shopflow.sinks.topics import read_topic_batch
+from shopflow.sources.tables import TABLE_SCHEMAS
 from tests.oracle import assert_same
 
 
@@ -21,4 +23,22 @@ def test_joined_layer_publishes_each_record_once(spark, sf_small, tmp_path):
     assert "dwm_order_wide" in first.computed and "dimensions/dim_sku_info" in first.computed
     again = joined_layer.publish_joined_layer(spark, sf_small, out)
     assert again.computed == []
+    for topic in joined_layer.TOPICS:
+        assert read_topic_batch(spark, f"{out}/topics/{topic}").count() == again.table(topic).count()
     assert_same(joined_layer.published_records(again).drop("value"), joined_layer.PUBLISHED_RECORDS_SQL, sf_small)
+
+
+@pytest.mark.parametrize("missing", ["db_binlog", "table_process", "a rule"])
+def test_joined_layer_without_changes_or_rules(spark, sf_small, tmp_path, missing):
+    for name in ("app_log", "db_binlog", "table_process"):
+        rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{sf_small}/{name}.parquet")
+        if name == missing:
+            rows = rows.limit(0)
+        elif name == "table_process" and missing == "a rule":
+            rows = rows.filter("source_table != 'spu_info'")
+        rows.write.parquet(str(tmp_path / "data" / f"{name}.parquet"))
+    layer = joined_layer.publish_joined_layer(spark, str(tmp_path / "data"), str(tmp_path / "layer"))
+    assert layer.table("dwm_unique_visitor").count() > 0
+    lines = layer.table("dwm_order_wide")
+    assert (lines.count() > 0) == (missing == "a rule")
+    assert lines.filter("spu_name is not null").count() == 0
