@@ -38,7 +38,9 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
                    "main nav ol p pre section table ul".split())
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?", re.S)
+#: What stands in a tag behind its name.  As in browsers, a quote opens a value only behind an equals sign.
+_ATTRIBUTES = r"""((?:[^>=]|=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)?)*)>?"""
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)" + _ATTRIBUTES, re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -53,8 +55,8 @@ def _bucket(word: str, buckets: int) -> int:
 def _closed(html: str, tag: str) -> dict[int, int]:
     """Where each element of a tag that has an end tag of its own ends, by the end of its opening tag."""
     ends, opened = {}, []
-    for found in re.finditer(rf"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(/?)({tag})(?![^\s/>])"
-                             r"""((?:[^>"']|"[^"]*"|'[^']*')*)>?""", html, re.S | re.I):
+    for found in re.finditer(rf"<!--.*?(?:-->|\Z)|<script\b.*?(?:</script|\Z)|<(/?)({tag})(?![^\s/>])" + _ATTRIBUTES,
+                             html, re.S | re.I):
         if found[1] and opened:
             ends[opened.pop()] = found.end()
         elif found[2] and not found[1] and not (tag == "svg" and found[3].endswith("/")):

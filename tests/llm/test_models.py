@@ -151,3 +151,13 @@ def test_url_rules_and_links(spark):
         11: ("feeder.net", "/a", None, "block"), 12: ("friend.net", "", None, "allow"), 13: ("good.org", "/a", "org/", "allow"),
         14: ("h", "", None, "allow")}
     assert urls.judge_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page, found", [
+    ("""<p class="a"">First part stands here. She said "yes" today.</p><p>More "text" here.</p>""",
+     ["""First part stands here. She said "yes" today.""", """More "text" here."""]),
+    ("<p title=it's>The first words.</p><p>It doesn't end.</p><p>Third one.</p>", ["The first words.", "It doesn't end.", "Third one."]),
+    ("""<p title = "a > b" id='c>d' x=a="b>One.</p><button y="z">No</button><p =">Two.</p>""", ["One.", "Two."]),
+])
+def test_stray_quotes_in_a_tag_hide_no_text(page, found):
+    assert [text for _, text, _ in html.blocks(page)] == found
