@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components
@@ -32,6 +32,8 @@ from shopflow.session import materialize
 PART_NGRAMS, PART_TEXTS = 200_000, 250
 #: Texts of a large cluster that all of its parts see.
 COMMON = 8
+#: Most ids that are sent to every executor to pick their texts; beyond that the texts are shuffled.
+BROADCAST_IDS = 4_000_000
 #: Ratio of the largest to the smallest set that are compared on the same parts.
 CLASS_RATIO = 1.25
 #: A part of fewer n-grams says little; it is used only by texts that have many such parts.
@@ -125,27 +127,51 @@ def linked_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> lis
     return links
 
 
+def _digest(ngrams: np.ndarray) -> bytes | None:
+    return blake2b(ngrams.tobytes(), digest_size=16).digest() if len(ngrams) else None
+
+
+def _shared(ids: np.ndarray, keys: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Leave each key to the least id that has it; the others get that id instead."""
+    owner = np.repeat(np.arange(len(ids)), [len(k) for k in keys])
+    key = np.concatenate([*keys, np.zeros(0, np.int64)])
+    order = np.lexsort((ids[owner], key))
+    owner, key = owner[order], key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    least = np.repeat(owner[first], np.diff(np.append(first, len(key))))
+    kept = [key[first][np.argsort(owner[first], kind="stable")], np.cumsum(np.bincount(owner[first], minlength=len(ids)))]
+    met = np.unique(np.stack([owner, least])[:, owner != least], axis=1)
+    return (np.split(kept[0], kept[1][:-1]) if len(ids) else [],
+            np.split(ids[met[1]], np.cumsum(np.bincount(met[0], minlength=len(ids)))[:-1]) if len(ids) else [])
+
+
 def _sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: doc_id, n_shingles, a digest of the set, and its part keys (null without words)."""
+    """Per document: doc_id, n_shingles, a digest of the set (null without words), part keys, and candidates.
+
+    A key that several texts of a batch have stays with one of them, and the
+    others name it as their candidate.  So however common a key is, few rows with it are shuffled.
+    """
     def run(batches):
         classes = size_classes(percent)
         for batch in batches:
             sets = list(shingle_sets(batch.column(1), words))
+            none = np.zeros(0, np.int64)
+            keys, near = _shared(batch.column(0).to_numpy(), [part_keys(s, percent, classes) if len(s) else none for s in sets])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([part_keys(s, percent, classes) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ], names=["doc_id", "n_shingles", "digest", "parts"])
+                batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_digest, sets), pa.binary()),
+                pa.array(keys, pa.list_(pa.int64())), pa.array(near, pa.list_(pa.int64())),
+            ], names=["doc_id", "n_shingles", "digest", "parts", "near"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, parts array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, parts array<long>, near array<long>")
 
 
 def _joined(docs: DataFrame, placed: DataFrame, keys: list[str], words: int, percent: int) -> DataFrame:
-    """Links (x, y) within each group of ``placed``: doc_id, label and the columns ``keys`` that make the groups."""
+    """Links (x, y) within each group of ``placed``: doc_id, digest, label and the columns ``keys`` that make the groups."""
     def sets(batches):
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc_id", "ngrams"])
+            found = list(shingle_sets(batch.column(1), words))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(_digest, found), pa.binary()),
+                                              pa.array([s.tobytes() for s in found], pa.binary())], names=["doc_id", "digest", "ngrams"])
 
     def link(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_pylist()
@@ -153,8 +179,10 @@ def _joined(docs: DataFrame, placed: DataFrame, keys: list[str], words: int, per
                             group.column("label").to_numpy(), percent)
         return pa.table({"x": pa.array([ids[a] for a, _ in found], pa.int64()), "y": pa.array([ids[b] for _, b in found], pa.int64())})
 
-    full = docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(sets, "doc_id long, ngrams binary")
-    return full.join(placed, "doc_id").groupBy(*keys).applyInArrow(link, "x long, y long")
+    ids = materialize(placed.select("doc_id").distinct())
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    full = docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, digest binary, ngrams binary")
+    return full.join(placed, ["doc_id", "digest"]).groupBy(*keys).applyInArrow(link, "x long, y long")
 
 
 def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -167,25 +195,27 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     set and stand alone.
     """
     docs = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sketches = _sketch(docs, words, percent).groupBy("doc_id").agg(F.min(F.struct("digest", "n_shingles", "parts")).alias("sketch"))
-    sketches = materialize(sketches.select("doc_id", "sketch.*"))
-    texts = sketches.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    texts = materialize(sketches.select("doc_id", "digest").join(texts, "digest").select("doc_id", "text_id"))
-    distinct = sketches.join(texts.filter("doc_id = text_id").select("doc_id"), "doc_id", "left_semi")
-
-    keyed = distinct.select("doc_id", F.explode("parts").alias("part"))
-    met = keyed.groupBy("part").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    clusters = connected_components(keyed.join(met.select("part", "least"), "part").select("doc_id", "least"))
-    members = clusters.withColumnRenamed("node", "doc_id").join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    sketches = materialize(_sketch(docs, words, percent))
+    sets = sketches.groupBy("doc_id").agg(F.min(F.struct("digest", "n_shingles")).alias("set")).select("doc_id", "set.*")
+    texts = sets.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("text_id"))
+    sets = materialize(sets.join(texts, "digest", "left"))
+
+    keyed = sketches.select("doc_id", F.explode("parts").alias("part"))
+    met = keyed.withColumn("near", F.min("doc_id").over(Window.partitionBy("part"))).select("doc_id", "near").filter("doc_id != near")
+    met = met.union(sketches.select("doc_id", F.explode("near"))).distinct()
+    # Equal sets are one text.
+    for end in ("doc_id", "near"):
+        met = met.join(sets.select(F.col("doc_id").alias(end), "text_id"), end).drop(end).withColumnRenamed("text_id", f"text_{end}")
+    members = connected_components(met).withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "digest", "n_shingles"), "doc_id")
+    members = materialize(members)
     sizes = members.groupBy("component").agg(F.ceil(F.greatest(
         F.sum("n_shingles") / PART_NGRAMS, F.count(F.lit(1)) / PART_TEXTS)).cast("int").alias("n_parts"))
-    members = materialize(members.join(sizes, "component").select(
-        "doc_id", "component", "n_parts", F.pmod(F.xxhash64("doc_id"), "n_parts").cast("int").alias("part")))
+    members = materialize(members.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("doc_id"), "n_parts").cast("int")))
 
     every = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     common = members.filter("n_parts > 1").groupBy("component", "n_parts", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(COMMON))).agg(
-        F.min("doc_id").alias("doc_id")).select("doc_id", "component", every.alias("part"))
-    placed = members.select("doc_id", "component", "part").union(common).distinct().withColumn("label", F.col("doc_id"))
+        F.min(F.struct("doc_id", "digest")).alias("text")).select("text.*", "component", every.alias("part"))
+    placed = members.select("doc_id", "digest", "component", "part").union(common).distinct().withColumn("label", F.col("doc_id"))
     links = materialize(_joined(docs, placed, ["component", "part"], words, percent))
     groups = connected_components(links)
 
@@ -194,13 +224,13 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     apart = large.groupBy("component").agg(F.min("label").alias("a"), F.max("label").alias("b")).filter("a < b").select("component")
     apart = materialize(large.join(apart, "component", "left_semi"))
     if not apart.isEmpty():
-        pairs = apart.select("doc_id", "component", "label", "part", every.alias("other")).filter("part != other").select(
-            "doc_id", "component", "label", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
+        pairs = apart.withColumn("other", every).filter("part != other").select(
+            "doc_id", "digest", "component", "label", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"))
         groups = connected_components(links.union(_joined(docs, pairs, ["component", "a", "b"], words, percent)))
 
     groups = groups.select(F.col("node").alias("text_id"), F.col("component").alias("component_id"))
-    return (sketches.select("doc_id", "n_shingles").join(texts, "doc_id", "left").join(groups, "text_id", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("component_id", "text_id", "doc_id").alias("component_id")))
+    return sets.join(groups, "text_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "text_id", "doc_id").alias("component_id"))
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

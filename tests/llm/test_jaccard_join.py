@@ -58,7 +58,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch, part_texts):
     monkeypatch.setattr(jaccard_join, "PART_TEXTS", part_texts)
     rows = list(enumerate(texts(90, seed=7), start=-3))
     sets = {i: shingle_set(t, 3) for i, t in rows}
-    docs = frame(spark, rows + [(None, "one"), rows[0]])
+    docs = frame(spark, rows + [(None, "one"), rows[0]]).repartition(3)
     found = jaccard_join.similar_documents(docs, 3, 90).collect()
     group = groups_of(sets, 90)
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(sets[i]), group[i]) for i in sorted(sets)]
