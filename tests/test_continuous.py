@@ -5,9 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shopflow.plans import logins, orders, traffic, weblog
+from shopflow.plans import logins, orders, sensors, traffic, weblog
 from shopflow.sinks.topics import read_topic_batch
-from shopflow.streaming import active_users, hot_items, hot_pages, login_pairs, order_status, payment_match
+from shopflow.streaming import active_users, followups, hot_items, hot_pages, login_pairs, order_status, payment_match
 from tests.oracle import assert_same
 
 
@@ -154,3 +154,21 @@ def test_active_users_stay_near_the_exact_numbers(spark, sf_small, dealt):
         for name, n in active_users.SPANS.items():
             exact = len(set().union(*(users - {None} for on, users in days.items() if 0 <= (day - on).days < n)))
             assert abs(row[name] - exact) <= 0.05 * exact
+
+
+def test_each_sensor_and_time_has_one_followup(spark, sf_small, dealt):
+    data = dealt(sf_small, "sensor_reading", 4)
+    assert_same(followups.stored_followups(spark, data, files_per_trigger=1), sensors.DELAYED_FOLLOWUPS_SQL, sf_small)
+
+
+def test_followup_of_a_silent_sensor_is_sent_once(spark, tmp_path):
+    def send(part, rows):
+        spark.createDataFrame(rows, "id string, ts long, temperature double").coalesce(1).write.parquet(str(tmp_path / "in" / part))
+        readings = spark.readStream.schema("id string, ts long, temperature double").parquet(f"{tmp_path}/in/*")
+        followups.start_followups(readings, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        sent = read_topic_batch(spark, f"{tmp_path}/out/sent").filter(F.get_json_object("value", "$.kind") == "followup")
+        return sorted(r.key for r in sent.collect())
+
+    assert send("a", [("a", 100, 1.0), ("b", 105, 2.0)]) == []
+    assert send("b", [("b", 110, 2.0), ("a", 100, 3.0)]) == ["a"]
+    assert send("c", [("b", 115, 2.0), ("a", 100, None), ("c", 90, 1.0)]) == ["a", "b", "c"]
