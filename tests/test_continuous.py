@@ -1,13 +1,14 @@
 """Continuous jobs on shuffled input in several batches, with restarts, against the batch jobs."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.plans import logins, orders, sensors, traffic, weblog
 from shopflow.sinks.topics import read_topic_batch
-from shopflow.streaming import active_users, followups, hot_items, hot_pages, login_pairs, order_status, payment_match
+from shopflow.streaming import active_users, followups, hot_items, hot_pages, login_pairs, order_status, payment_match, rising_alerts, watched_requests
 from tests.oracle import assert_same
 
 
@@ -172,3 +173,33 @@ def test_followup_of_a_silent_sensor_is_sent_once(spark, tmp_path):
     assert send("a", [("a", 100, 1.0), ("b", 105, 2.0)]) == []
     assert send("b", [("b", 110, 2.0), ("a", 100, 3.0)]) == ["a"]
     assert send("c", [("b", 115, 2.0), ("a", 100, None), ("c", 90, 1.0)]) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_rising_alerts_take_late_readings(spark, sf_small, dealt, parts):
+    data = dealt(sf_small, "sensor_reading", parts)
+    same(rising_alerts.stored_rising_alerts(spark, data, files_per_trigger=1), sensors.rising_alert(spark, sf_small))
+
+
+def test_rise_is_reported_without_a_further_reading_and_withdrawn_by_a_late_fall(spark, tmp_path):
+    schema = "id string, ts long, temperature double, ingest_ts timestamp_ntz"
+
+    def send(part, rows):
+        values = [(i, ts, t, datetime(2024, 1, 1, 0, 0, arrived)) for i, ts, t, arrived in rows]
+        spark.createDataFrame(values, schema).withColumn("ingest_ts", F.col("ingest_ts").cast("timestamp")).coalesce(1).write.parquet(
+            str(tmp_path / "in" / part))
+        readings = spark.readStream.schema(schema.replace("_ntz", "")).parquet(f"{tmp_path}/in/*")
+        rising_alerts.start_rising_alerts(readings, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        store = rising_alerts.MergedStore(spark, f"{tmp_path}/out/state", rising_alerts.TABLES)
+        return sorted((r.id, r.rise_ts.second) for r in rising_alerts.standing_alerts(store).collect())
+
+    assert send("a", [("a", 1, 10.0, 1), ("a", 2, 11.0, 2), ("b", 1, 5.0, 1), ("b", 1, None, 2)]) == []
+    assert send("b", [("b", 9, 5.0, 9)]) == [("a", 2)]
+    assert send("c", [("a", 2, 10.5, 10), ("b", 5, 4.0, 11)]) == []
+    assert send("d", [("b", 10, 5.0, 12)]) == [("b", 9)]
+
+
+def test_watched_requests_follow_both_streams(spark, sf_small, dealt):
+    dealt(sf_small, "access_log", 3)
+    data = dealt(sf_small, "url_control", 3)
+    assert_same(watched_requests.stored_watched_requests(spark, data, files_per_trigger=1), watched_requests.WATCHED_FROM_SWITCH_SQL, sf_small)
