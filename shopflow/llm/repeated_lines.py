@@ -27,8 +27,14 @@ NEAR = 8
 #: has LEAST_CHARS and is LINES whole sentences or the whole text.
 LEAST_WORDS, LEAST_CHARS = 20, 60
 
+#: Share of the documents in which frequent windows are looked for, how many there can be, and how many tasks share one.
+SAMPLED, FREQUENT, DEALT = 0.01, 1000, 256
+
 _CUT = "\u0001"
 _PLACES = 1 << 31
+#: More than the words of a window: a line has NEAR at most.
+_SPAN_BITS = 5
+_SPAN = 1 << _SPAN_BITS
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -75,26 +81,59 @@ def line_ends(words: Column, hashes: Column) -> Column:
     return F.slice(ends, 2, F.greatest(F.size(words), F.lit(1)))
 
 
-def _first_word(ends: Column, line: Column) -> Column:
-    return F.coalesce(F.get(ends, line - 1) + 1, F.lit(0))
-
-
 def _windows(docs: DataFrame) -> DataFrame:
-    """doc_id and the hashes of its windows in order; a text of fewer lines is one window."""
-    def hashes(words: Column) -> Column:
+    """doc_id, hash and place of every window; a text of fewer lines is one window.
+
+    A place is the number of the first word times _SPAN, plus how many words follow it in the window.
+    """
+    def window(each: Column, ends: Column, line: Column) -> Column:
+        first = F.coalesce(F.get(ends, line - 1) + 1, F.lit(0))
+        last = F.coalesce(F.get(ends, line + LINES - 1), F.size(each) - 1)
+        return _let(F.struct(first.alias("first"), last.alias("last")), lambda w: F.struct(
+            F.xxhash64(F.slice(each, w["first"] + 1, w["last"] - w["first"] + 1)).alias("window"),
+            (w["first"].cast("long") * _SPAN + w["last"] - w["first"]).alias("place")))
+
+    def windows(words: Column) -> Column:
         return _let(F.transform(words, _hash), lambda each: _let(line_ends(words, each), lambda ends: F.transform(
-            F.slice(ends, 1, F.greatest(F.size(ends) - (LINES - 1), F.lit(1))), lambda _, line: _let(
-                _first_word(ends, line), lambda first: F.xxhash64(F.slice(
-                    each, first + 1, F.coalesce(F.get(ends, line + LINES - 1), F.size(each) - 1) - first + 1))))))
+            F.slice(ends, 1, F.greatest(F.size(ends) - (LINES - 1), F.lit(1))), lambda _, line: window(each, ends, line))))
+
+    return docs.filter(F.length("text") >= LEAST_WORDS).select("doc_id", F.inline(_let(words(F.col("text")), windows)))
+
+
+def _frequent(windows: DataFrame) -> list[int]:
+    """Windows that alone make up about a thousandth of all or more: never more than FREQUENT."""
+    top = F.expr(f"approx_top_k(window, {FREQUENT}, {10 * FREQUENT})")
+    found = windows.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).first()
+    return [w["item"] for w in found["top"] or [] if w["count"] * FREQUENT >= found["n"] and w["count"] > 1]
+
+
+def _later_places(docs: DataFrame) -> DataFrame:
+    """doc_id and place of every window that stands earlier too, by doc_id and then by place.
+
+    All windows are shuffled once.  A very frequent window is dealt over many
+    tasks, and what comes first in each of them is then compared once more.
+    Which windows are frequent is estimated from some of the documents; it
+    decides where rows are compared, not what is found.
+    """
+    frequent = _frequent(_windows(docs.sample(SAMPLED, seed=5)))
+    deal = F.when(F.col("window").isin(frequent), F.pmod(F.xxhash64("doc_id"), F.lit(DEALT)).cast("int") + 1) if frequent else F.lit(0)
+    windows = _windows(docs).withColumn("deal", F.coalesce(deal, F.lit(0)))
+
+    def rank(*keys: str) -> Column:
+        return F.dense_rank().over(Window.partitionBy(*keys).orderBy("doc_id", "place"))
+
+    found = materialize(windows.withColumn("rank", rank("window", "deal")).filter("rank > 1 or deal > 0"))
+    first = found.filter("rank = 1").withColumn("rank", rank("window"))
+    return found.filter("rank > 1").unionByName(first.filter("rank > 1")).select("doc_id", "place")
 
-    return docs.filter(F.length("text") >= LEAST_WORDS).select("doc_id", _let(words(F.col("text")), hashes).alias("windows"))
 
+def _passages(places: Column, words: Column) -> Column:
+    """Merge the windows at ``places`` where they touch, and keep what is long enough: first and last word, and number of lines."""
+    def first(place: Column) -> Column:
+        return F.shiftright(place, _SPAN_BITS)
 
-def _passages(places: Column, words: Column, ends: Column) -> Column:
-    """Merge the windows at ``places`` and keep what is long enough: first and last word, and number of lines."""
-    def passage(first_line: Column, last_line: Column) -> Column:
-        first, last = _first_word(ends, first_line), F.coalesce(F.get(ends, last_line), F.size(words) - 1)
-        return F.struct(first.alias("first"), last.alias("last"))
+    def last(place: Column) -> Column:
+        return first(place) + F.pmod(place, F.lit(_SPAN))
 
     def judged(p: Column) -> Column:
         part = F.slice(words, p["first"] + 1, p["last"] - p["first"] + 1)
@@ -106,9 +145,10 @@ def _passages(places: Column, words: Column, ends: Column) -> Column:
                         F.length(F.array_join(part, "")).alias("chars"), (begun - F.when(opened, 0).otherwise(1)).alias("whole"),
                         (begun + F.when(closed, 0).otherwise(1)).alias("lines"), ((p["first"] == 0) & at_end).alias("all"))
 
-    firsts = F.filter(places, lambda p, i: F.coalesce(p > F.get(places, i - 1) + LINES, F.lit(True)))
-    lasts = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) > p + LINES, F.lit(True)))
-    merged = F.transform(F.zip_with(firsts, lasts, lambda a, b: passage(a, b + LINES - 1)), judged)
+    firsts = F.filter(places, lambda p, i: F.coalesce(first(p) > last(F.get(places, i - 1)) + 1, F.lit(True)))
+    lasts = F.filter(places, lambda p, i: F.coalesce(first(F.get(places, i + 1)) > last(p) + 1, F.lit(True)))
+    merged = F.transform(F.zip_with(firsts, lasts, lambda a, b: F.struct(
+        first(a).cast("int").alias("first"), last(b).cast("int").alias("last"))), judged)
     return F.filter(merged, lambda p: (p["words"] >= LEAST_WORDS)
                     | ((p["chars"] >= LEAST_CHARS) & ((p["whole"] >= LINES) | p["all"])))
 
@@ -129,20 +169,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lose nothing to each other.  Adds n_removed, the number of sentences or
     lines cut, whole or in part; the text of a document of which nothing is left is empty.
     """
-    hashed = materialize(_windows(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")))
-    windows = hashed.select("doc_id", F.posexplode("windows").alias("place", "window"))
-    repeated = (windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n"))
-                       .filter("n > 1").select("window", "first_doc"))
-    # In the document that has a window first, all but the first of its places are later occurrences.
-    rank = F.dense_rank().over(Window.partitionBy("doc_id", "window").orderBy("place"))
-    later = windows.join(repeated, "window").withColumn("rank", rank).filter("doc_id > first_doc or rank > 1")
+    later = _later_places(docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("_covered"))
 
     def shortened(words: Column) -> Column:
-        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words, each), lambda ends: _let(
-            _passages(F.col("_covered"), words, ends), lambda passages: F.struct(
-                _without(words, passages).alias("text"),
-                F.aggregate(passages, F.lit(0), lambda n, p: n + p["lines"]).alias("n_removed")))))
+        return _let(_passages(F.col("_covered"), words), lambda passages: F.struct(
+            _without(words, passages).alias("text"),
+            F.aggregate(passages, F.lit(0), lambda n, p: n + p["lines"]).alias("n_removed")))
 
     cut = docs.drop("n_removed").join(covered, "doc_id", "left")
     cut = cut.withColumn("_cut", F.when(F.col("_covered").isNotNull(), _let(words(F.col("text")), shortened)))

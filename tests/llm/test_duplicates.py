@@ -103,6 +103,13 @@ def test_repeated_lines(spark):
                      (8, rows[7][1]), (9, "This very sentence comes again and again in one text. "), (None, passage)}
 
 
+def test_very_frequent_passage_keeps_its_first_place_only(spark):
+    passage = "The first line of a long passage.\nIts second line, no shorter.\nAnd a third one that ends it.\n"
+    rows = [(i, f"Number {i} starts.\n{passage}{passage if i % 7 == 3 else ''}Number {i} ends.") for i in range(3, 1500)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(frame(spark, rows).repartition(8)).collect()}
+    assert found == {i: f"Number {i} starts.\n{passage if i == 3 else ''}Number {i} ends." for i, _ in rows}
+
+
 def test_short_repeated_lines_add_up(spark):
     menu = "".join(f"Item {i}.\n" for i in range(12))
     rows = [(1, f"First shop.\n{menu}Tail one."), (2, f"Second shop.\n{menu}Tail two."), (3, "Item 1.\nItem 2.\nItem 3.\nNo more.")]
