@@ -75,7 +75,7 @@ def line_ends(words: Column, hashes: Column) -> Column:
     keys = F.concat(before, F.slice(keys, 1, F.size(words) - 1), F.array(-_PLACES * _PLACES - F.size(words) + 1))
     step = 1
     while step < NEAR:
-        keys = _let(keys, lambda k: F.transform(k, lambda key, i: F.least(key, F.get(k, i + step))))
+        keys = _let(keys, lambda k: F.zip_with(k, F.slice(k, step + 1, F.size(k)), lambda key, ahead: F.least(key, ahead)))
         step *= 2
     ends = F.transform(F.array_distinct(keys), lambda key: F.pmod(-key, F.lit(_PLACES)).cast("int"))
     return F.slice(ends, 2, F.greatest(F.size(words), F.lit(1)))
