@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from shopflow.plans import cohorts, related
 from tests.oracle import assert_same
@@ -9,3 +10,21 @@ from tests.oracle import assert_same
                                       (related.related_items, related.RELATED_ITEMS_SQL)])
 def test_job_matches_sql(spark, sf_small, job, sql):
     assert_same(job(spark, sf_small), sql, sf_small)
+
+
+def test_related_items_hand_on_only_the_best_partners_of_two_parts(spark, monkeypatch):
+    """Users share most items, so nearly all pairs of items meet; few of them may leave the counting."""
+    monkeypatch.setattr(related, "SMALL_PART_VIEWS", 800)
+    monkeypatch.setattr(related, "PAIRS", 500)
+    viewed = {item: {user for user in range(40) if (user * 7 + item * item) % 11 < 3 + item % 5} for item in range(120)}
+    views = spark.createDataFrame([(user, item) for item, users in viewed.items() for user in users], "user_id long, item_id long")
+    items = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("viewers"), F.lit(0).alias("bits"))
+    found: dict[int, list] = {}
+    rows = related._partners(views, items, n=3).collect()
+    for row in rows:
+        found.setdefault(row.item_id, []).append((-row.common / (row.viewers + row.related_viewers - row.common), row.related_item_id))
+    assert len(rows) <= 3 * 3 * len(viewed)
+    for item, users in viewed.items():
+        best = sorted((-len(users & others) / len(users | others), other) for other, others in viewed.items()
+                      if other != item and users & others)[:3]
+        assert sorted(found[item])[:3] == best
