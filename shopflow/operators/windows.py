@@ -162,17 +162,33 @@ def sliding_distinct(df: DataFrame, ts_col: str, value_col: str, keys: list[str]
     return with_bounds(counted, size_s, slide_s)
 
 
+#: Windows whose membership is kept in one number.
+WINDOW_BITS = 60
+
+
 def sliding_count_and_distinct(df: DataFrame, ts_col: str, value_col: str,
                                size_s: float, slide_s: float) -> DataFrame:
     """Row count ``pv`` and distinct ``value_col`` count ``uv`` per window.
 
-    Rows are pre-counted per ``(pane, value)``; after expansion a two-level
-    aggregation (first by window and value, then by window) gives both measures
-    with one extra, already reduced, shuffle.
+    A value's windows are kept as bits, one number per value and ``WINDOW_BITS``
+    successive windows, so a value is not copied into each window that it is in.
+    Only counts per window leave that step.
     """
-    panes = (with_pane(df, ts_col, size_s, slide_s)
-             .groupBy("_pane", value_col).agg(F.count(F.lit(1)).alias("_c")))
-    expanded = expand_panes(panes, size_s, slide_s)
-    per_value = expanded.groupBy("_j", value_col).agg(F.sum("_c").alias("_c"))
-    board = per_value.groupBy("_j").agg(F.sum("_c").alias("pv"), F.count(F.col(value_col)).alias("uv"))
+    pv = expand_panes(with_pane(df, ts_col, size_s, slide_s).groupBy("_pane").agg(F.count(F.lit(1)).alias("pv")), size_s, slide_s)
+    w, size, slide = pane_width(size_s, slide_s), _us(size_s), _us(slide_s)
+    start = F.col("_pane") * F.lit(w)
+    spans = (with_pane(df.filter(F.col(value_col).isNotNull()), ts_col, size_s, slide_s)
+             .select(value_col, floor_div(start, slide).alias("_last"), (-floor_div(F.lit(size) - w - start, slide)).alias("_first")))
+    blocks = spans.withColumn("_blk", F.explode(F.sequence(floor_div(F.col("_first"), WINDOW_BITS), floor_div(F.col("_last"), WINDOW_BITS))))
+    low = F.greatest(F.col("_first") - F.col("_blk") * WINDOW_BITS, F.lit(0))
+    high = F.least(F.col("_last") - F.col("_blk") * WINDOW_BITS, F.lit(WINDOW_BITS - 1))
+    bits = F.expr("shiftleft(1L, CAST(_high + 1 AS INT)) - shiftleft(1L, CAST(_low AS INT))")
+    held = (blocks.withColumn("_low", low).withColumn("_high", high)
+                  .groupBy(value_col, "_blk").agg(F.bit_or(bits).alias("_bits")))
+    places = F.filter(F.sequence(F.lit(0), F.lit(WINDOW_BITS - 1)), lambda i: F.getbit("_bits", i) == 1)
+    uv = (held.groupBy("_blk", "_bits").agg(F.count(F.lit(1)).alias("uv"))
+              .select("_blk", "uv", F.explode(places).alias("_place"))
+              .select((F.col("_blk") * WINDOW_BITS + F.col("_place")).alias("_j"), "uv"))
+    board = (pv.unionByName(uv, allowMissingColumns=True).groupBy("_j")
+               .agg(F.sum("pv").alias("pv"), F.coalesce(F.sum("uv"), F.lit(0)).alias("uv")))
     return with_bounds(board, size_s, slide_s)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopflow.operators import windows
 from shopflow.operators.sequence import neighbours, positions, prefix_aggregate
 from shopflow.operators.windows import sliding_count
 
@@ -65,3 +66,15 @@ def test_partition_count_does_not_change_sliding_counts(events):
                        F.col("count").alias("cnt")))
     assert one.exceptAll(many).count() == 0
     assert one.select(plain.columns).exceptAll(plain).count() == 0 and one.count() == plain.count()
+
+
+def test_values_are_not_copied_into_every_window_of_a_board(spark):
+    """Two values at several times, one of them before 1970, and rows without a value."""
+    times = [(-3, 1), (0, 1), (2, 1), (58, 2), (59, 1), (61, 2), (61, None), (200, None), (61, 2)]
+    board = windows.sliding_count_and_distinct(
+        spark.createDataFrame(times, "s long, v long").select(F.timestamp_seconds("s").alias("ts"), "v"), "ts", "v", 5, 1)
+    expected = {start: [v for s, v in times if start <= s < start + 5] for start in range(-10, 210)}
+    found = {int(r.start): (r.pv, r.uv) for r in board.select(F.unix_seconds("window_start").alias("start"), "pv", "uv").collect()}
+    assert found == {start: (len(held), len(set(held) - {None})) for start, held in expected.items() if held}
+    plan = board._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or" in plan
