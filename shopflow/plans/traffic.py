@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.hashing import bitmap_offset
 from shopflow.functions.time import event_time
-from shopflow.operators.ranking import rank_in_window
+from shopflow.operators.ranking import contenders, rank_in_window
 from shopflow.operators.windows import (sliding_count, sliding_count_and_distinct,
                                         sliding_distinct, tumbling)
 from shopflow.session import use_utc
@@ -32,7 +32,7 @@ def page_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_from(pv: DataFrame, size_s: int = HOUR, slide_s: int = 300, n: int = 5) -> DataFrame:
     """Top ``n`` items per sliding window by view count, ties to the lower item id."""
-    counts = sliding_count(pv, "event_ts", ["item_id"], size_s, slide_s)
+    counts = sliding_count(contenders(pv, "event_ts", "item_id", size_s, slide_s, n), "event_ts", ["item_id"], size_s, slide_s)
     ranked = rank_in_window(counts, "item_id", n=n)
     return ranked.select("window_end", "item_id", "cnt", F.col("row_num").cast("int"))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopflow.operators import windows
+from shopflow.operators import ranking, windows
 from shopflow.operators.sequence import neighbours, positions, prefix_aggregate
 from shopflow.operators.windows import sliding_count
 
@@ -68,6 +68,25 @@ def test_partition_count_does_not_change_sliding_counts(events):
     assert one.select(plain.columns).exceptAll(plain).count() == 0 and one.count() == plain.count()
 
 
+@pytest.mark.parametrize("size_s, slide_s, skip", [(3600, 300, False), (600, 5, True)])
+def test_contenders_keep_every_ranking(spark, monkeypatch, size_s, slide_s, skip):
+    """Frequent, seldom and tied keys: few rows are left, and the rankings are those of all rows."""
+    monkeypatch.setattr(ranking, "FEW_COPIES", 0)
+    rows = spark.range(40_000).select(
+        F.timestamp_seconds(F.lit(1_763_596_800) + F.pmod(F.xxhash64("id", F.lit(1)), F.lit(size_s * 6))).alias("ts"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 7).otherwise(F.pmod(F.xxhash64("id", F.lit(2)), F.lit(9000)) + 10).alias("key"),
+        F.when(F.col("id") % 50 == 0, 30).otherwise(0).alias("skip")).persist()
+    skip_col = "skip" if skip else None
+    kept = ranking.contenders(rows, "ts", "key", size_s, slide_s, 3, skip_col=skip_col)
+
+    def ranked(found):
+        return sorted(map(tuple, ranking.rank_in_window(
+            windows.sliding_count(found, "ts", ["key"], size_s, slide_s, skip_col=skip_col), "key", n=3).collect()))
+
+    assert kept.count() < rows.count() * 0.75
+    assert ranked(kept) == ranked(rows)
+
+
 def test_values_are_not_copied_into_every_window_of_a_board(spark):
     """Two values at several times, one of them before 1970, and rows without a value."""
     times = [(-3, 1), (0, 1), (2, 1), (58, 2), (59, 1), (61, 2), (61, None), (200, None), (61, 2)]
