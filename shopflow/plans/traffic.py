@@ -83,6 +83,9 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot-items ranking answered as SQL over the registered behaviour view."""
     use_utc(spark)
     view = register_behavior_view(spark, data_dir)
+    views = spark.sql(f"SELECT item_id, behavior, event_ts FROM {view} WHERE behavior = 'pv'")
+    view = f"{view}_contenders"
+    contenders(views, "event_ts", "item_id", HOUR, 300, 5).createOrReplaceTempView(view)
     size_us, slide_us = HOUR * 1_000_000, 300 * 1_000_000
     return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=5, size_us=size_us, slide_us=slide_us,
                                                last_k=size_us // slide_us - 1))

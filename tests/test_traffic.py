@@ -1,5 +1,6 @@
 import pytest
 
+from shopflow.operators import ranking
 from shopflow.plans import traffic
 from tests.oracle import assert_same, duckdb_result
 
@@ -45,3 +46,9 @@ def test_panes_equal_plain_windows(spark):
     plain = (df.groupBy(F.window("event_ts", "1 hour", "5 minutes"), "item_id").count()
                .select("item_id", F.col("window.end").alias("window_end"), F.col("count").alias("cnt")))
     assert sorted(panes.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize("job, sql", [(traffic.hot_items_sql, traffic.HOT_ITEMS_SQL)])
+def test_rankings_without_rows_that_cannot_count(spark, sf_small, monkeypatch, job, sql):
+    monkeypatch.setattr(ranking, "FEW_COPIES", 0)
+    assert_same(job(spark, sf_small), sql, sf_small)
