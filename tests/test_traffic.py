@@ -48,7 +48,8 @@ def test_panes_equal_plain_windows(spark):
     assert sorted(panes.collect()) == sorted(plain.collect())
 
 
-@pytest.mark.parametrize("job, sql", [(traffic.hot_items_sql, traffic.HOT_ITEMS_SQL)])
+@pytest.mark.parametrize("job, sql", [(traffic.hot_items_sql, traffic.HOT_ITEMS_SQL),
+                                      (traffic.hot_items_top3, traffic.HOT_ITEMS_TOP3_SQL)])
 def test_rankings_without_rows_that_cannot_count(spark, sf_small, monkeypatch, job, sql):
     monkeypatch.setattr(ranking, "FEW_COPIES", 0)
     assert_same(job(spark, sf_small), sql, sf_small)
