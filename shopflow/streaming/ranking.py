@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, micros
-from shopflow.operators.ranking import rank_in_window
+from shopflow.operators.ranking import contenders, rank_in_window
 from shopflow.operators.windows import pane_width, sliding_count
 from shopflow.streaming.merged_store import MergedStore, Table, summed
 
@@ -42,9 +42,14 @@ class WindowRanking:
         skip = F.col("skip") if "skip" in rows.columns else F.lit(0).cast("long")
         return rows.groupBy(pane.alias("pane"), self.key, skip.alias("skip")).agg(F.count(F.lit(1)).alias("cnt"))
 
+    @property
+    def _skip(self) -> dict[str, str]:
+        return {"skip_col": "skip"} if self.size_s // self.slide_s > 12 else {}
+
     def counts(self, panes: DataFrame) -> DataFrame:
-        skip = {"skip_col": "skip"} if self.size_s // self.slide_s > 12 else {}
-        return sliding_count(panes, "pane", [self.key], self.size_s, self.slide_s, weight=F.col("cnt"), **skip)
+        """Rows per window and key, for all keys that can be among the top ``n`` of a window."""
+        panes = contenders(panes, "pane", self.key, self.size_s, self.slide_s, self.n, weight="cnt", **self._skip)
+        return sliding_count(panes, "pane", [self.key], self.size_s, self.slide_s, weight=F.col("cnt"), **self._skip)
 
     def ranked(self, counts: DataFrame) -> DataFrame:
         return rank_in_window(counts, self.key, n=self.n).select("window_end", self.key, "cnt", F.col("row_num").cast("int"))
@@ -64,6 +69,7 @@ class WindowRanking:
         panes = panes.filter(F.col("pane") < F.timestamp_micros(F.lit(closed)))
         counts = self.counts(panes).filter(micros("window_end") <= closed)
         if closed_before is not None:
-            changed = self.counts(changes).select("window_end", F.lit(True).alias("changed")).distinct()
+            changed = (sliding_count(changes, "pane", [], self.size_s, self.slide_s, weight=F.col("cnt"), **self._skip)
+                       .select("window_end", F.lit(True).alias("changed")))
             counts = counts.join(changed, "window_end", "left").filter((micros("window_end") > closed_before) | F.col("changed"))
         return self.ranked(counts)
