@@ -86,7 +86,7 @@ def _steps(w: Warehouse) -> list[tuple[str, Callable[[], DataFrame]]]:
         return w.table("cleaned/app_messages").filter(F.col("kind") == "page")
 
     return [
-        ("cleaned/app_messages", lambda: clean_messages(load_table(spark, data, "app_log"))),
+        ("cleaned/app_messages", lambda: clean_messages(load_table(spark, data, "app_log"), cut=True)),
         ("cleaned/log_records", lambda: wh.split_logs(w.table("cleaned/app_messages"))),
         ("cleaned/changes", lambda: normalize_changes(load_table(spark, data, "db_binlog"))),
         ("cleaned/routed", lambda: route(w.table("cleaned/changes"), load_rules(spark, data))),

@@ -9,11 +9,14 @@ read.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import event_time
-from shopflow.sources.tables import load_table
+from shopflow.session import subfolder
+from shopflow.sources.tables import computed_once, load_table
 
 APP_MESSAGE_SCHEMA = (
     "common struct<mid:string, uid:string, vc:string, ch:string, ar:string, is_new:string,"
@@ -32,18 +35,19 @@ def parse_app_messages(raw: DataFrame, value_col: str = "value") -> DataFrame:
     array, which text behind the closing brace makes malformed.  A time
     written as a decimal number counts by its whole milliseconds.
     """
-    m = F.from_json(F.col(value_col), APP_MESSAGE_SCHEMA)
-    one = F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]")))
+    one = F.col("_one")
+    raw = computed_once(raw, m=F.from_json(F.col(value_col), APP_MESSAGE_SCHEMA),
+                        _one=F.try_parse_json(F.concat(F.lit("["), F.col(value_col), F.lit("]"))))
 
     def kind(path: str) -> F.Column:
         return F.schema_of_variant(F.try_variant_get(one, path, "variant"))
 
     numeric = kind("$[0].ts").isin("BIGINT", "DOUBLE", "FLOAT") | kind("$[0].ts").startswith("DECIMAL")
     ts = F.when(numeric, F.try_variant_get(one, "$[0].ts", "bigint"))
-    out = raw.withColumns({"m": m, "_mid": kind("$[0].common.mid"), "_more": kind("$[1]"), "_ts": ts})
+    out = raw.withColumns({"_mid": kind("$[0].common.mid"), "_more": kind("$[1]"), "_ts": ts})
     valid = F.coalesce(F.col("m").isNotNull() & (F.col("_mid") == "STRING") & F.col("_more").isNull()
                        & F.col("_ts").isNotNull(), F.lit(False))
-    return out.withColumns({"m": F.col("m").withField("ts", F.col("_ts")), "valid": valid}).drop("_mid", "_more", "_ts")
+    return out.withColumns({"m": F.col("m").withField("ts", F.col("_ts")), "valid": valid}).drop("_one", "_mid", "_more", "_ts")
 
 
 def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +96,18 @@ def flatten_messages(parsed: DataFrame) -> DataFrame:
         m["page"]["during_time"].alias("during_time"), m["displays"].alias("displays"))
 
 
-def clean_messages(raw: DataFrame) -> DataFrame:
-    """Valid, deduplicated, repaired messages, flattened (a value delivered twice counts once)."""
-    parsed = parse_app_messages(raw.select("value").dropDuplicates(["value"]))
-    return repair_new_visitor(flatten_messages(parsed))
+def clean_messages(raw: DataFrame, cut: bool = False) -> DataFrame:
+    """Valid, deduplicated, repaired messages, flattened (a value delivered twice counts once).
+
+    The repair reads the messages twice.  With ``cut`` they are written first,
+    so that they are deduplicated and parsed once.
+    """
+    msgs = flatten_messages(parse_app_messages(raw.select("value").dropDuplicates(["value"])))
+    if cut:
+        path = subfolder(msgs.sparkSession, f"messages-{uuid4()}")
+        msgs.write.parquet(path)
+        msgs = msgs.sparkSession.read.schema(msgs.schema).parquet(path)
+    return repair_new_visitor(msgs)
 
 
 def is_entry_page(last_page_col: str = "last_page_id"):

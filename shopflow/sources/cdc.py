@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import event_time
-from shopflow.sources.tables import load_table
+from shopflow.sources.tables import computed_once, load_table
 
 CHANGE_SCHEMA = ("before map<string,string>, after map<string,string>,"
                  " source struct<db:string, table:string, file:string, pos:long>,"
@@ -34,31 +34,29 @@ REWRITTEN_NUMBER = r"""[:,\[]\s*-?[0-9]+([.eE]|[0-9]{17})"""
 BARE_NUMBER = r"""\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)"""
 
 
-def _envelope(value: F.Column) -> F.Column:
-    """The parsed envelope, with the numbers of both row images as written.
-
-    Where parsing would rewrite a number, the images are read once more from
-    the text with its bare numbers in quotes; nested objects and lists keep
-    their own text.
-    """
-    c = F.from_json(value, CHANGE_SCHEMA)
-    quoted = F.from_json(F.regexp_replace(value, BARE_NUMBER, '$1"$2"'), IMAGES_SCHEMA)
-
+def _as_written(c: F.Column, quoted: F.Column) -> F.Column:
+    """The parsed envelope ``c`` with the numbers of both row images as ``quoted`` has them; nested objects and lists keep their own text."""
     def as_written(image: str) -> F.Column:
         return F.map_zip_with(c[image], quoted[image], lambda k, plain, written: F.when(
             plain.startswith("{") | plain.startswith("["), plain).otherwise(written))
 
     exact = c.withField("before", as_written("before")).withField("after", as_written("after"))
-    return F.when(value.rlike(REWRITTEN_NUMBER) & quoted.isNotNull(), exact).otherwise(c)
+    return F.when(quoted.isNotNull(), exact).otherwise(c)
 
 
 def parse_changes(raw: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add the parsed envelope ``c`` and ``valid`` (op, source.db and source.table present)."""
-    raw = raw.withColumn("c", _envelope(F.col(value_col)))
+    """Add the parsed envelope ``c`` and ``valid`` (op, source.db and source.table present).
+
+    Where parsing would rewrite a number, the images are read once more from
+    the text with its bare numbers in quotes.
+    """
+    value = F.col(value_col)
+    quoted = F.from_json(F.regexp_replace(value, BARE_NUMBER, '$1"$2"'), IMAGES_SCHEMA)
+    raw = computed_once(raw, c=F.from_json(value, CHANGE_SCHEMA), _quoted=F.when(value.rlike(REWRITTEN_NUMBER), quoted))
     c = F.col("c")
     valid = F.coalesce(c.isNotNull() & c["op"].isNotNull() & c["source"]["db"].isNotNull()
                        & c["source"]["table"].isNotNull(), F.lit(False))
-    return raw.withColumn("valid", valid)
+    return raw.withColumns({"valid": valid, "c": _as_written(c, F.col("_quoted"))}).drop("_quoted")
 
 
 def change_type(op) -> F.Column:

@@ -7,7 +7,8 @@ that needs two columns reads two columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Fixed positional layouts of the delimited (headerless, unquoted) event files.
@@ -104,3 +105,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     # The pattern lets a stream read the table whether it is one file or a folder of files.
     return reader.parquet(f"{table_path(data_dir, name)}*")
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns, such as parsed text, that are computed once per row.
+
+    Filters on a column added by ``withColumn`` compute it again, even before
+    an earlier shuffle; they stay behind a generated one.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))

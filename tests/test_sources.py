@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from shopflow.plans import text
-from shopflow.sources import files
+from shopflow.sources import app_log, cdc, files
 from shopflow.sources.tables import LOGIN_SCHEMA, SENSOR_SCHEMA
 
 
@@ -68,3 +68,13 @@ def test_jvm_tokenizer_matches_python_runs(spark):
     df = spark.createDataFrame([(t,) for t in texts], "item string").select("item", keywords("item").alias("k"))
     for row in df.collect():
         assert row["k"] == tokenize(row["item"], frozenset(), 1)
+
+
+def test_no_filter_parses_messages_again(spark):
+    # a made-up text; only the plan is looked at
+    raw = spark.createDataFrame([("{}",)], "value string")
+    messages = app_log.flatten_messages(app_log.parse_app_messages(raw.dropDuplicates(["value"])))
+    for rows in (messages, cdc.normalize_changes(raw)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "from_json" in plan
+        assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
