@@ -51,18 +51,43 @@ def expand_panes(df: DataFrame, size_s: float, slide_s: float, pane_col: str = "
     single long ``_j`` is cheaper than on two timestamps; ``with_bounds`` adds
     them afterwards.
     """
+    j_lo, j_hi = _windows_holding(size_s, slide_s, pane_col, first_window_offset)
+    # a row too late for every window gets an empty list, never a reversed range
+    j_seq = F.sequence(j_lo, j_hi) if first_window_offset is None else F.when(j_lo <= j_hi, F.sequence(j_lo, j_hi)).otherwise(
+        F.array().cast("array<long>"))
+    return df.withColumn("_j", F.explode(j_seq)).drop(pane_col)
+
+
+def _windows_holding(size_s: float, slide_s: float, pane_col: str, first_window_offset: Column | None) -> tuple[Column, Column]:
+    """Index of the first and of the last window that hold a pane."""
     w = pane_width(size_s, slide_s)
     size, slide = _us(size_s), _us(slide_s)
     p = F.col(pane_col) * F.lit(w)
-    j_hi = floor_div(p, slide)
     j_lo = -floor_div(F.lit(size) - w - p, slide)  # ceil((p + w - size) / slide)
-    if first_window_offset is not None:
-        j_lo = j_lo + first_window_offset
-        # a row too late for every window gets an empty list, never a reversed range
-        j_seq = F.when(j_lo <= j_hi, F.sequence(j_lo, j_hi)).otherwise(F.array().cast("array<long>"))
-    else:
-        j_seq = F.sequence(j_lo, j_hi)
-    return df.withColumn("_j", F.explode(j_seq)).drop(pane_col)
+    return j_lo if first_window_offset is None else j_lo + first_window_offset, floor_div(p, slide)
+
+
+#: Windows that are counted in one place, as a multiple of those that hold one pane.
+BLOCK = 4
+
+
+def _counts_in_tasks(panes: DataFrame, keys: list[str], size_s: float, slide_s: float, count_name: str, tasks: int,
+                     first_window_offset: Column | None) -> DataFrame:
+    """Window sums over so many tasks.
+
+    Panes are small until they are copied into their windows, so a task that
+    was sized by its panes could not hold the copies.  Here panes go to the task
+    of their key and block of windows, and the copies never leave it.
+    """
+    block = BLOCK * -(-_us(size_s) // _us(slide_s))
+    first, last = _windows_holding(size_s, slide_s, "_pane", first_window_offset)
+    held = panes.select(*keys, "_c", first.alias("_first"), last.alias("_last")).filter("_first <= _last")
+    dealt = (held.withColumn("_blk", F.explode(F.sequence(floor_div(F.col("_first"), block), floor_div(F.col("_last"), block))))
+                 .repartition(tasks, *keys, "_blk"))
+    start = F.col("_blk") * block
+    copies = dealt.select(*keys, "_blk", "_c", F.explode(F.sequence(
+        F.greatest("_first", start), F.least("_last", start + (block - 1)))).alias("_j"))
+    return copies.groupBy(*keys, "_blk", "_j").agg(F.sum("_c").alias(count_name)).drop("_blk")
 
 
 def with_bounds(df: DataFrame, size_s: float, slide_s: float, index_col: str = "_j") -> DataFrame:
@@ -109,17 +134,21 @@ def _range_sums(panes: DataFrame, keys: list[str], windows_per_pane: int, count_
 
 def sliding_count(df: DataFrame, ts_col: str, keys: list[str], size_s: float,
                   slide_s: float, count_name: str = "cnt", weight: Column | None = None,
-                  skip_col: str | None = None) -> DataFrame:
+                  skip_col: str | None = None, tasks: int | None = None) -> DataFrame:
     """Rows per window and key, for tumbling (slide == size) or sliding windows.
 
     ``weight`` counts each row that many times.  ``skip_col`` (int) is the
     number of a row's earliest windows it must not be counted in, for rows
-    that arrived too late for them.
+    that arrived too late for them.  ``tasks`` spreads the copies of panes in
+    sliding windows over so many tasks.
     """
     measure = F.count(F.lit(1)) if weight is None else F.sum(weight)
     extra = [skip_col] if skip_col else []
     panes = (with_pane(df, ts_col, size_s, slide_s)
              .groupBy("_pane", *keys, *extra).agg(measure.alias("_c")))
+    if tasks:
+        offset = F.col(skip_col) if skip_col else None
+        return with_bounds(_counts_in_tasks(panes, keys, size_s, slide_s, count_name, tasks, offset), size_s, slide_s)
     if skip_col:
         expanded = expand_panes(panes, size_s, slide_s, first_window_offset=F.col(skip_col))
         summed = expanded.groupBy(*keys, "_j").agg(F.sum("_c").alias(count_name))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.hashing import bitmap_offset
 from shopflow.functions.time import event_time
-from shopflow.operators.ranking import contenders, rank_in_window
+from shopflow.operators.ranking import contender_counts, contenders_and_tasks, rank_in_window
 from shopflow.operators.windows import (sliding_count, sliding_count_and_distinct,
                                         sliding_distinct, tumbling)
 from shopflow.session import use_utc
@@ -32,8 +32,7 @@ def page_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_items_from(pv: DataFrame, size_s: int = HOUR, slide_s: int = 300, n: int = 5) -> DataFrame:
     """Top ``n`` items per sliding window by view count, ties to the lower item id."""
-    counts = sliding_count(contenders(pv, "event_ts", "item_id", size_s, slide_s, n), "event_ts", ["item_id"], size_s, slide_s)
-    ranked = rank_in_window(counts, "item_id", n=n)
+    ranked = rank_in_window(contender_counts(pv, "event_ts", "item_id", size_s, slide_s, n), "item_id", n=n)
     return ranked.select("window_end", "item_id", "cnt", F.col("row_num").cast("int"))
 
 
@@ -60,7 +59,7 @@ SELECT window_end, item_id, cnt, CAST(row_num AS INT) AS row_num FROM (
          ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
   FROM (
     SELECT timestamp_micros((pane - k) * {slide_us} + {size_us}) AS window_end, item_id, SUM(c) AS cnt
-    FROM (SELECT FLOOR(unix_micros(event_ts) / {slide_us}) AS pane, item_id, COUNT(*) AS c
+    FROM (SELECT {spread} FLOOR(unix_micros(event_ts) / {slide_us}) AS pane, item_id, COUNT(*) AS c
           FROM {view} WHERE behavior = 'pv'
           GROUP BY FLOOR(unix_micros(event_ts) / {slide_us}), item_id)
     LATERAL VIEW explode(sequence(0, {last_k})) panes AS k
@@ -85,9 +84,11 @@ def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     view = register_behavior_view(spark, data_dir)
     views = spark.sql(f"SELECT item_id, behavior, event_ts FROM {view} WHERE behavior = 'pv'")
     view = f"{view}_contenders"
-    contenders(views, "event_ts", "item_id", HOUR, 300, 5).createOrReplaceTempView(view)
+    found, tasks = contenders_and_tasks(views, "event_ts", "item_id", HOUR, 300, 5)
+    found.createOrReplaceTempView(view)
+    spread = f"/*+ REPARTITION({tasks}, item_id) */" if tasks else ""
     size_us, slide_us = HOUR * 1_000_000, 300 * 1_000_000
-    return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=5, size_us=size_us, slide_us=slide_us,
+    return spark.sql(HOT_ITEMS_VIEW_SQL.format(view=view, n=5, spread=spread, size_us=size_us, slide_us=slide_us,
                                                last_k=size_us // slide_us - 1))
 
 

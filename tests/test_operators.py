@@ -97,3 +97,17 @@ def test_values_are_not_copied_into_every_window_of_a_board(spark):
     assert found == {start: (len(held), len(set(held) - {None})) for start, held in expected.items() if held}
     plan = board._jdf.queryExecution().optimizedPlan().toString()
     assert "bit_or" in plan
+
+
+@pytest.mark.parametrize("size_s, slide_s, skip_col", [(3600, 300, None), (600, 5, "skip")])
+def test_copies_of_rows_in_windows_are_spread_over_tasks(spark, monkeypatch, size_s, slide_s, skip_col):
+    """Rows that fit into one task are counted by many if their copies would not fit."""
+    monkeypatch.setattr(ranking, "FEW_COPIES", 0)
+    monkeypatch.setattr(ranking, "COPIES_PER_TASK", 6000 * (size_s // slide_s) // 10)
+    rows = spark.range(6000).select(
+        F.timestamp_seconds(F.lit(1_763_596_800) + F.pmod(F.xxhash64("id"), F.lit(size_s * 6))).alias("ts"),
+        (F.col("id") % 90).alias("key"), F.when(F.col("id") % 50 == 0, 130).otherwise(F.col("id") % 3).alias("skip"))
+    spread = ranking.contender_counts(rows, "ts", "key", size_s, slide_s, 90, skip_col=skip_col)
+    plain = windows.sliding_count(rows, "ts", ["key"], size_s, slide_s, skip_col=skip_col)
+    assert spread.rdd.getNumPartitions() >= 10
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
