@@ -81,4 +81,5 @@ def stored_hot_items(spark: SparkSession, data_dir: str, files_per_trigger: int
     records = stream_table(spark, data_dir, "behavior_log", files_per_trigger)
     start_ranking(records, f"{root}/topic", f"{root}/counts", f"{root}/checkpoint", available_now=True).awaitTermination()
     ranking = item_ranking()
-    return ranking.standing(MergedStore(spark, f"{root}/counts", {"panes": ranking.table}))
+    still_open = ranking.still_open(MergedStore(spark, f"{root}/counts", {"panes": ranking.table}))
+    return read_ranked(spark, f"{root}/topic").unionByName(still_open)

@@ -102,4 +102,4 @@ def stored_hot_pages(spark: SparkSession, data_dir: str, files_per_trigger: int
     root = subfolder(spark, f"hot-pages-{uuid4()}")
     lines = stream_table(spark, data_dir, "access_log", files_per_trigger)
     start_hot_pages(lines, f"{root}/out", f"{root}/checkpoint", available_now=True).awaitTermination()
-    return page_ranking().standing(MergedStore(spark, f"{root}/out/state", TABLES))
+    return latest_rankings(spark, f"{root}/out").unionByName(page_ranking().still_open(MergedStore(spark, f"{root}/out/state", TABLES)))

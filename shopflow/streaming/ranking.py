@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, micros
-from shopflow.operators.ranking import contenders, rank_in_window
+from shopflow.operators.ranking import contender_counts, rank_in_window
 from shopflow.operators.windows import pane_width, sliding_count
 from shopflow.streaming.merged_store import MergedStore, Table, summed
 
@@ -48,8 +48,7 @@ class WindowRanking:
 
     def counts(self, panes: DataFrame) -> DataFrame:
         """Rows per window and key, for all keys that can be among the top ``n`` of a window."""
-        panes = contenders(panes, "pane", self.key, self.size_s, self.slide_s, self.n, weight="cnt", **self._skip)
-        return sliding_count(panes, "pane", [self.key], self.size_s, self.slide_s, weight=F.col("cnt"), **self._skip)
+        return contender_counts(panes, "pane", self.key, self.size_s, self.slide_s, self.n, weight="cnt", **self._skip)
 
     def ranked(self, counts: DataFrame) -> DataFrame:
         return rank_in_window(counts, self.key, n=self.n).select("window_end", self.key, "cnt", F.col("row_num").cast("int"))
@@ -58,6 +57,12 @@ class WindowRanking:
         """Every window's ranking as of now, open windows included."""
         return self.ranked(self.counts(store.read("panes")))
 
+    def still_open(self, store: MergedStore) -> DataFrame:
+        """Rankings as of now of the windows that no batch has closed, and so none has published."""
+        closed = store.notes.get("closed", 0)
+        since = F.timestamp_micros(F.lit(closed - self.size_s * MICROS_PER_SECOND))
+        return self.ranked(self.counts(store.read("panes", F.col("pane") >= since)).filter(micros("window_end") > closed))
+
     def due(self, store: MergedStore, changes: DataFrame, closed_before: int | None, closed: int) -> DataFrame:
         """Rankings of the windows that end by ``closed`` and either end after ``closed_before`` or are changed.
 

@@ -102,6 +102,17 @@ def test_hot_pages_judge_each_line_at_its_arrival(spark, sf_small, dealt, tmp_pa
     same(hot_pages.stored_hot_pages(spark, data, files_per_trigger=1), weblog.hot_pages(spark, sf_small))
 
 
+@pytest.mark.parametrize("seconds", [[], [0, 5, 4000, 3999, 9000]])
+def test_published_rankings_are_not_ranked_again(spark, tmp_path, monkeypatch, seconds):
+    # made-up lines, two of them in windows that are open at the end
+    lines = [(1_763_596_800 + i, f"1.1.1.1 - - 20/11/2025:{t // 3600:02d}:{t // 60 % 60:02d}:{t % 60:02d} +0000 GET /p{i % 2}") for i, t in enumerate(seconds)]
+    rows = spark.createDataFrame(lines, "ingest_ts long, line string").select(F.timestamp_seconds("ingest_ts").alias("ingest_ts"), "line")
+    rows.coalesce(1).write.parquet(str(tmp_path / "access_log.parquet"))
+    monkeypatch.delattr(hot_pages.WindowRanking, "standing")
+    found, wanted = (job(spark, str(tmp_path)) for job in (hot_pages.stored_hot_pages, weblog.hot_pages))
+    assert sorted(found.collect()) == sorted(wanted.collect()) and bool(seconds) == (found.count() > 0)
+
+
 def test_lines_too_late_are_kept_apart_wherever_batches_end(spark, tmp_path):
     at = lambda s: f"20/11/2025:{s // 3600:02d}:{s // 60 % 60:02d}:{s % 60:02d}"
     sent = [(i, t, f"/p{i % 3}") for i, t in enumerate([0, 5, 4000, 3, 4000, 3330, 3344, 4000, 7000, 7000])]
