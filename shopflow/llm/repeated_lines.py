@@ -54,7 +54,7 @@ def words(text: Column) -> Column:
 
 
 def _ends_sentence(word: Column) -> Column:
-    return F.endswith(word, F.lit("\n")) | F.substring(word, -2, 2).isin(". ", "! ", "? ")
+    return F.endswith(word, F.lit("\n")) | F.endswith(word, F.lit(". ")) | F.endswith(word, F.lit("! ")) | F.endswith(word, F.lit("? "))
 
 
 def _hash(word: Column) -> Column:
@@ -68,8 +68,8 @@ def line_ends(words: Column, hashes: Column) -> Column:
     sentence is cut without regard to its neighbours.  Of equal words the last
     one is taken.
     """
-    keys = F.transform(hashes, lambda h, place: F.when(_ends_sentence(F.get(words, place)), F.lit(-_PLACES)).otherwise(
-        F.shiftright(h, 34)) * _PLACES - place)
+    keys = F.transform(words, lambda word, place: F.when(_ends_sentence(word), F.lit(-_PLACES)).otherwise(
+        F.shiftright(F.get(hashes, place), 34)) * _PLACES - place)
     # A sentence also ends before the first word, so that the text's first sentences are cut like all others.
     before = F.array_repeat(F.lit(1 - _PLACES * _PLACES), NEAR)
     keys = F.concat(before, F.slice(keys, 1, F.size(words) - 1), F.array(-_PLACES * _PLACES - F.size(words) + 1))
@@ -85,19 +85,19 @@ def _windows(docs: DataFrame) -> DataFrame:
     """doc_id, hash and place of every window; a text of fewer lines is one window.
 
     A place is the number of the first word times _SPAN, plus how many words follow it in the window.
+    Each window becomes a row before it is hashed: Spark compiles expressions over rows, but interprets those over array elements.
     """
-    def window(each: Column, ends: Column, line: Column) -> Column:
-        first = F.coalesce(F.get(ends, line - 1) + 1, F.lit(0))
-        last = F.coalesce(F.get(ends, line + LINES - 1), F.size(each) - 1)
-        return _let(F.struct(first.alias("first"), last.alias("last")), lambda w: F.struct(
-            F.xxhash64(F.slice(each, w["first"] + 1, w["last"] - w["first"] + 1)).alias("window"),
-            (w["first"].cast("long") * _SPAN + w["last"] - w["first"]).alias("place")))
-
-    def windows(words: Column) -> Column:
-        return _let(F.transform(words, _hash), lambda each: _let(line_ends(words, each), lambda ends: F.transform(
-            F.slice(ends, 1, F.greatest(F.size(ends) - (LINES - 1), F.lit(1))), lambda _, line: window(each, ends, line))))
-
-    return docs.filter(F.length("text") >= LEAST_WORDS).select("doc_id", F.inline(_let(words(F.col("text")), windows)))
+    def cut(words: Column) -> Column:
+        return _let(F.transform(words, _hash), lambda each: F.array(F.struct(each.alias("each"), line_ends(words, each).alias("ends"))))
+
+    texts = docs.filter(F.length("text") >= LEAST_WORDS).select("doc_id", F.inline(_let(words(F.col("text")), cut)))
+    starts = F.slice("ends", F.lit(1), F.greatest(F.size("ends") - (LINES - 1), F.lit(1)))
+    first = F.coalesce(F.get("ends", F.col("line") - 1) + 1, F.lit(0))
+    last = F.coalesce(F.get("ends", F.col("line") + LINES - 1), F.size("each") - 1)
+    found = texts.select("doc_id", "each", "ends", F.posexplode(starts).alias("line", "end")).select(
+        "doc_id", "each", first.alias("first"), (last - first).alias("more"))
+    return found.select("doc_id", F.xxhash64(F.slice("each", F.col("first") + 1, F.col("more") + 1)).alias("window"),
+                        (F.col("first").cast("long") * _SPAN + F.col("more")).alias("place"))
 
 
 def _frequent(windows: DataFrame) -> list[int]:

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shopflow.llm import repeated_lines
 from shopflow.llm.components import connected_components
 from shopflow.llm.contamination import benchmark_leaks
 from shopflow.llm.fingerprints import fingerprint_texts, with_next_text, within_radius
@@ -134,6 +135,28 @@ def test_repeated_passage_of_two_long_sentences(spark):
             assert found[i] == text
 
 
+def test_windows_are_three_lines_hashed_in_compiled_code(spark, capsys):
+    rng = random.Random(4)
+    words = lambda n: "".join(f"v{rng.randrange(10**6)}{rng.choice([' '] * 9 + ['. ', '! ', '.', chr(10), chr(9) + ' '])}" for _ in range(n))
+    passage = words(60)
+    rows = [(1, words(40) + passage), (2, passage + words(30)), (3, passage), (4, "one line of a few words"), (5, None), (6, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = repeated_lines.words(F.col("text"))
+    ends = docs.select("doc_id", cut.alias("words"), repeated_lines.line_ends(cut, F.transform(cut, repeated_lines._hash)).alias("ends"))
+    expected = {}
+    for r in ends.filter(F.length("text") >= repeated_lines.LEAST_WORDS).collect():
+        for i in range(max(1, len(r.ends) - 2)):
+            first, last = r.ends[i - 1] + 1 if i else 0, r.ends[min(i + 2, len(r.ends) - 1)]
+            expected[r.doc_id, first * repeated_lines._SPAN + last - first] = tuple(w.rstrip(" \t\r\n") for w in r.words[first:last + 1])
+    windows = repeated_lines._windows(docs)
+    found = {(r.doc_id, r.place): r.window for r in windows.collect()}
+    assert found.keys() == expected.keys()
+    assert len(set(found.values())) == len(set(expected.values())) == len({(found[k], expected[k]) for k in found}) < len(found)
+    capsys.readouterr()
+    windows.explain()
+    assert re.search(r"\*\(\d+\) Project \[[^\n]*xxhash64\(slice\(", capsys.readouterr().out)
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(5)
     words = lambda n: " ".join(f"v{rng.randrange(10**6)}" for _ in range(n))
