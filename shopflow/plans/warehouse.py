@@ -47,15 +47,22 @@ def app_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_logs(msgs: DataFrame) -> DataFrame:
-    """Start, page and display records of clean messages, in one long table."""
-    base = ["mid", "ts", "is_new"]
-    main = msgs.select(F.col("kind").alias("stream"), *base, "page_id", "last_page_id", "item", "item_type")
-    displays = (msgs.filter(F.col("kind") == "page")
-                    .select(*base, "page_id", F.explode("displays").alias("d"))
-                    .select(F.lit("display").alias("stream"), *base, "page_id",
-                            F.lit(None).cast("string").alias("last_page_id"),
-                            F.col("d.item").alias("item"), F.col("d.item_type").alias("item_type")))
-    return main.unionByName(displays)
+    """Start, page and display records of clean messages, in one long table.
+
+    One pass over the messages: the first entry of each stands for the message
+    itself, the others for the displays of a page.
+    """
+    displays = F.coalesce(F.when(F.col("kind") == "page", F.col("displays")), F.array())
+    entries = msgs.select("kind", "mid", "ts", "is_new", "page_id", "last_page_id", "item", "item_type",
+                          F.posexplode(F.concat(F.array(F.lit(None)), displays)).alias("place", "d"))
+
+    def own_or_shown(own: str, shown: F.Column) -> F.Column:
+        return F.when(F.col("place") == 0, F.col(own)).otherwise(shown).alias(own)
+
+    return entries.select(
+        F.when(F.col("place") == 0, F.col("kind")).otherwise("display").alias("stream"), "mid", "ts", "is_new", "page_id",
+        own_or_shown("last_page_id", F.lit(None)), own_or_shown("item", F.col("d.item")),
+        own_or_shown("item_type", F.col("d.item_type")))
 
 
 def base_log_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def process_batch(batch: DataFrame, batch_id: int, rules_path: str, out_root: st
         return
     attempt = new_attempt()
     day = F.to_date(F.timestamp_millis(F.col("c")["ts_ms"]))
-    parsed = without_copies(store, parse_changes(batch), day, attempt)
+    parsed = without_copies(store, batch, parse_changes, day, attempt)
     try:
         store.write(parsed.filter(~F.col("valid")).select("ingest_ts", "value"), "quarantine", attempt)
         rules = spark.read.parquet(rules_path).dropDuplicates(["source_table", "operate_type"])

@@ -10,6 +10,7 @@ whole state, so a batch writes as much as it has rows, however much came before.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,37 +52,43 @@ class BatchStore:
         return sorted(a.getPath().getName() for b in fs.listStatus(path) for a in fs.listStatus(b.getPath())[:1])
 
     def read(self, table: str, schema: str, only: dict[str, list] | None = None) -> DataFrame:
-        """Committed rows; ``only`` limits a partition column to some values, whose folders alone are listed."""
+        """Committed rows; ``only`` limits a partition column to some values, whose folders alone are listed.
+
+        An attempt is a folder, so the rows of others are left out before any file is opened.
+        """
         paths = [f"{table}/{c}={v}" for c, values in (only or {}).items() for v in values] or [table]
         paths = [f"{self.root}/{p}" for p in paths if self.exists(p)]
         names = T.StructType.fromDDL(schema).names
         committed = self.attempts()
         if not paths or not committed:
             return self.spark.createDataFrame([], schema)
-        marks = self.spark.createDataFrame([(a,) for a in committed], "attempt string")
         rows = self.spark.read.option("basePath", f"{self.root}/{table}").schema(f"{schema}, attempt string").parquet(*paths)
-        return rows.join(marks, "attempt", "left_semi").select(*names)
+        return rows.filter(F.col("attempt").isin(committed)).select(*names)
 
 
 def new_attempt() -> str:
     return f"a-{uuid.uuid4().hex}"
 
 
-def without_copies(store: BatchStore, batch: DataFrame, day: F.Column, attempt: str) -> DataFrame:
-    """Rows whose ``value`` no earlier row had, in this batch or before it, however long ago.
+def without_copies(store: BatchStore, batch: DataFrame, parse: Callable[[DataFrame], DataFrame], day: F.Column,
+                   attempt: str) -> DataFrame:
+    """Parsed rows whose ``value`` no earlier row had, in this batch or before it, however long ago.
 
-    A copy has the same text and so the same event day: digests of all values
-    are kept by that day, and a batch is compared with the days it touches.
-    Rows without a day are kept together.
+    Copies within the batch go before ``parse``, so only texts are shuffled and
+    each is parsed once.  A copy has the same text and so the same event ``day``:
+    digests of all values are kept by that day, and a batch is compared with the
+    days it touches.  Rows without a day are kept together.  The result is
+    cached; the caller unpersists it.
     """
-    marked = (batch.withColumns({"day": F.coalesce(day.cast("string"), F.lit("none")), "digest": F.sha2(F.col("value").cast("binary"), 256)})
-                   .dropDuplicates(["day", "digest"]).persist())
+    texts = batch.withColumn("digest", F.sha2(F.col("value").cast("binary"), 256)).dropDuplicates(["digest"])
+    marked = parse(texts).withColumn("day", F.coalesce(day.cast("string"), F.lit("none"))).persist()
     days = [r.day for r in marked.select("day").distinct().collect()]
     seen = store.read("_seen", "digest string, day string", {"day": days})
-    fresh = marked.join(seen.select("day", "digest"), ["day", "digest"], "left_anti").persist()
+    # Joined by the digest alone, as the rows are already dealt out.
+    fresh = marked.join(seen.select("digest"), "digest", "left_anti").persist()
     store.write(fresh.select("digest", "day"), "_seen", attempt, by="day")
     marked.unpersist()
-    return fresh.drop("day", "digest")
+    return fresh
 
 
 def _fs(spark: SparkSession, path: str):

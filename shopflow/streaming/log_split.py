@@ -41,13 +41,13 @@ def process_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
         return
     attempt = new_attempt()
     day = F.to_date(event_time(F.col("m")["ts"], "ms"))
-    parsed = without_copies(store, parse_app_messages(batch), day, attempt)
+    parsed = without_copies(store, batch, parse_app_messages, day, attempt)
     try:
         store.write(parsed.filter(~F.col("valid")).select("ingest_ts", "value"), "quarantine", attempt)
         msgs = flatten_messages(parsed)
-        known = (store.read("_first_new_day", DAYS_SCHEMA).join(msgs.select("mid").distinct(), "mid", "left_semi")
-                      .groupBy("mid").agg(F.min("first_new_day").alias("known")))
-        days = first_new_days(msgs).join(known, "mid", "full").persist()
+        known = store.read("_first_new_day", DAYS_SCHEMA).withColumnRenamed("first_new_day", "known")
+        days = (first_new_days(msgs).join(known, "mid", "left")
+                                    .groupBy("mid", "first_new_day").agg(F.min("known").alias("known")).persist())
         changed = F.col("known").isNull() | (F.col("first_new_day") < F.col("known"))
         store.write(days.filter(changed).select("mid", "first_new_day"), "_first_new_day", attempt)
         current = days.select("mid", F.least("known", "first_new_day").alias("first_new_day"))

@@ -103,6 +103,25 @@ def test_log_split_keeps_late_messages_and_drops_late_copies(spark, tmp_path):
     assert got == [("a", "0"), ("a", "1"), ("b", "1")]
 
 
+def test_log_split_caches_nothing_beyond_a_batch_and_reads_it_without_a_shuffle(spark, tmp_path):
+    from shopflow.streaming import log_split
+    from shopflow.streaming.commits import BatchStore
+
+    day, out = 86_400_000, str(tmp_path / "out")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    first = [_message("a", day), _message("a", day), None, None, "", "no message"]
+    again = [_message("a", day), _message("a", 2 * day), None, "", "no message"]
+    for number, values in enumerate((first, again)):
+        log_split.process_batch(spark.createDataFrame([(None, v) for v in values], "ingest_ts timestamp, value string"), number, out)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+    assert sorted((r.mid, r.is_new) for r in log_split.read_records(spark, out).collect()) == [("a", "0"), ("a", "1")]
+    store = BatchStore(spark, out)
+    # Texts count once however often they come; missing ones, which equal nothing, once a batch.
+    assert sorted(str(r.value) for r in store.read("quarantine", log_split.RAW_SCHEMA).collect()) == ["", "None", "None", "no message"]
+    plan = store.read("records", log_split.RECORD_SCHEMA)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_stopped_batch_counts_once(spark, tmp_path, monkeypatch):
     from shopflow.streaming import commits, log_split
 

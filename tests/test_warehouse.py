@@ -26,3 +26,19 @@ def test_matches_sql(spark, sf_small, job, sql):
 
 def test_product_stats_matches_sql(spark, sf_small):
     assert_same(warehouse.product_stats(spark, sf_small), warehouse.PRODUCT_STATS_SQL, sf_small)
+
+
+def test_log_records_come_from_one_pass_over_the_messages(spark, tmp_path):
+    shown = "array<struct<display_type:string,item:string,item_type:string,order:bigint,pos_id:bigint>>"
+    schema = ("kind string, mid string, ts timestamp, is_new string, page_id string, last_page_id string, item string, "
+              f"item_type string, displays {shown}")
+    display = ("query", "7", "sku_id", 1, 2)
+    rows = [("start", "a", None, "1", None, None, None, None, [display]), ("page", "b", None, None, "home", "", "3", "sku_id", None),
+            ("page", "c", None, "0", "home", None, None, None, []), ("page", "d", None, "0", "list", "home", "x", "text", [display, None])]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "messages"))
+    records = warehouse.split_logs(spark.read.schema(schema).parquet(str(tmp_path / "messages")))
+    assert sorted(map(tuple, records.drop("ts").collect()), key=str) == sorted([
+        ("start", "a", "1", None, None, None, None), ("page", "b", None, "home", "", "3", "sku_id"),
+        ("page", "c", "0", "home", None, None, None), ("page", "d", "0", "list", "home", "x", "text"),
+        ("display", "d", "0", "list", None, "7", "sku_id"), ("display", "d", "0", "list", None, None, None)], key=str)
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
