@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.time import MICROS_PER_SECOND, floor_div, micros
 from shopflow.operators.joins import filter_by_control
-from shopflow.operators.ranking import rank_in_window
+from shopflow.operators.ranking import contenders_and_tasks, rank_in_window
 from shopflow.operators.windows import pane_width, sliding_count
 from shopflow.plans.sensors import arrival_watermark
-from shopflow.session import use_utc
+from shopflow.session import materialize, use_utc
 from shopflow.sources.tables import load_table
 
 ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
@@ -89,10 +89,20 @@ def hot_pages(spark: SparkSession, data_dir: str, size_s: int = 600, slide_s: in
     The watermark at a line's arrival is the largest event time of valid lines
     that arrived strictly earlier minus ``delay_s``.  A late line still counts
     in every window that had not expired (end - 1 ms + lateness > watermark).
+
+    Requests are counted per pane once and written; only pages that can be
+    among the top ``n`` are then counted in each of their windows, over as many
+    tasks as those counts need.
     """
     use_utc(spark)
     reqs = _late_aware_requests(spark, data_dir, size_s, slide_s, delay_s, lateness_s)
-    counts = sliding_count(reqs, "ts", ["url"], size_s, slide_s, skip_col="skip")
+    width = pane_width(size_s, slide_s)
+    panes = materialize(reqs.groupBy(F.timestamp_micros(floor_div(micros("ts"), width) * width).alias("pane"), "url", "skip")
+                            .agg(F.count(F.lit(1)).alias("requests")))
+    found, tasks = panes, None
+    if size_s % slide_s == 0:
+        found, tasks = contenders_and_tasks(panes, "pane", "url", size_s, slide_s, n, weight="requests", skip_col="skip")
+    counts = sliding_count(found, "pane", ["url"], size_s, slide_s, weight=F.col("requests"), skip_col="skip", tasks=tasks)
     ranked = rank_in_window(counts, "url", n=n)
     return ranked.select("window_end", "url", "cnt", F.col("row_num").cast("int"))
 

@@ -122,3 +122,25 @@ def test_hot_pages_late_line_counts_only_open_windows(spark, tmp_path):
     # /c is 1 minute late: it still counts in windows ending after 00:29:59 - 60 s
     ends = {r["window_end"] for r in weblog.hot_pages(spark, str(tmp_path)).collect() if r["url"] == "/c"}
     assert min(ends) == pd.Timestamp("2025-11-20 00:29:05").to_pydatetime()
+
+
+def test_hot_pages_count_over_many_tasks_only_pages_that_can_rank(spark, monkeypatch, tmp_path):
+    """Made-up lines: three busy pages, many seldom ones, late, repeated, missing and broken lines, and an empty address."""
+    from shopflow.operators import ranking
+
+    rng = np.random.default_rng(5)
+    arrived = pd.Timestamp("2025-11-20 12:00:00") + pd.to_timedelta(np.sort(rng.integers(0, 3000, 3000)), "s")
+    sent = arrived - pd.to_timedelta(np.where(rng.random(3000) < 0.1, rng.integers(0, 1500, 3000), 0), "s")
+    pages = np.where(rng.random(3000) < 0.6, rng.integers(0, 3, 3000), rng.integers(3, 2000, 3000))
+    lines = [f"10.0.0.1 7 - {t:%d/%m/%Y:%H:%M:%S} +0000 GET {f'/p/{p}' if p % 50 else ''}" for t, p in zip(sent, pages)]
+    lines[10:13] = [None, "", "no request"]
+    log = pd.DataFrame({"ingest_ts": arrived.astype("datetime64[us]"), "line": lines})
+    pd.concat([log, log[:200]]).to_parquet(tmp_path / "access_log.parquet", index=False)
+    monkeypatch.setattr(ranking, "FEW_COPIES", 0)
+    monkeypatch.setattr(ranking, "COPIES_PER_TASK", 20_000)
+    found = weblog.hot_pages(spark, str(tmp_path))
+    assert_same(found, weblog.HOT_PAGES_SQL, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan and "LeftSemi" in plan
+    in_sevens = weblog.hot_pages(spark, str(tmp_path), size_s=600, slide_s=7)
+    assert in_sevens.filter("row_num = 1").count() == in_sevens.select("window_end").distinct().count() > 400
