@@ -192,14 +192,15 @@ def wide_order_lines(changes: DataFrame, within_s: int = 5,
     joined = interval_join(orders, lines, ["order_id"], "create_time", "line_time", -within_s, within_s)
     d = _dims(dimensions or partial(current_table, changes))
     w = enrich(joined, d["user"], "user_id", "id", {"user_gender": "gender", "_birthday": "birthday"})
-    w = enrich(w, d["province"], "province_id", "id", {
-        "province_name": "name", "province_area_code": "area_code", "province_iso_code": "iso_code",
-        "province_3166_2_code": "iso_3166_2"})
     w = enrich(w, d["sku"], "sku_id", "id", {"_sku_hit": "hit", "_sku_name": "sku_name", "spu_id": "spu_id",
                                              "tm_id": "tm_id", "category3_id": "category3_id"})
     w = enrich(w, d["spu"], "spu_id", "id", {"spu_name": "spu_name"})
     w = enrich(w, d["trademark"], "tm_id", "id", {"tm_name": "tm_name"})
     w = enrich(w, d["category"], "category3_id", "id", {"category3_name": "name"})
+    # Last, so that its texts are not shuffled with the lines for the lookups above.
+    w = enrich(w, d["province"], "province_id", "id", {
+        "province_name": "name", "province_area_code": "area_code", "province_iso_code": "iso_code",
+        "province_3166_2_code": "iso_3166_2"})
     return w.select(
         "detail_id", "order_id", "user_id", "sku_id",
         F.when(F.col("_sku_hit"), F.col("_sku_name")).otherwise(F.col("line_sku_name")).alias("sku_name"),
@@ -301,16 +302,16 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
     Each input is aggregated per (window, SKU) on its own -- distinct order
     counts included, since each comes from exactly one input -- and the partial
     rows are unioned and summed.  Pages are read once for clicks and
-    impressions, and the change feed once for the four activity tables.  Names are looked up after aggregation, once
-    per output row rather than once per event.
+    impressions, and the change feed once for the four activity tables.  Names are looked up and windows labelled after
+    aggregation, once per output row rather than once per event; until then a window is known by its start alone.
     """
     zero = F.lit(0).cast("long")
     zmoney = F.lit(0).cast(MONEY)
 
     def part(df: DataFrame, ts_col: str, sku: F.Column, **aggs) -> DataFrame:
-        keyed = _labelled(df.withColumn("sku_id", sku).filter(F.col("sku_id").isNotNull() & F.col(ts_col).isNotNull()),
-                          ts_col)
-        return keyed.groupBy("stt", "edt", "sku_id").agg(*[a.alias(k) for k, a in aggs.items()])
+        keyed = tumbling(df.withColumn("sku_id", sku).filter(F.col("sku_id").isNotNull() & F.col(ts_col).isNotNull()),
+                         ts_col, SUMMARY_WINDOW_S)
+        return keyed.groupBy(F.col("window_start").alias("start"), "sku_id").agg(*[a.alias(k) for k, a in aggs.items()])
 
     # One pass over the pages: a detail page is a click on its item, and each
     # SKU element of its display list is an impression.
@@ -346,7 +347,7 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
     for p in parts[1:]:
         u = u.unionByName(p, allowMissingColumns=True)
     money = {"order_amount", "payment_amount", "refund_amount"}
-    summed = u.groupBy("stt", "edt", "sku_id").agg(
+    summed = u.groupBy("start", "sku_id").agg(
         *[F.coalesce(F.sum(m), zmoney if m in money else zero).cast(MONEY if m in money else "long").alias(m)
           for m in PRODUCT_MEASURES])
     d = _dims(partial(current_table, changes))
@@ -355,8 +356,9 @@ def product_statistics(msgs: DataFrame, changes: DataFrame, wide: DataFrame, pay
     s = enrich(s, d["spu"], "spu_id", "id", {"spu_name": "spu_name"})
     s = enrich(s, d["trademark"], "tm_id", "id", {"tm_name": "tm_name"})
     s = enrich(s, d["category"], "category3_id", "id", {"category3_name": "name"})
-    return s.select("stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
-                    "category3_id", "category3_name", *PRODUCT_MEASURES)
+    return _labelled(s, "start").select(
+        "stt", "edt", "sku_id", "sku_name", "sku_price", "spu_id", "spu_name", "tm_id", "tm_name",
+        "category3_id", "category3_name", *PRODUCT_MEASURES)
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
